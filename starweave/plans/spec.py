@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starweave.functions.parse import read_timestamp
+from starweave.functions.rows import all_present
+from starweave.operators.keys import dense_key
 from starweave.operators.dedup import first_row_per_key
 from starweave.operators.dimensions import natural_dimension, surrogate_dimension
 from starweave.operators.facts import Lookup, lookup_ids
@@ -121,6 +123,35 @@ def build_generated(source: DataFrame, dim: GeneratedDimension, partitions: int
     return surrogate_dimension(source, dim.business_key, dim.id_name, dim.order_by, partitions)
 
 
+def number_generated(source: DataFrame, dims: Sequence[GeneratedDimension], members: dict,
+                     partitions: int | None = None) -> dict[str, DataFrame]:
+    """Number every generated-key dimension in one pass: one distinct, one range shuffle, one
+    checkpoint and one count job for all of them. Each dimension's key columns are laid out in its
+    own order (``order_by`` first), so one sort serves all; ids restart at 1 per dimension.
+    ``members`` receives each dimension's member count."""
+    if not dims:
+        return {}
+    width = max(len(d.business_key) for d in dims)
+    parts = []
+    for d in dims:
+        ordered = list(d.order_by or ()) + [c for c in d.business_key if c not in (d.order_by or ())]
+        cols = [F.col(c).alias(f"_k{i}") for i, c in enumerate(ordered)]
+        cols += [F.lit(None).cast("string").alias(f"_k{i}") for i in range(len(ordered), width)]
+        parts.append(source.where(all_present(d.business_key)).select(F.lit(d.table).alias("_dim"), *cols))
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    numbered = dense_key(union, [f"_k{i}" for i in range(width)], "_id", partitions, group="_dim")
+    out = {}
+    for d in dims:
+        ordered = list(d.order_by or ()) + [c for c in d.business_key if c not in (d.order_by or ())]
+        t = numbered.table.where(F.col("_dim") == F.lit(d.table))
+        t = t.select(F.col("_id").alias(d.id_name), *[F.col(f"_k{i}").alias(c) for i, c in enumerate(ordered)])
+        out[d.table] = t.select(d.id_name, *d.business_key)
+        members[d.table] = numbered.group_members.get(d.table, 0)
+    return out
+
+
 def build_fact(source: DataFrame, model: StarModel, lookups: Sequence[Lookup]) -> DataFrame:
     """One row per grain value (NULL being one value) with surrogate ids looked up.
 
@@ -158,10 +189,7 @@ def normalize(source: DataFrame, model: StarModel, partitions: int | None = None
     star = Star(model)
     for dim in model.natural:
         star.tables[dim.table] = build_natural(source, model, dim)
-    for dim in model.generated:
-        numbered = build_generated(source, dim, partitions)
-        star.tables[dim.table] = numbered.table
-        star.members[dim.table] = numbered.members
+    star.tables.update(number_generated(source, model.generated, star.members, partitions))
     star.tables[model.fact_table] = build_fact(source, model, star.lookups())
     return star
 

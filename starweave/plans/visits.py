@@ -14,6 +14,7 @@ from starweave.plans.visit_model import (build_generated_table, build_natural_ta
                                          build_visit_star, current_visits, load_extract,
                                          patient_activity)
 from starweave.functions.rows import all_present
+from starweave.functions.sql_text import CURRENT_VISITS_SQL, PATIENT_STATUS_SQL, timestamp_sql
 from starweave.sources.extract import PROVIDER_KEY
 
 
@@ -101,3 +102,75 @@ def visits_by_department_status(spark: SparkSession, root: str) -> DataFrame:
     """Current visits per doctor department and patient activity status."""
     extract = load_extract(spark, root)
     return department_status_counts(current_visits(extract), patient_activity(extract))
+
+
+# --- DuckDB statements of the results ---------------------------------------------------------------
+
+def _natural_sql(key: str, attributes, drop_null: bool = False) -> str:
+    order = ", ".join(f"{c} ASC NULLS LAST" for c in attributes)
+    where = f"WHERE {key} IS NOT NULL" if drop_null else ""
+    return (f"SELECT {key}, {', '.join(attributes)} FROM (SELECT *, row_number() OVER (PARTITION BY {key} "
+            f"ORDER BY ingested_at DESC, {order}) AS _rn FROM visit_extract {where}) WHERE _rn = 1")
+
+
+def _generated_sql(id_name: str, key, order) -> str:
+    complete = " AND ".join(f"{c} IS NOT NULL" for c in key)
+    return (f"SELECT row_number() OVER (ORDER BY {', '.join(order)}) AS {id_name}, {', '.join(key)} "
+            f"FROM (SELECT DISTINCT {', '.join(key)} FROM visit_extract WHERE {complete})")
+
+
+def _model_sql():
+    from starweave.plans.visit_model import GENERATED, NATURAL
+    nat = {t: _natural_sql(d.key, d.attributes, d.drop_null_key) for t, d in NATURAL.items()}
+    gen = {t: _generated_sql(d.id_name, d.business_key,
+                             list(d.order_by or ()) + [c for c in d.business_key if c not in (d.order_by or ())])
+           for t, d in GENERATED.items()}
+    return nat, gen
+
+
+_NAT, _GEN = _model_sql()
+
+VISIT_CURRENT_STATE_SQL = CURRENT_VISITS_SQL
+DIM_PATIENT_SQL = f"""
+WITH p AS ({_NAT['DimPatient'].replace(', patient_status', '')}), s AS ({PATIENT_STATUS_SQL})
+SELECT p.*, s.patient_status FROM p LEFT JOIN s ON p.patient_id = s.patient_id
+"""
+DIM_INSURANCE_SQL = _NAT["DimInsurance"]
+DIM_BILLING_SQL = _NAT["DimBilling"]
+DIM_PRESCRIPTION_SQL = _NAT["DimPrescription"]
+DIM_LAB_ORDER_SQL = _NAT["DimLabOrder"]
+DIM_PROVIDER_SQL = _GEN["DimProvider"]
+DIM_LOCATION_SQL = _GEN["DimLocation"]
+DIM_PRIMARY_DIAGNOSIS_SQL = _GEN["DimPrimaryDiagnosis"]
+DIM_SECONDARY_DIAGNOSIS_SQL = _GEN["DimSecondaryDiagnosis"]
+DIM_TREATMENT_SQL = _GEN["DimTreatment"]
+
+
+def _fact_sql() -> str:
+    from starweave.plans.audits import _fact_row_sql
+    return f"""
+WITH f AS ({_fact_row_sql()}),
+loc AS ({_GEN['DimLocation']}), prov AS ({_GEN['DimProvider']}), pd AS ({_GEN['DimPrimaryDiagnosis']}),
+sd AS ({_GEN['DimSecondaryDiagnosis']}), tr AS ({_GEN['DimTreatment']})
+SELECT f.visit_id, f.patient_id, f.insurance_id, f.billing_id, loc.location_id, prov.provider_id,
+       pd.primary_diagnosis_id, sd.secondary_diagnosis_id, tr.treatment_id, f.prescription_id, f.lab_order_id,
+       {timestamp_sql('f.visit_datetime')} AS visit_date, f.visit_type
+FROM f
+LEFT JOIN loc ON f.clinic_name = loc.clinic_name AND f.room_number = loc.room_number
+LEFT JOIN prov ON f.doctor_name = prov.doctor_name AND f.doctor_title = prov.doctor_title
+             AND f.doctor_department = prov.doctor_department
+LEFT JOIN pd ON f.primary_diagnosis_code = pd.primary_diagnosis_code AND f.primary_diagnosis_desc = pd.primary_diagnosis_desc
+LEFT JOIN sd ON f.secondary_diagnosis_code = sd.secondary_diagnosis_code
+            AND f.secondary_diagnosis_desc = sd.secondary_diagnosis_desc
+LEFT JOIN tr ON f.treatment_code = tr.treatment_code AND f.treatment_desc = tr.treatment_desc
+"""
+
+
+FACT_VISIT_SQL = _fact_sql()
+
+VISITS_BY_DEPARTMENT_STATUS_SQL = f"""
+WITH cur AS ({CURRENT_VISITS_SQL}), s AS ({PATIENT_STATUS_SQL})
+SELECT CASE WHEN doctor_name IS NOT NULL AND doctor_title IS NOT NULL AND doctor_department IS NOT NULL
+            THEN doctor_department END AS doctor_department, s.patient_status, count(*) AS visits
+FROM cur LEFT JOIN s ON cur.patient_id = s.patient_id GROUP BY ALL
+"""
