@@ -57,11 +57,13 @@ class GeneratedDimension:
 
 @dataclass(frozen=True)
 class EventTime:
-    """A timestamp derived from source text by the lenient (or strict) reader."""
+    """The model's event time: source text read by the lenient (or strict) reader, or, with
+    ``parse=False``, a source column that already is a timestamp."""
 
     name: str
     source: str
     strict: bool = False
+    parse: bool = True
 
 
 @dataclass(frozen=True)
@@ -102,7 +104,8 @@ def with_event_time(df: DataFrame, model: StarModel) -> DataFrame:
     et = model.event_time
     if et is None or et.name in df.columns:
         return df
-    return df.withColumn(et.name, read_timestamp(et.source, strict=et.strict))
+    value = read_timestamp(et.source, strict=et.strict) if et.parse else F.col(et.source)
+    return df.withColumn(et.name, value)
 
 
 def build_natural(source: DataFrame, model: StarModel, dim: NaturalDimension) -> DataFrame:
@@ -201,3 +204,49 @@ def row_counts(star: Star) -> DataFrame:
     for p in parts[1:]:
         union = union.unionByName(p)
     return union.groupBy("table_name").agg(F.count(F.lit(1)).alias("row_count"))
+
+
+def model_from_dict(spec: dict) -> StarModel:
+    """A model from plain data (for example parsed JSON or YAML)::
+
+        {"fact_table": "FactVisit", "grain": "visit_id", "fact_columns": [...],
+         "event_time": {"name": "visit_date", "source": "visit_datetime"},
+         "arrival": "ingested_at",
+         "natural": [{"table": "DimPatient", "key": "patient_id", "attributes": [...],
+                      "drop_null_key": false, "status": {"name": "patient_status"}}],
+         "generated": [{"table": "DimLocation", "id_name": "location_id",
+                        "business_key": ["clinic_name", "room_number"], "order_by": null}]}
+    """
+    def status(d):
+        if not d:
+            return None
+        return Status(d["name"], d.get("last_name", "last_visit"), d.get("cutoff", DEFAULT_CUTOFF),
+                      tuple(d.get("labels", ("Inactive", "Active"))))
+
+    natural = tuple(NaturalDimension(d["table"], d["key"], tuple(d["attributes"]), bool(d.get("drop_null_key", False)),
+                                     status(d.get("status"))) for d in spec.get("natural", ()))
+    generated = tuple(GeneratedDimension(d["table"], d["id_name"], tuple(d["business_key"]),
+                                         tuple(d["order_by"]) if d.get("order_by") else None)
+                      for d in spec.get("generated", ()))
+    et = spec.get("event_time")
+    event_time = EventTime(et["name"], et["source"], bool(et.get("strict", False)), bool(et.get("parse", True))) if et else None
+    return StarModel(spec["fact_table"], spec["grain"], natural, generated, tuple(spec["fact_columns"]),
+                     event_time, spec.get("arrival"))
+
+
+def model_to_dict(model: StarModel) -> dict:
+    """The plain-data form of a model, the inverse of ``model_from_dict``."""
+    def status(s):
+        return None if s is None else {"name": s.name, "last_name": s.last_name, "cutoff": s.cutoff,
+                                       "labels": list(s.labels)}
+    return {
+        "fact_table": model.fact_table, "grain": model.grain, "fact_columns": list(model.fact_columns),
+        "arrival": model.arrival,
+        "event_time": None if model.event_time is None else {
+            "name": model.event_time.name, "source": model.event_time.source,
+            "strict": model.event_time.strict, "parse": model.event_time.parse},
+        "natural": [{"table": d.table, "key": d.key, "attributes": list(d.attributes),
+                     "drop_null_key": d.drop_null_key, "status": status(d.status)} for d in model.natural],
+        "generated": [{"table": d.table, "id_name": d.id_name, "business_key": list(d.business_key),
+                       "order_by": list(d.order_by) if d.order_by else None} for d in model.generated],
+    }

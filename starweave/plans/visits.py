@@ -174,3 +174,17 @@ SELECT CASE WHEN doctor_name IS NOT NULL AND doctor_title IS NOT NULL AND doctor
             THEN doctor_department END AS doctor_department, s.patient_status, count(*) AS visits
 FROM cur LEFT JOIN s ON cur.patient_id = s.patient_id GROUP BY ALL
 """
+
+
+def department_status_from_star(star) -> DataFrame:
+    """Visits per (doctor_department, patient_status) through the normalized tables: the fact's
+    provider_id reaches the department and its patient_id reaches the patient's status. Both
+    dimensions are joined by key; visits are first counted per (provider_id, patient_id)."""
+    fact = star["FactVisit"]
+    per_key = fact.groupBy("provider_id", "patient_id").agg(F.count(F.lit(1)).alias("visits"))
+    provider = star["DimProvider"].select("provider_id", "doctor_department")
+    if star.members.get("DimProvider", 0) <= 2_000_000:
+        provider = F.broadcast(provider)
+    patient = star["DimPatient"].select("patient_id", "patient_status")
+    joined = per_key.join(provider, "provider_id", "left").join(patient, "patient_id", "left")
+    return joined.groupBy("doctor_department", "patient_status").agg(F.sum("visits").cast("bigint").alias("visits"))
