@@ -29,24 +29,16 @@ def read_timestamp(text, strict: bool = False) -> Column:
     """Read ``yyyy-MM-dd[( |T)H:mm:ss[.fraction]]`` as a UTC timestamp; NULL when unreadable.
 
     Outer spaces are ignored, a date alone is midnight, fractions are kept to the microsecond and
-    dates or times that do not exist (2023-02-30, 25:00:00) give NULL. With ``strict`` the query
-    fails on the first non-NULL text that gives NULL.
+    dates or times that do not exist (2023-02-30, 25:00:00) give NULL. The text is checked against
+    the exact form once, then read by Spark's datetime parser with an explicit UTC offset, so the
+    result does not depend on the session time zone. With ``strict`` the query fails on the first
+    non-NULL text that gives NULL.
     """
     c = _col(text)
     t = F.trim(c)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, TIMESTAMP_TEXT, i)
-
-    hour = F.when(part(4) == "", F.lit("0")).otherwise(part(4))
-    minute = F.when(part(5) == "", F.lit("0")).otherwise(part(5))
-    second = F.when(part(6) == "", F.lit("0")).otherwise(part(6))
-    seconds = F.concat(second, F.substring(part(7), 1, 7)).try_cast("decimal(16,6)")
-    parsed = F.when(
-        t.rlike(TIMESTAMP_TEXT) & (second.try_cast("int") < 60),
-        F.try_make_timestamp(part(1).try_cast("int"), part(2).try_cast("int"), part(3).try_cast("int"),
-                             hour.try_cast("int"), minute.try_cast("int"), seconds, F.lit("UTC")),
-    )
+    micros = F.regexp_replace(F.translate(t, "T", " "), r"(\.\d{6})\d+$", "$1")
+    parsed = F.when(t.rlike(TIMESTAMP_TEXT),
+                    F.try_to_timestamp(F.concat(micros, F.lit(" Z")), F.lit("y-M-d[ H:mm:ss[.SSSSSS]] X")))
     if strict:
         return F.when(c.isNotNull() & parsed.isNull(),
                       F.raise_error(F.concat(F.lit("unreadable time text: "), c))).otherwise(parsed)

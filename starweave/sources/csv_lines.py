@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from starweave.sources.extract import EXTRACT_COLUMNS
 
-# A comma followed by an even number of double quotes up to the end of the line lies outside quotes.
-FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One field: preceded by the line start or a comma, a double-quoted text (quotes inside doubled)
+# or any text up to the next comma. Matching it repeatedly tokenizes a line in one linear pass.
+FIELD = r'(?<=^|,)("(?:[^"]|"")*"|[^,]*)'
 BOM = "\ufeff"
 
 
@@ -26,15 +27,20 @@ def _unquote(field: Column) -> Column:
     return F.nullif(F.when(quoted, inner).otherwise(field), F.lit(""))
 
 
+def raw_fields(line: Column) -> Column:
+    """The raw fields of a CSV line, quotes still on; commas inside double quotes do not split."""
+    return F.regexp_extract_all(line, F.lit(FIELD), 1)
+
+
 def split_fields(line: Column) -> Column:
     """The fields of a CSV line: quoted fields unquoted (a doubled quote is one quote), empty
     fields NULL, other text kept exactly."""
-    return F.transform(F.split(line, FIELD_SEPARATOR), _unquote)
+    return F.transform(raw_fields(line), _unquote)
 
 
 def field_count(line: Column) -> Column:
     """Number of comma-separated fields, commas inside double-quoted fields not counting."""
-    return F.size(F.split(line, FIELD_SEPARATOR)).cast("int")
+    return F.size(raw_fields(line)).cast("int")
 
 
 def strip_bom(line: Column) -> Column:
@@ -51,9 +57,9 @@ def headers(lines: DataFrame) -> DataFrame:
 def classified_lines(lines: DataFrame) -> DataFrame:
     """Every line after the header with its file's header and a kind: 'blank', 'repeated_header',
     'short_record', 'long_record' or 'record'."""
-    body = lines.where(F.col("line_number") > 1)
+    body = lines.where(F.col("line_number") > 1).withColumn("_fields", split_fields(F.col("line")))
     joined = body.join(headers(lines), "file_name", "inner")
-    n = field_count(F.col("line"))
+    n = F.size(F.col("_fields"))
     kind = (F.when(F.col("line").rlike(r"^\s*$"), "blank")
             .when(strip_bom(F.col("line")) == F.col("header"), "repeated_header")
             .when(n < F.col("header_fields"), "short_record")
@@ -64,12 +70,11 @@ def classified_lines(lines: DataFrame) -> DataFrame:
 
 def bind_by_header(classified: DataFrame) -> DataFrame:
     """``file_name, line_number`` and the 47 extract columns, values bound by header name."""
-    fields = split_fields(F.col("line"))
     out = [F.col("file_name"), F.col("line_number").cast("bigint").alias("line_number")]
     for c in EXTRACT_COLUMNS:
         pos = F.array_position(F.col("names"), F.lit(c)).cast("int")
-        out.append(F.when(pos > 0, F.try_element_at(F.col("_f"), pos)).alias(c))
-    return classified.withColumn("_f", fields).select(*out)
+        out.append(F.when(pos > 0, F.try_element_at(F.col("_fields"), pos)).alias(c))
+    return classified.select(*out)
 
 
 def read_extract_lines(lines: DataFrame, keep_damaged: bool = True) -> DataFrame:
