@@ -17,14 +17,14 @@ from starweave.functions.sql_text import (CURRENT_VISITS_SQL, date_sql, money_sq
                                           timestamp_sql)
 from starweave.operators.ranking import top_k_per_group, top_k_with_ties
 from starweave.operators.sequence import previous_in_order
-from starweave.plans.visit_model import current_visits, load_extract
+from starweave.plans.visit_model import current_visits_for
 from starweave.sources.extract import PROVIDER_KEY
 
 VT = timestamp_sql("visit_datetime")
 
 
 def _current(spark: SparkSession, root: str) -> DataFrame:
-    return current_visits(load_extract(spark, root))
+    return current_visits_for(spark, root)
 
 
 def _sum_money(col: str) -> F.Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starweave.functions.parse import read_timestamp, whole_days_between
 from starweave.functions.rows import all_present, fold_text
 from starweave.functions.sql_text import timestamp_sql
-from starweave.plans.visit_model import GENERATED, NATURAL, build_visit_star, load_extract
+from starweave.plans.visit_model import GENERATED, NATURAL, load_extract, visit_star_for
 from starweave.sources.extract import (ARRIVAL_COLUMN, EXTRACT_COLUMNS, PRIMARY_DIAGNOSIS_KEY,
                                        PROVIDER_KEY, SECONDARY_DIAGNOSIS_KEY, TREATMENT_KEY)
 
@@ -209,7 +209,7 @@ def key_density_check(spark: SparkSession, root: str) -> DataFrame:
     Dimension ids and fact ids of all five dimensions are unioned and grouped once by
     (dimension, id); a seed row per dimension keeps empty dimensions in the result.
     """
-    star = build_visit_star(load_extract(spark, root))
+    star = visit_star_for(spark, root)
     fact = star["FactVisit"]
     parts = [spark.createDataFrame([(t,) for t in GENERATED], "table_name string")
              .select("table_name", F.lit(None).cast("bigint").alias("id"), F.lit(0).alias("dim_rows"),

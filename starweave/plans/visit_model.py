@@ -99,3 +99,30 @@ def build_generated_table(extract: DataFrame, table: str, partitions: int | None
     """One generated-key dimension of the visit model, built on its own (table and count)."""
     from starweave.plans.spec import build_generated
     return build_generated(extract, GENERATED[table], partitions)
+
+
+def extract_path(root: str) -> str:
+    return f"{root.rstrip('/')}/visit_extract.parquet"
+
+
+def current_visits_for(spark: SparkSession, root: str) -> DataFrame:
+    """The current-visit table of a data folder, built once per session and input snapshot."""
+    def build() -> DataFrame:
+        return current_visits(load_extract(spark, root)).checkpoint(eager=True)
+    from starweave.plans.snapshot import reuse
+    use_utc(spark)
+    return reuse(spark, "current_visits", [extract_path(root)], build)
+
+
+def visit_star_for(spark: SparkSession, root: str) -> Star:
+    """The visit star of a data folder, built once per session and input snapshot.
+
+    Generated dimensions are numbered (and checkpointed) once; the fact is checkpointed too, as
+    publication, audits and reports all read it. Natural-key dimensions stay lazy."""
+    def build() -> Star:
+        star = build_visit_star(load_extract(spark, root))
+        star.tables["FactVisit"] = star.tables["FactVisit"].checkpoint(eager=True)
+        return star
+    from starweave.plans.snapshot import reuse
+    use_utc(spark)
+    return reuse(spark, "visit_star", [extract_path(root)], build)

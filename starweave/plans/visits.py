@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from starweave.operators.status import DEFAULT_CUTOFF
 from starweave.plans.visit_model import (build_generated_table, build_natural_table,
-                                         build_visit_star, current_visits, load_extract,
-                                         patient_activity)
+                                         current_visits, current_visits_for, load_extract,
+                                         patient_activity, visit_star_for)
 from starweave.functions.rows import all_present
 from starweave.functions.sql_text import CURRENT_VISITS_SQL, PATIENT_STATUS_SQL, timestamp_sql
 from starweave.sources.extract import PROVIDER_KEY
@@ -20,7 +20,7 @@ from starweave.sources.extract import PROVIDER_KEY
 
 def visit_current_state(spark: SparkSession, root: str) -> DataFrame:
     """Merge all deliveries into one current row per visit (latest arrival wins)."""
-    return current_visits(load_extract(spark, root))
+    return current_visits_for(spark, root)
 
 
 def patient_status(spark: SparkSession, root: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
@@ -80,7 +80,7 @@ def dim_treatment(spark: SparkSession, root: str) -> DataFrame:
 
 def fact_visit(spark: SparkSession, root: str) -> DataFrame:
     """FactVisit: one row per visit id with five surrogate and five natural ids."""
-    return build_visit_star(load_extract(spark, root))["FactVisit"]
+    return visit_star_for(spark, root)["FactVisit"]
 
 
 def department_status_counts(visits: DataFrame, status: DataFrame) -> DataFrame:
@@ -101,7 +101,7 @@ def department_status_counts(visits: DataFrame, status: DataFrame) -> DataFrame:
 def visits_by_department_status(spark: SparkSession, root: str) -> DataFrame:
     """Current visits per doctor department and patient activity status."""
     extract = load_extract(spark, root)
-    return department_status_counts(current_visits(extract), patient_activity(extract))
+    return department_status_counts(current_visits_for(spark, root), patient_activity(extract))
 
 
 # --- DuckDB statements of the results ---------------------------------------------------------------
