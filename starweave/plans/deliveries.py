@@ -34,7 +34,8 @@ def clean_records(lines: DataFrame) -> DataFrame:
 def normalize_csv_deliveries(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Whole run from delivered files: quarantine damaged lines, normalize the rest, publish."""
     records = clean_records(_lines(spark, root)).checkpoint(eager=True)
-    run = normalize_and_publish(records, out or published_root(spark, "deliveries"), audit=False)
+    target = out or published_root(spark, "deliveries", f"{root.rstrip('/')}/extract_csv_lines.parquet")
+    run = normalize_and_publish(records, target, audit=False)
     return run.counts
 
 
