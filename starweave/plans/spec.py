@@ -183,16 +183,23 @@ def build_fact(source: DataFrame, model: StarModel, lookups: Sequence[Lookup]) -
     return fact.select(*model.fact_columns)
 
 
-def normalize(source: DataFrame, model: StarModel, partitions: int | None = None) -> Star:
+def normalize(source: DataFrame, model: StarModel, partitions: int | None = None,
+              generated: dict | None = None) -> Star:
     """Split a flat table into the model's dimensions and fact.
 
     Generated dimensions are numbered once and kept in the shared checkpoint folder; the fact's
-    lookups and every later reader use those same ids.
+    lookups and every later reader use those same ids. ``generated`` may supply already numbered
+    dimensions (name -> ``Numbered``), for example ones kept stable across deliveries.
     """
     star = Star(model)
     for dim in model.natural:
         star.tables[dim.table] = build_natural(source, model, dim)
-    star.tables.update(number_generated(source, model.generated, star.members, partitions))
+    if generated:
+        for name, numbered in generated.items():
+            star.tables[name] = numbered.table
+            star.members[name] = numbered.members
+    else:
+        star.tables.update(number_generated(source, model.generated, star.members, partitions))
     star.tables[model.fact_table] = build_fact(source, model, star.lookups())
     return star
 

@@ -22,6 +22,29 @@ from starweave.streaming.visits import (current_visit_table, patient_status_tabl
 DEFAULT_BATCHES = 4
 
 
+def stream_star_maintenance(spark: SparkSession, root: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
+    """Keep the eleven published visit tables current while the extract streams in; returns the
+    final publication's row counts and, for generated-key dimensions, the greatest id."""
+    from pyspark.sql import functions as F
+    from starweave.plans.visit_model import VISIT_MODEL
+    from starweave.sources.csv_sink import read_csv_table
+    from starweave.streaming.star import published_counts, start_star_maintenance
+    folder = work_folder(spark, "stream_star_maintenance")
+    run_to_end(start_star_maintenance(replay_extract(spark, root, folder, batches), VISIT_MODEL, f"{folder}/out",
+                                      f"{folder}/checkpoint"))
+    counts = published_counts(spark, VISIT_MODEL, f"{folder}/out")
+    parts = [spark.createDataFrame([(d.table,) for d in VISIT_MODEL.generated], "table_name string")
+             .select("table_name", F.lit(None).cast("bigint").alias("max_id"))]
+    for d in VISIT_MODEL.generated:
+        t = read_csv_table(spark, f"{folder}/out/published/{d.table}")
+        parts.append(t.select(F.lit(d.table).alias("table_name"), F.col(d.id_name).cast("bigint").alias("max_id")))
+    ids = parts[0]
+    for p in parts[1:]:
+        ids = ids.unionByName(p)
+    ids = ids.groupBy("table_name").agg(F.max("max_id").alias("max_id"))
+    return counts.join(ids, "table_name", "left")
+
+
 def replay_extract(spark: SparkSession, root: str, folder: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
     """Stage the extract under ``folder/landing`` and open it as a stream, one slice per batch."""
     extract = load_extract(spark, root)
@@ -97,3 +120,14 @@ FROM d LEFT JOIN k USING (file_name) GROUP BY ALL
 
 
 STREAM_CSV_DELIVERIES_SQL = _deliveries_sql()
+
+
+def _star_sql() -> str:
+    from starweave.plans.orders_model import NORMALIZE_BY_SPEC_SQL
+    generated = "('DimProvider', 'DimLocation', 'DimPrimaryDiagnosis', 'DimSecondaryDiagnosis', 'DimTreatment')"
+    return (f"SELECT table_name, row_count, CASE WHEN table_name IN {generated} THEN row_count END AS max_id "
+            f"FROM ({NORMALIZE_BY_SPEC_SQL})")
+
+
+# The final publication equals the batch build: same row counts, ids dense 1..N.
+STREAM_STAR_MAINTENANCE_SQL = _star_sql()

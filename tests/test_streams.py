@@ -58,3 +58,43 @@ def test_deliveries_skip_files_already_processed(spark, sf001):
     assert len(names) == len(set(names))
     got, want = oracle.compare(first, streams.STREAM_CSV_DELIVERIES_SQL, sf001)
     assert got == want
+
+
+def test_star_maintenance_keeps_published_ids(spark, data_dir):
+    from pyspark.sql import functions as F
+    from starweave.plans.visit_model import VISIT_MODEL, build_visit_star
+    from starweave.sources.csv_sink import read_csv_table
+    from starweave.streaming.star import published_counts, start_star_maintenance
+    root = f"{data_dir}/sf0.001"
+    work = tempfile.mkdtemp(prefix="star-", dir="/tmp")
+    ex = load_extract(spark, root)
+    slices = stage_arrivals(ex, "ingested_at", f"{work}/all", 3)
+    landing = f"{work}/landing"
+
+    def add(s):
+        spark.read.parquet(s).write.mode("overwrite").parquet(f"{landing}/{s.rsplit('/', 1)[1]}")
+
+    def run():
+        run_to_end(start_star_maintenance(stream_of(spark, landing, ex.schema), VISIT_MODEL, f"{work}/out", f"{work}/ck"))
+
+    def location():
+        t = read_csv_table(spark, f"{work}/out/published/DimLocation")
+        return {(r.clinic_name, r.room_number): int(r.location_id) for r in t.collect()}
+
+    add(slices[0])
+    run()
+    early = location()
+    for s in slices[1:]:
+        add(s)
+    run()
+    final = location()
+    assert all(final[k] == v for k, v in early.items())
+    assert sorted(final.values()) == list(range(1, len(final) + 1))
+    batch = build_visit_star(ex)
+    want = {name: batch[name].count() for name in VISIT_MODEL.table_names}
+    got = {r.table_name: r.row_count for r in published_counts(spark, VISIT_MODEL, f"{work}/out").collect()}
+    assert got == want
+    fact = read_csv_table(spark, f"{work}/out/published/FactVisit")
+    joined = fact.where(F.col("location_id").isNotNull()).join(
+        read_csv_table(spark, f"{work}/out/published/DimLocation").select("location_id"), "location_id", "left_anti")
+    assert joined.count() == 0
