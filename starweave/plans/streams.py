@@ -45,9 +45,14 @@ def stream_star_maintenance(spark: SparkSession, root: str, batches: int = DEFAU
     return counts.join(ids, "table_name", "left")
 
 
-def replay_extract(spark: SparkSession, root: str, folder: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
-    """Stage the extract under ``folder/landing`` and open it as a stream, one slice per batch."""
+def replay_extract(spark: SparkSession, root: str, folder: str, batches: int = DEFAULT_BATCHES,
+                   columns: list[str] | None = None) -> DataFrame:
+    """Stage the extract under ``folder/landing`` and open it as a stream, one slice per batch.
+
+    With ``columns`` only those columns (and the arrival time) are staged and streamed."""
     extract = load_extract(spark, root)
+    if columns:
+        extract = extract.select(*[c for c in columns if c != ARRIVAL_COLUMN], ARRIVAL_COLUMN)
     stage_arrivals(extract, ARRIVAL_COLUMN, f"{folder}/landing", batches)
     return (spark.readStream.schema(extract.schema).option("maxFilesPerTrigger", 1)
             .parquet(f"{folder}/landing/slice=*/*.parquet"))
@@ -63,7 +68,8 @@ def stream_visit_upsert(spark: SparkSession, root: str, batches: int = DEFAULT_B
 def stream_patient_status(spark: SparkSession, root: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
     """Maintain each patient's latest visit time and status; returns the final table."""
     folder = work_folder(spark, "stream_patient_status")
-    run_to_end(start_patient_status(replay_extract(spark, root, folder, batches), f"{folder}/log",
+    stream = replay_extract(spark, root, folder, batches, ["patient_id", "visit_datetime"])
+    run_to_end(start_patient_status(stream, f"{folder}/log",
                                     f"{folder}/checkpoint"))
     return patient_status_table(spark, f"{folder}/log")
 
@@ -72,7 +78,8 @@ def stream_daily_clinic_visits(spark: SparkSession, root: str, lateness_days: in
                                batches: int = DEFAULT_BATCHES) -> DataFrame:
     """Daily on-time visits and late rows per clinic; returns the final counts."""
     folder = work_folder(spark, "stream_daily_clinic_visits")
-    run_to_end(start_daily_clinic_visits(replay_extract(spark, root, folder, batches), f"{folder}/log",
+    stream = replay_extract(spark, root, folder, batches, ["clinic_name", "visit_id", "visit_datetime"])
+    run_to_end(start_daily_clinic_visits(stream, f"{folder}/log",
                                          f"{folder}/checkpoint", lateness_days * 86_400))
     return daily_clinic_table(spark, f"{folder}/log")
 

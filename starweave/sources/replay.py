@@ -1,10 +1,11 @@
 """Replay a table as an arrival-ordered landing folder that a file stream can consume.
 
 Production streams read the landing folder the sending systems write to. To run the same
-streaming jobs over a table that is already complete (a backfill, or a test), the rows are cut into
-``batches`` slices by arrival time and written one slice after another, so file modification times
-follow arrival order. Slice bounds are approximate quantiles of the arrival time (``batches - 1``
-numbers reach the driver); every slice is written by a distributed job.
+streaming jobs over a table that is already complete (a backfill, or a test), rows are cut into
+``batches`` slices by arrival time and written in one distributed job, one folder per slice. The
+slices' files then get increasing modification times (metadata only, through the Hadoop
+FileSystem), because a file stream picks files in modification-time order. Slice bounds are
+approximate quantiles of the arrival time; only ``batches - 1`` numbers reach the driver.
 """
 
 from __future__ import annotations
@@ -15,23 +16,36 @@ from pyspark.sql import functions as F
 
 def stage_arrivals(df: DataFrame, arrival: str, folder: str, batches: int = 4,
                    files_per_batch: int = 1) -> list[str]:
-    """Write ``df`` into ``folder`` as ``batches`` Parquet slices in ``arrival`` order.
+    """Write ``df`` into ``folder/slice=<i>/`` as ``batches`` Parquet slices in ``arrival`` order.
 
-    Returns the slice folders in arrival order. A stream reading ``folder/*`` with
-    ``maxFilesPerTrigger=files_per_batch`` then sees the slices in order.
+    Returns the slice folders in arrival order. A stream reading ``folder/slice=*/*.parquet`` with
+    ``maxFilesPerTrigger=files_per_batch`` sees one slice per micro-batch, in order.
     """
+    spark = df.sparkSession
+    folder = folder.rstrip("/")
     micros = F.unix_micros(F.col(arrival).cast("timestamp")).cast("double")
     probs = [i / batches for i in range(1, batches)]
     bounds = df.select(micros.alias("_m")).approxQuantile("_m", probs, 0.001) if probs else []
-    edges = [None, *bounds, None]
+    index = F.lit(0)
+    for b in bounds:
+        index = index + F.when(micros > F.lit(b), 1).otherwise(0)
+    sliced = df.withColumn("_slice", index)
+    (sliced.repartition(batches * files_per_batch, "_slice").sortWithinPartitions(arrival)
+     .write.mode("overwrite").partitionBy("_slice").parquet(f"{folder}/_all"))
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(f"{folder}/_all")
+    fs = root.getFileSystem(conf)
+    stamp = int(fs.getFileStatus(root).getModificationTime())
     written = []
     for i in range(batches):
-        cond = F.lit(True)
-        if edges[i] is not None:
-            cond = cond & (micros > F.lit(edges[i]))
-        if edges[i + 1] is not None:
-            cond = cond & (micros <= F.lit(edges[i + 1]))
-        path = f"{folder.rstrip('/')}/slice={i:05d}"
-        df.where(cond).coalesce(files_per_batch).write.mode("overwrite").parquet(path)
-        written.append(path)
+        src = jvm.org.apache.hadoop.fs.Path(f"{folder}/_all/_slice={i}")
+        dst = jvm.org.apache.hadoop.fs.Path(f"{folder}/slice={i:05d}")
+        if fs.exists(src):
+            fs.rename(src, dst)
+        else:
+            fs.mkdirs(dst)
+        for st in fs.listStatus(dst):
+            fs.setTimes(st.getPath(), stamp + 1000 * (i + 1), -1)
+        written.append(dst.toString())
     return written

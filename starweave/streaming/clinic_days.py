@@ -1,12 +1,12 @@
 """Daily visits per clinic from an arriving extract, with a lateness limit.
 
 A row is on time when it arrives at most ``lateness`` after its visit time; later rows are counted
-as late, not as visits. Per (clinic, day) the state holds the set of on-time visit ids (so repeats
-count once) and a late-row counter. A day closes when arrivals pass the day's end plus the
+as late, not as visits. For each (clinic, day) the state holds the set of on-time visit ids (so
+repeats count once) and a late-row counter. A day closes when arrivals pass the day's end plus the
 lateness: the watermark on ``ingested_at`` fires the group's event-time timeout, the day's final
-counts are emitted and the visit-id set is dropped; only two counters stay, so rows arriving after
-the close still count as late. Every emission carries the group's running counts; the newest one
-per (clinic, day) in the change log is the result.
+counts are emitted and its visit-id set is dropped; only two counters stay, so rows arriving after
+the close still count as late. Every emission carries a day's running counts; the newest one per
+(clinic, day) in the change log is the result.
 
 The per-group logic is a small pandas function run by ``applyInPandasWithState``; grouping,
 shuffling, state storage and recovery are Spark's.
@@ -15,6 +15,7 @@ shuffling, state storage and recovery are Spark's.
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -27,45 +28,60 @@ from starweave.sources.extract import ARRIVAL_COLUMN
 from starweave.streaming.changelog import batch_writer, latest_rows, read_log
 
 OUTPUT_SCHEMA = "clinic_name string, visit_day date, visits bigint, late_rows bigint, closed boolean"
-STATE_SCHEMA = "ids array<string>, late_rows bigint, closed boolean, visits bigint"
+# Per (clinic, week): JSON object day -> [on-time visit ids, late rows, closed, visits at close].
+STATE_SCHEMA = "days string"
 _EPOCH = dt.date(1970, 1, 1)
 
 
 def classify_rows(stream: DataFrame, lateness_seconds: int) -> DataFrame:
-    """Rows with a readable time and a visit id, their visit day and an on-time flag."""
+    """Rows with a readable time and a visit id, their visit day and week and an on-time flag."""
     t = read_timestamp("visit_datetime")
     rows = stream.select("clinic_name", "visit_id", ARRIVAL_COLUMN, t.alias("_t"))
     rows = rows.where(F.col("_t").isNotNull() & F.col("visit_id").isNotNull())
     late = F.unix_micros(ARRIVAL_COLUMN) > F.unix_micros("_t") + F.lit(lateness_seconds * 1_000_000)
-    return rows.select("clinic_name", F.to_date("_t").alias("visit_day"), "visit_id", ARRIVAL_COLUMN,
-                       late.alias("late"))
+    day = F.to_date("_t")
+    return rows.select("clinic_name", day.alias("visit_day"), F.trunc(day, "week").alias("visit_week"),
+                       "visit_id", ARRIVAL_COLUMN, late.alias("late"))
 
 
 def _counter(lateness_ms: int, delay_ms: int):
+    def close_ms(day: str) -> int:
+        return (dt.date.fromisoformat(day) - _EPOCH).days * 86_400_000 + 86_400_000 + lateness_ms
+
     def step(key, frames, state):
-        clinic, day = key
-        close_ms = ((day - _EPOCH).days + 1) * 86_400_000 + lateness_ms
-        if state.exists:
-            ids, late, closed, visits = state.get
-            ids = set(ids or [])
-        else:
-            ids, late, closed, visits = set(), 0, False, 0
-        if state.hasTimedOut:
-            visits, ids, closed = len(ids), set(), True
-        else:
+        clinic = key[0]
+        days = json.loads(state.get[0]) if state.exists else {}
+        touched = set()
+        if not state.hasTimedOut:
             for pdf in frames:
-                late += int(pdf["late"].sum())
-                if not closed:
-                    ids.update(pdf.loc[~pdf["late"], "visit_id"].tolist())
-            if not closed:
-                if close_ms - delay_ms <= state.getCurrentWatermarkMs():
-                    visits, ids, closed = len(ids), set(), True
-                else:
-                    state.setTimeoutTimestamp(close_ms - delay_ms)
-        current = visits if closed else len(ids)
-        state.update((sorted(ids), late, closed, visits))
-        yield pd.DataFrame({"clinic_name": [clinic], "visit_day": [day], "visits": [current],
-                            "late_rows": [late], "closed": [closed]})
+                for day, part in pdf.groupby(pdf["visit_day"].astype(str)):
+                    entry = days.setdefault(day, [[], 0, False, 0])
+                    entry[1] += int(part["late"].sum())
+                    if not entry[2]:
+                        entry[0] = sorted(set(entry[0]).union(part.loc[~part["late"], "visit_id"]))
+                    touched.add(day)
+        watermark = state.getCurrentWatermarkMs()
+        next_close = None
+        for day, entry in days.items():
+            if entry[2]:
+                continue
+            if close_ms(day) - delay_ms <= watermark:
+                entry[3], entry[0], entry[2] = len(entry[0]), [], True
+                touched.add(day)
+            else:
+                c = close_ms(day) - delay_ms
+                next_close = c if next_close is None else min(next_close, c)
+        if next_close is not None:
+            state.setTimeoutTimestamp(next_close)
+        state.update((json.dumps(days),))
+        if touched:
+            order = sorted(touched)
+            yield pd.DataFrame({
+                "clinic_name": [clinic] * len(order),
+                "visit_day": [dt.date.fromisoformat(d) for d in order],
+                "visits": [days[d][3] if days[d][2] else len(days[d][0]) for d in order],
+                "late_rows": [days[d][1] for d in order],
+                "closed": [days[d][2] for d in order]})
     return step
 
 
@@ -73,10 +89,12 @@ def daily_clinic_updates(stream: DataFrame, lateness_seconds: int = 7 * 86_400,
                          delay_seconds: int = 0) -> DataFrame:
     """Running (visits, late_rows, closed) per (clinic, visit day), emitted as they change.
 
+    State is kept per (clinic, week), holding that week's days, so the per-group Python call runs
+    a seventh as often as with one group per day; each day still closes on its own.
     ``delay_seconds`` is the watermark delay: how far out of arrival order rows may come.
     """
     rows = classify_rows(stream, lateness_seconds).withWatermark(ARRIVAL_COLUMN, f"{delay_seconds} seconds")
-    return rows.groupBy("clinic_name", "visit_day").applyInPandasWithState(
+    return rows.groupBy("clinic_name", "visit_week").applyInPandasWithState(
         _counter(lateness_seconds * 1000, delay_seconds * 1000), OUTPUT_SCHEMA, STATE_SCHEMA, "update",
         GroupStateTimeout.EventTimeTimeout)
 
