@@ -155,6 +155,51 @@ def number_generated(source: DataFrame, dims: Sequence[GeneratedDimension], memb
     return out
 
 
+def _aligned(d: GeneratedDimension, width: int):
+    ordered = list(d.order_by or ()) + [c for c in d.business_key if c not in (d.order_by or ())]
+    cols = [F.col(c).alias(f"_k{i}") for i, c in enumerate(ordered)]
+    cols += [F.lit(None).cast("string").alias(f"_k{i}") for i in range(len(ordered), width)]
+    return ordered, cols
+
+
+def extend_generated(rows: DataFrame, dims: Sequence[GeneratedDimension], existing: dict[str, DataFrame],
+                     partitions: int | None = None) -> dict:
+    """Extend numbered dimensions with the new complete business keys of ``rows``, in one pass.
+
+    Existing members keep their ids; new members of each dimension are numbered in key order after
+    that dimension's greatest id. Returns ``table -> Numbered`` with old and new members."""
+    from starweave.operators.keys import Numbered
+    width = max(len(d.business_key) for d in dims)
+    fresh, old = [], []
+    for d in dims:
+        ordered, cols = _aligned(d, width)
+        fresh.append(rows.where(all_present(d.business_key)).select(F.lit(d.table).alias("_dim"), *cols))
+        _, old_cols = _aligned(d, width)
+        old.append(existing[d.table].select(F.lit(d.table).alias("_dim"), *old_cols, F.col(d.id_name).alias("_id")))
+    union_fresh, union_old = fresh[0], old[0]
+    for f, o in zip(fresh[1:], old[1:]):
+        union_fresh, union_old = union_fresh.unionByName(f), union_old.unionByName(o)
+    keys = ["_dim"] + [f"_k{i}" for i in range(width)]
+    union_old = union_old.checkpoint(eager=True)
+    # padding columns are NULL on both sides, so keys compare NULL-safe
+    match = [F.col(f"n.{k}").eqNullSafe(F.col(f"o.{k}")) for k in keys]
+    new = union_fresh.distinct().alias("n").join(union_old.select(*keys).alias("o"), match, "left_anti") \
+                     .select(*[F.col(f"n.{k}").alias(k) for k in keys])
+    numbered = dense_key(new, [f"_k{i}" for i in range(width)], "_id", partitions, group="_dim")
+    start = {r["_dim"]: (r["m"] or 0, r["n"]) for r in union_old.groupBy("_dim").agg(
+        F.max("_id").alias("m"), F.count(F.lit(1)).alias("n")).collect()}
+    offsets = F.create_map(*[x for d in dims for x in (F.lit(d.table), F.lit(start.get(d.table, (0, 0))[0]).cast("bigint"))])
+    grown = union_old.unionByName(numbered.table.withColumn("_id", F.col("_id") + F.element_at(offsets, F.col("_dim"))))
+    out = {}
+    for d in dims:
+        ordered, _ = _aligned(d, width)
+        t = grown.where(F.col("_dim") == F.lit(d.table))
+        t = t.select(F.col("_id").alias(d.id_name), *[F.col(f"_k{i}").alias(c) for i, c in enumerate(ordered)])
+        members = start.get(d.table, (0, 0))[1] + numbered.group_members.get(d.table, 0)
+        out[d.table] = Numbered(t.select(d.id_name, *d.business_key), members)
+    return out
+
+
 def build_fact(source: DataFrame, model: StarModel, lookups: Sequence[Lookup]) -> DataFrame:
     """One row per grain value (NULL being one value) with surrogate ids looked up.
 

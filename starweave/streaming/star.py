@@ -2,8 +2,8 @@
 
 Each micro-batch
 1. appends its rows to the arrival log (``<out>/arrived/batch_id=<n>``, overwritten on replay);
-2. extends every generated-key dimension: members already published keep their ids, members new
-   in the batch are numbered after the greatest id (``<out>/keys/<table>/batch_id=<n>``);
+2. extends every generated-key dimension in one pass: members already published keep their ids,
+   members new in the batch are numbered after the greatest id (``<out>/keys/<table>/batch_id=<n>``);
 3. rebuilds natural-key dimensions (latest arrival wins), statuses and the fact from the arrival
    log with those stable ids, and publishes all tables as one unit (CSV, never a mix of runs).
 
@@ -18,9 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starweave.functions.rows import all_present
-from starweave.operators.keys import Numbered, extend_keys
-from starweave.plans.spec import StarModel, normalize
+from starweave.operators.keys import Numbered
+from starweave.plans.spec import StarModel, extend_generated, normalize
 from starweave.sources.csv_sink import publish_csv, published_row_counts
 
 
@@ -48,15 +47,15 @@ def star_batch(model: StarModel, out: str):
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch.write.mode("overwrite").parquet(f"{out}/arrived/batch_id={batch_id}")
+        existing = {d.table: _key_version(spark, f"{out}/keys/{d.table}", d.id_name, d.business_key, batch_id)
+                    for d in model.generated}
+        grown = extend_generated(batch, model.generated, existing)
         generated = {}
         for d in model.generated:
-            folder = f"{out}/keys/{d.table}"
-            old = _key_version(spark, folder, d.id_name, d.business_key, batch_id)
-            fresh = batch.where(all_present(d.business_key)).select(*d.business_key)
-            grown = extend_keys(old, fresh, list(d.business_key), d.id_name)
-            grown.table.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
-            table = spark.read.parquet(f"{folder}/batch_id={batch_id}").select(d.id_name, *d.business_key)
-            generated[d.table] = Numbered(table, grown.members)
+            folder = f"{out}/keys/{d.table}/batch_id={batch_id}"
+            grown[d.table].table.write.mode("overwrite").parquet(folder)
+            table = spark.read.parquet(folder).select(d.id_name, *d.business_key)
+            generated[d.table] = Numbered(table, grown[d.table].members)
         arrived = spark.read.schema(batch.schema).parquet(f"{out}/arrived")
         star = normalize(arrived, model, generated=generated)
         publish_csv({name: star[name] for name in model.table_names}, f"{out}/published")

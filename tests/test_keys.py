@@ -63,3 +63,17 @@ def test_top_k_keeps_ties(spark):
     assert top_k_with_ties(df, "n", 3).count() == 3
     assert sorted(r.name for r in top_k_with_ties(df, "n", 4).collect()) == ["a", "b", "c", "d"]
     assert top_k_with_ties(df.where(F.lit(False)), "n", 3).count() == 0
+
+
+def test_grouped_extension_keeps_ids_and_numbers_new_members_after(spark):
+    from starweave.plans.spec import GeneratedDimension, extend_generated
+    dims = [GeneratedDimension("A", "a_id", ("x", "y")), GeneratedDimension("B", "b_id", ("z",))]
+    existing = {"A": spark.createDataFrame([(1, "m", "1"), (2, "p", "1")], "a_id long, x string, y string"),
+                "B": spark.createDataFrame([], "b_id long, z string")}
+    # made-up rows: one known A member, two new A members, one new B member, one incomplete A key
+    rows = spark.createDataFrame([("m", "1", "q"), ("a", "2", None), ("z", "0", None), (None, "5", None)],
+                                 "x string, y string, z string")
+    grown = extend_generated(rows, dims, existing)
+    assert sorted(tuple(r) for r in grown["A"].table.collect()) == [(1, "m", "1"), (2, "p", "1"), (3, "a", "2"), (4, "z", "0")]
+    assert sorted(tuple(r) for r in grown["B"].table.collect()) == [(1, "q")]
+    assert grown["A"].members == 4 and grown["B"].members == 1
