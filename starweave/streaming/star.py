@@ -3,7 +3,7 @@
 Each micro-batch
 1. appends its rows to the arrival log (``<out>/arrived/batch_id=<n>``, overwritten on replay);
 2. extends every generated-key dimension in one pass: members already published keep their ids,
-   members new in the batch are numbered after the greatest id (``<out>/keys/<table>/batch_id=<n>``);
+   members new in the batch are numbered after the greatest id (``<out>/keys/batch_id=<n>``);
 3. rebuilds natural-key dimensions (latest arrival wins), statuses and the fact from the arrival
    log with those stable ids, and publishes all tables as one unit (CSV, never a mix of runs).
 
@@ -29,33 +29,45 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def _key_version(spark: SparkSession, folder: str, id_name: str, key, before: int) -> DataFrame:
-    schema = f"{id_name} bigint, " + ", ".join(f"{k} string" for k in key) + ", batch_id bigint"
-    if not _exists(spark, folder):
-        return spark.createDataFrame([], schema).drop("batch_id")
-    versions = spark.read.schema(schema).parquet(folder).where(F.col("batch_id") < before)
-    latest = versions.agg(F.max("batch_id")).first()[0]
-    if latest is None:
-        return spark.createDataFrame([], schema).drop("batch_id")
-    return versions.where(F.col("batch_id") == latest).drop("batch_id")
+def _key_versions(spark: SparkSession, folder: str, model: StarModel, before: int) -> dict[str, DataFrame]:
+    """Each generated dimension's members as of the latest batch before ``before`` (empty at first)."""
+    width = max(len(d.business_key) for d in model.generated)
+    schema = "_dim string, _id bigint, " + ", ".join(f"_k{i} string" for i in range(width)) + ", batch_id bigint"
+    keys = spark.createDataFrame([], schema)
+    if _exists(spark, folder):
+        versions = spark.read.schema(schema).parquet(folder).where(F.col("batch_id") < before)
+        latest = versions.agg(F.max("batch_id")).first()[0]
+        if latest is not None:
+            keys = versions.where(F.col("batch_id") == latest)
+    out = {}
+    for d in model.generated:
+        t = keys.where(F.col("_dim") == F.lit(d.table)).select(F.col("_id").alias(d.id_name), *[
+            F.col(f"_k{i}").alias(c) for i, c in enumerate(d.business_key)])
+        out[d.table] = t
+    return out
 
 
 def star_batch(model: StarModel, out: str):
     """The ``foreachBatch`` step maintaining ``model``'s tables under ``out``."""
     out = out.rstrip("/")
+    width = max(len(d.business_key) for d in model.generated)
 
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch.write.mode("overwrite").parquet(f"{out}/arrived/batch_id={batch_id}")
-        existing = {d.table: _key_version(spark, f"{out}/keys/{d.table}", d.id_name, d.business_key, batch_id)
-                    for d in model.generated}
+        existing = _key_versions(spark, f"{out}/keys", model, batch_id)
         grown = extend_generated(batch, model.generated, existing)
-        generated = {}
+        parts = []
         for d in model.generated:
-            folder = f"{out}/keys/{d.table}/batch_id={batch_id}"
-            grown[d.table].table.write.mode("overwrite").parquet(folder)
-            table = spark.read.parquet(folder).select(d.id_name, *d.business_key)
-            generated[d.table] = Numbered(table, grown[d.table].members)
+            cols = [F.col(c).alias(f"_k{i}") for i, c in enumerate(d.business_key)]
+            cols += [F.lit(None).cast("string").alias(f"_k{i}") for i in range(len(d.business_key), width)]
+            parts.append(grown[d.table].table.select(F.lit(d.table).alias("_dim"), F.col(d.id_name).alias("_id"), *cols))
+        union = parts[0]
+        for p in parts[1:]:
+            union = union.unionByName(p)
+        union.write.mode("overwrite").parquet(f"{out}/keys/batch_id={batch_id}")
+        stored = _key_versions(spark, f"{out}/keys", model, batch_id + 1)
+        generated = {d.table: Numbered(stored[d.table], grown[d.table].members) for d in model.generated}
         arrived = spark.read.schema(batch.schema).parquet(f"{out}/arrived")
         star = normalize(arrived, model, generated=generated)
         publish_csv({name: star[name] for name in model.table_names}, f"{out}/published")
