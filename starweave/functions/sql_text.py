@@ -1,6 +1,6 @@
 """DuckDB SQL fragments that state the readers of ``functions.parse`` and the current-visit rule.
 
-The query modules build their reference SQL from these; tests run that SQL in DuckDB over the same
+The query modules build their DuckDB statements from these; tests run that SQL in DuckDB over the same
 Parquet tables and compare it with the Spark result.
 """
 
