@@ -47,3 +47,16 @@ def read_visit_extract(spark: SparkSession, root: str) -> DataFrame:
     cols = [F.col(c).cast("string").alias(c) if c in df.columns else F.lit(None).cast("string").alias(c)
             for c in EXTRACT_COLUMNS]
     return df.select(*cols, F.col(ARRIVAL_COLUMN).cast("timestamp").alias(ARRIVAL_COLUMN))
+
+
+def read_extract_csv_files(spark: SparkSession, path: str, **options) -> DataFrame:
+    """A flat extract delivered as CSV file(s) with a header: every column is text, bound by name.
+
+    No schema is inferred (values such as ``007`` or ``12e45678`` stay text) and columns are
+    selected by header name, so the column order of the files does not matter; a missing column
+    is NULL and extra columns are dropped. Extra reader options pass through.
+    """
+    df = spark.read.options(**{"header": "true", "inferSchema": "false", **options}).csv(path)
+    present = set(df.columns)
+    return df.select(*[F.col(f"`{c}`").cast("string").alias(c) if c in present else F.lit(None).cast("string").alias(c)
+                       for c in EXTRACT_COLUMNS])

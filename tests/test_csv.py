@@ -86,3 +86,20 @@ def test_single_file_export_is_one_file_in_key_order(spark):
         lines = fh.read().splitlines()
     assert lines[0] == "location_id,clinic_name,room_number"
     assert lines[1] == '1,"c, x",1' and lines[-1] == '500,"c, x",500' and len(lines) == 501
+
+
+def test_flat_csv_extract_binds_by_header_name(spark, sf001):
+    from starweave.plans.visit_model import load_extract
+    from starweave.sources.extract import read_extract_csv_files
+    folder = tempfile.mkdtemp(prefix="flat-", dir="/tmp")
+    ex = load_extract(spark, sf001).drop("ingested_at")
+    shuffled = list(reversed(ex.columns))
+    ex.select(*shuffled).drop("lab_name").withColumn("legacy_flag", F.lit("x")) \
+      .write.mode("overwrite").option("header", "true").csv(f"{folder}/in")
+    back = read_extract_csv_files(spark, f"{folder}/in")
+    assert back.columns == list(EXTRACT_COLUMNS)
+    assert back.where(F.col("lab_name").isNotNull()).count() == 0
+    def norm(df):
+        cols = [F.nullif(F.regexp_replace(c, r"^\s+|\s+$", ""), F.lit("")).alias(c) for c in EXTRACT_COLUMNS if c != "lab_name"]
+        return sorted((tuple(r) for r in df.select(*cols).collect()), key=repr)
+    assert norm(back) == norm(ex)
