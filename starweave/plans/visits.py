@@ -188,3 +188,82 @@ def department_status_from_star(star) -> DataFrame:
     patient = star["DimPatient"].select("patient_id", "patient_status")
     joined = per_key.join(provider, "provider_id", "left").join(patient, "patient_id", "left")
     return joined.groupBy("doctor_department", "patient_status").agg(F.sum("visits").cast("bigint").alias("visits"))
+
+
+def reconstruct_from_star(star) -> DataFrame:
+    """One flat row per fact row: every attribute taken from the dimension member the fact row
+    reaches (natural-key dimensions through their ids, generated ones through surrogate ids); a
+    missing member gives NULLs. Generated dimensions are broadcast (their sizes are known);
+    natural-key dimensions grow with the data and are joined by key, AQE splitting skewed keys."""
+    from starweave.operators.facts import BROADCAST_MEMBERS
+    from starweave.plans.visit_model import GENERATED, NATURAL
+    fact = star["FactVisit"]
+    out = fact
+    for table, d in NATURAL.items():
+        dim = star[table].select(F.col(d.key).alias(f"_m_{d.key}"),
+                                 *[F.col(a).alias(f"{table}.{a}") for a in d.attributes])
+        out = out.join(dim, out[d.key] == dim[f"_m_{d.key}"], "left")
+    for table, d in GENERATED.items():
+        dim = star[table].select(F.col(d.id_name).alias(f"_g_{d.id_name}"),
+                                 *[F.col(c).alias(f"{table}.{c}") for c in d.business_key])
+        if star.members.get(table, BROADCAST_MEMBERS + 1) <= BROADCAST_MEMBERS:
+            dim = F.broadcast(dim)
+        out = out.join(dim, out[d.id_name] == dim[f"_g_{d.id_name}"], "left")
+
+    def attr(table: str, column: str):
+        return F.col(f"`{table}.{column}`").alias(column)
+
+    cols = [F.col("visit_id"), F.col("visit_type"), F.col("_m_patient_id").alias("patient_id"),
+            *[attr("DimPatient", a) for a in NATURAL["DimPatient"].attributes if a != "patient_status"],
+            F.col("_m_insurance_id").alias("insurance_id"),
+            *[attr("DimInsurance", a) for a in NATURAL["DimInsurance"].attributes if a != "patient_id"],
+            F.col("_m_billing_id").alias("billing_id"),
+            *[attr("DimBilling", a) for a in NATURAL["DimBilling"].attributes if a != "insurance_id"],
+            *[attr("DimProvider", c) for c in ("doctor_name", "doctor_title", "doctor_department")],
+            *[attr("DimLocation", c) for c in ("clinic_name", "room_number")],
+            *[attr("DimPrimaryDiagnosis", c) for c in GENERATED["DimPrimaryDiagnosis"].business_key],
+            *[attr("DimSecondaryDiagnosis", c) for c in GENERATED["DimSecondaryDiagnosis"].business_key],
+            *[attr("DimTreatment", c) for c in GENERATED["DimTreatment"].business_key],
+            F.col("_m_prescription_id").alias("prescription_id"),
+            *[attr("DimPrescription", a) for a in NATURAL["DimPrescription"].attributes],
+            F.col("_m_lab_order_id").alias("lab_order_id"),
+            *[attr("DimLabOrder", a) for a in NATURAL["DimLabOrder"].attributes],
+            F.col("visit_date")]
+    return out.select(*cols)
+
+
+def reconstruct_flat(spark: SparkSession, root: str) -> DataFrame:
+    """Join the fact back to all ten dimensions of one build to rebuild the flat visit rows."""
+    from starweave.plans.visit_model import visit_star_for
+    return reconstruct_from_star(visit_star_for(spark, root))
+
+
+def _reconstruct_sql() -> str:
+    from starweave.plans.visit_model import PATIENT_ATTRIBUTES
+    nat = {k: v.replace(", patient_status", "") if k == "DimPatient" else v for k, v in _NAT.items()}
+    p = ", ".join(f"p.{a}" for a in PATIENT_ATTRIBUTES)
+    return f"""
+WITH f AS ({FACT_VISIT_SQL}),
+p AS ({nat['DimPatient']}), i AS ({nat['DimInsurance']}), b AS ({nat['DimBilling']}),
+rx AS ({nat['DimPrescription']}), lab AS ({nat['DimLabOrder']}),
+loc AS ({_GEN['DimLocation']}), prov AS ({_GEN['DimProvider']}), pd AS ({_GEN['DimPrimaryDiagnosis']}),
+sd AS ({_GEN['DimSecondaryDiagnosis']}), tr AS ({_GEN['DimTreatment']})
+SELECT f.visit_id, f.visit_type, p.patient_id, {p},
+       i.insurance_id, i.insurance_payer_name, i.insurance_policy_number, i.insurance_group_number, i.insurance_plan_type,
+       b.billing_id, b.billing_total_charge, b.billing_amount_paid, b.billing_date, b.billing_payment_status,
+       prov.doctor_name, prov.doctor_title, prov.doctor_department, loc.clinic_name, loc.room_number,
+       pd.primary_diagnosis_code, pd.primary_diagnosis_desc, sd.secondary_diagnosis_code, sd.secondary_diagnosis_desc,
+       tr.treatment_code, tr.treatment_desc,
+       rx.prescription_id, rx.prescription_drug_name, rx.prescription_dosage, rx.prescription_frequency,
+       rx.prescription_duration_days,
+       lab.lab_order_id, lab.lab_test_code, lab.lab_name, lab.lab_result_value, lab.lab_result_units, lab.lab_result_date,
+       f.visit_date
+FROM f LEFT JOIN p ON f.patient_id = p.patient_id LEFT JOIN i ON f.insurance_id = i.insurance_id
+LEFT JOIN b ON f.billing_id = b.billing_id LEFT JOIN rx ON f.prescription_id = rx.prescription_id
+LEFT JOIN lab ON f.lab_order_id = lab.lab_order_id LEFT JOIN loc ON f.location_id = loc.location_id
+LEFT JOIN prov ON f.provider_id = prov.provider_id LEFT JOIN pd ON f.primary_diagnosis_id = pd.primary_diagnosis_id
+LEFT JOIN sd ON f.secondary_diagnosis_id = sd.secondary_diagnosis_id LEFT JOIN tr ON f.treatment_id = tr.treatment_id
+"""
+
+
+RECONSTRUCT_FLAT_SQL = _reconstruct_sql()

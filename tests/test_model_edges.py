@@ -125,3 +125,22 @@ def test_keys_are_dense_and_fact_ids_exist(spark, data_dir, folder):
         assert ids == list(range(1, len(ids) + 1)), table
         joined = fact.where(F.col(d.id_name).isNotNull()).join(star[table], d.id_name, "left_anti")
         assert joined.count() == 0, table
+
+
+def test_reconstruct_flat_rebuilds_clean_rows(spark):
+    from starweave.plans.visits import reconstruct_from_star
+    from starweave.sources.extract import EXTRACT_COLUMNS
+    full = {c: f"{c[:3]}-x" for c in EXTRACT_COLUMNS}
+    rows = [dict(full, visit_id="v1", patient_id="P1", insurance_id="I1", billing_id="B1", prescription_id="R1",
+                 lab_order_id="L1", visit_datetime="2023-05-01 10:00:00"),
+            dict(full, visit_id="v2", patient_id="P2", insurance_id="I2", billing_id="B2", prescription_id="R2",
+                 lab_order_id="L2", visit_datetime="2023-05-02 11:00:00", clinic_name="South")]
+    df = extract_rows(spark, rows)
+    flat = reconstruct_from_star(build_visit_star(df))
+    cols = [c for c in flat.columns if c != "visit_date"]
+    got = sorted(tuple(r) for r in flat.select(*cols).collect())
+    want = sorted(tuple(r[c] for c in cols) for r in rows)
+    assert got == want
+    assert [r.visit_date for r in flat.orderBy("visit_id").collect()] == [dt.datetime(2023, 5, 1, 10), dt.datetime(2023, 5, 2, 11)]
+    lost = reconstruct_from_star(build_visit_star(extract_rows(spark, [dict(rows[0], room_number=None)]))).first()
+    assert lost.clinic_name is None and lost.room_number is None
