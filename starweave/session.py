@@ -14,8 +14,9 @@ def build_session(master: str | None = None, app_name: str = "starweave",
     """Build (or reuse) a session with the settings the jobs assume.
 
     AQE re-plans joins and coalesces small shuffles at runtime, skew-join splitting handles the
-    hot keys of visit data (walk-in patients, busy clinics), and the session time zone is UTC,
-    because every time in the extracts is a UTC wall-clock time.
+    hot keys of visit data (walk-in patients, busy clinics), the session time zone is UTC,
+    because every time in the extracts is a UTC wall-clock time, and streaming state lives in
+    RocksDB.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -27,6 +28,10 @@ def build_session(master: str | None = None, app_name: str = "starweave",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # streaming state (current visits, patients, open clinic days) grows with the data:
+        # keep it in RocksDB on local disk, checkpointed to the shared folder, not on the heap
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)

@@ -144,3 +144,19 @@ def test_reconstruct_flat_rebuilds_clean_rows(spark):
     assert [r.visit_date for r in flat.orderBy("visit_id").collect()] == [dt.datetime(2023, 5, 1, 10), dt.datetime(2023, 5, 2, 11)]
     lost = reconstruct_from_star(build_visit_star(extract_rows(spark, [dict(rows[0], room_number=None)]))).first()
     assert lost.clinic_name is None and lost.room_number is None
+
+
+def test_mismatch_rows_agree_with_audit_counts(spark, sf001):
+    from starweave.operators.audit import mismatch_rows
+    from starweave.plans.audits import AUDIT_NAMES, visit_round_trips
+    from starweave.plans.visit_model import load_extract
+    ex = load_extract(spark, sf001)
+    star = build_visit_star(ex)
+    trips = visit_round_trips(star.tables, star.members)
+    rows = mismatch_rows(star["FactVisit"], ex, "visit_id", [trips[n] for n in AUDIT_NAMES])
+    counts = {a.audit: a for a in audit_star(star, ex).collect()}
+    # a pair is identified by its visit and its source values; count distinct differing pairs per audit
+    for name in AUDIT_NAMES:
+        part = rows.where(F.col("audit") == name)
+        assert part.where("both_present").count() >= counts[name].mismatches
+        assert part.count() >= counts[name].strict_mismatches
