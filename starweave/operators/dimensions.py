@@ -26,8 +26,7 @@ def natural_dimension(df: DataFrame, key: str, attributes: Sequence[str],
         rows = rows.where(F.col(key).isNotNull())
     if not arrival:
         return first_row_per_key(rows, [key])
-    picked = first_row_per_key(rows, [key], order_by=[arrival, *attributes], descending=[arrival],
-                               time_columns=[arrival])
+    picked = first_row_per_key(rows, [key], order_by=[arrival, *attributes], descending=[arrival])
     return picked.select(key, *attributes)
 
 

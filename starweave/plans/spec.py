@@ -220,7 +220,7 @@ def build_fact(source: DataFrame, model: StarModel, lookups: Sequence[Lookup]) -
     rows = source.select(*needed, *([arrival] if arrival else []))
     if arrival:
         rows = first_row_per_key(rows, [model.grain], order_by=[arrival] + needed[1:],
-                                 descending=[arrival], time_columns=[arrival])
+                                 descending=[arrival])
     else:
         rows = first_row_per_key(rows, [model.grain])
     fact = lookup_ids(rows, [by_id[c] for c in model.fact_columns if c in by_id])

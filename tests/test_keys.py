@@ -77,3 +77,14 @@ def test_grouped_extension_keeps_ids_and_numbers_new_members_after(spark):
     assert sorted(tuple(r) for r in grown["A"].table.collect()) == [(1, "m", "1"), (2, "p", "1"), (3, "a", "2"), (4, "z", "0")]
     assert sorted(tuple(r) for r in grown["B"].table.collect()) == [(1, "q")]
     assert grown["A"].members == 4 and grown["B"].members == 1
+
+
+def test_aggregate_and_window_survivors_agree(spark, sf001):
+    from starweave.operators.dedup import _first_row_by_aggregate
+    from starweave.plans.visit_model import load_extract
+    from starweave.sources.extract import EXTRACT_COLUMNS
+    ex = load_extract(spark, sf001)
+    order = ["ingested_at", *EXTRACT_COLUMNS[1:]]
+    a = first_row_per_key(ex, ["visit_id"], order_by=order, descending=["ingested_at"])
+    b = _first_row_by_aggregate(ex, ["visit_id"], order, ["ingested_at"])
+    assert sorted(map(tuple, a.collect()), key=repr) == sorted(map(tuple, b.collect()), key=repr)
