@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -74,11 +73,3 @@ def work_folder(spark: SparkSession, *parts: str) -> str:
     root = checkpoint_root(spark)
     return "/".join([root.rstrip("/"), "starweave", *parts, uuid.uuid4().hex])
 
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that local paths can be listed by Python helpers."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.normpath(path)
