@@ -147,14 +147,13 @@ def _kept_columns() -> list[tuple[str, str, tuple[str, ...], bool]]:
 def conflicting_key_rows(spark: SparkSession, root: str) -> DataFrame:
     """Ids whose source rows carry more than one version of the columns their table keeps."""
     ex = load_extract(spark, root)
-    parts = []
+    entries = []
     for table, key, kept, drop_null in _kept_columns():
-        rows = ex.where(F.col(key).isNotNull()) if drop_null else ex
-        parts.append(rows.select(F.lit(table).alias("table_name"), F.col(key).alias("key_value"),
-                                 F.array(*[F.col(c) for c in kept]).alias("version")))
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
+        entry = F.struct(F.lit(table).alias("table_name"), F.col(key).alias("key_value"),
+                         F.array(*[F.col(c) for c in kept]).alias("version"))
+        entries.append(F.when(F.col(key).isNotNull(), entry) if drop_null else entry)
+    # one scan: every row yields one tagged version per table
+    union = ex.select(F.explode(F.array(*entries)).alias("x")).where(F.col("x").isNotNull()).select("x.*")
     versions = union.groupBy("table_name", "key_value", "version").agg(F.count(F.lit(1)).alias("n"))
     per_key = versions.groupBy("table_name", "key_value").agg(
         F.count(F.lit(1)).alias("versions"), F.sum("n").cast("bigint").alias("rows"))
@@ -171,17 +170,16 @@ CONFLICTING_KEY_ROWS_SQL = "\nUNION ALL\n".join(
 def incomplete_business_keys(spark: SparkSession, root: str) -> DataFrame:
     """Per generated-key dimension: rows whose key is partly NULL, wholly NULL, and their visits."""
     ex = load_extract(spark, root)
-    parts = []
+    entries = []
     for table, d in GENERATED.items():
         nulls = [F.col(c).isNull() for c in d.business_key]
         any_null, all_null = nulls[0], nulls[0]
         for n in nulls[1:]:
             any_null, all_null = any_null | n, all_null & n
-        parts.append(ex.select(F.lit(table).alias("table_name"), "visit_id",
-                               (any_null & ~all_null).alias("partial"), all_null.alias("empty")))
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
+        entries.append(F.struct(F.lit(table).alias("table_name"), F.col("visit_id").alias("visit_id"),
+                                (any_null & ~all_null).alias("partial"), all_null.alias("empty")))
+    # one scan: every row yields one flag set per dimension
+    union = ex.select(F.explode(F.array(*entries)).alias("x")).select("x.*")
     return union.groupBy("table_name").agg(
         F.count_if("partial").alias("partial_rows"), F.count_if("empty").alias("empty_rows"),
         F.count_distinct(F.when(F.col("partial"), F.col("visit_id"))).alias("partial_visits"))
@@ -278,10 +276,11 @@ ROLES = (("primary", PRIMARY_DIAGNOSIS_KEY), ("secondary", SECONDARY_DIAGNOSIS_K
 def diagnosis_code_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Diagnosis and treatment codes seen with more than one description, per role."""
     ex = load_extract(spark, root)
-    parts = [ex.where(all_present(key)).select(F.lit(role).alias("role"), F.col(key[0]).alias("code"),
-                                                F.col(key[1]).alias("description"))
-             for role, key in ROLES]
-    union = parts[0].unionByName(parts[1]).unionByName(parts[2]).distinct()
+    entries = [F.when(all_present(key), F.struct(F.lit(role).alias("role"), F.col(key[0]).alias("code"),
+                                                  F.col(key[1]).alias("description")))
+               for role, key in ROLES]
+    # one scan: every row yields its complete (role, code, description) triples
+    union = ex.select(F.explode(F.array(*entries)).alias("x")).where(F.col("x").isNotNull()).select("x.*").distinct()
     groups = union.groupBy("role", "code").agg(
         F.count(F.lit(1)).alias("descriptions"), F.array_sort(F.collect_list("description")).alias("description_list"))
     return groups.where(F.col("descriptions") > 1)

@@ -135,15 +135,7 @@ def number_generated(source: DataFrame, dims: Sequence[GeneratedDimension], memb
     if not dims:
         return {}
     width = max(len(d.business_key) for d in dims)
-    parts = []
-    for d in dims:
-        ordered = list(d.order_by or ()) + [c for c in d.business_key if c not in (d.order_by or ())]
-        cols = [F.col(c).alias(f"_k{i}") for i, c in enumerate(ordered)]
-        cols += [F.lit(None).cast("string").alias(f"_k{i}") for i in range(len(ordered), width)]
-        parts.append(source.where(all_present(d.business_key)).select(F.lit(d.table).alias("_dim"), *cols))
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
+    union = _tagged_members(source, dims, width)
     numbered = dense_key(union, [f"_k{i}" for i in range(width)], "_id", partitions, group="_dim")
     out = {}
     for d in dims:
@@ -162,6 +154,17 @@ def _aligned(d: GeneratedDimension, width: int):
     return ordered, cols
 
 
+def _tagged_members(rows: DataFrame, dims: Sequence[GeneratedDimension], width: int) -> DataFrame:
+    """``(_dim, _k0.._k{width-1})`` for every complete business key of every dimension, in one scan:
+    each row yields an array of tagged keys (NULL where incomplete) that is exploded."""
+    entries = []
+    for d in dims:
+        _, cols = _aligned(d, width)
+        entries.append(F.when(all_present(d.business_key), F.struct(F.lit(d.table).alias("_dim"), *cols)))
+    exploded = rows.select(F.explode(F.array(*entries)).alias("_m")).where(F.col("_m").isNotNull())
+    return exploded.select("_m.*")
+
+
 def extend_generated(rows: DataFrame, dims: Sequence[GeneratedDimension], existing: dict[str, DataFrame],
                      partitions: int | None = None) -> dict:
     """Extend numbered dimensions with the new complete business keys of ``rows``, in one pass.
@@ -170,15 +173,13 @@ def extend_generated(rows: DataFrame, dims: Sequence[GeneratedDimension], existi
     that dimension's greatest id. Returns ``table -> Numbered`` with old and new members."""
     from starweave.operators.keys import Numbered
     width = max(len(d.business_key) for d in dims)
-    fresh, old = [], []
+    old = []
     for d in dims:
-        ordered, cols = _aligned(d, width)
-        fresh.append(rows.where(all_present(d.business_key)).select(F.lit(d.table).alias("_dim"), *cols))
         _, old_cols = _aligned(d, width)
         old.append(existing[d.table].select(F.lit(d.table).alias("_dim"), *old_cols, F.col(d.id_name).alias("_id")))
-    union_fresh, union_old = fresh[0], old[0]
-    for f, o in zip(fresh[1:], old[1:]):
-        union_fresh, union_old = union_fresh.unionByName(f), union_old.unionByName(o)
+    union_fresh, union_old = _tagged_members(rows, dims, width), old[0]
+    for o in old[1:]:
+        union_old = union_old.unionByName(o)
     keys = ["_dim"] + [f"_k{i}" for i in range(width)]
     union_old = union_old.checkpoint(eager=True)
     # padding columns are NULL on both sides, so keys compare NULL-safe
