@@ -215,9 +215,11 @@ def key_density_check(spark: SparkSession, root: str) -> DataFrame:
     for table, d in GENERATED.items():
         parts.append(star[table].select(F.lit(table).alias("table_name"), F.col(d.id_name).alias("id"),
                                         F.lit(1).alias("dim_rows"), F.lit(0).alias("fact_rows")))
-        parts.append(fact.where(F.col(d.id_name).isNotNull())
-                     .select(F.lit(table).alias("table_name"), F.col(d.id_name).alias("id"),
-                             F.lit(0).alias("dim_rows"), F.lit(1).alias("fact_rows")))
+    # one pass over the fact: each row yields its five non-NULL surrogate ids, tagged by dimension
+    fact_ids = F.array(*[F.when(F.col(d.id_name).isNotNull(), F.struct(
+        F.lit(table).alias("table_name"), F.col(d.id_name).alias("id"), F.lit(0).alias("dim_rows"),
+        F.lit(1).alias("fact_rows"))) for table, d in GENERATED.items()])
+    parts.append(fact.select(F.explode(fact_ids).alias("x")).where(F.col("x").isNotNull()).select("x.*"))
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
