@@ -160,3 +160,12 @@ def test_mismatch_rows_agree_with_audit_counts(spark, sf001):
         part = rows.where(F.col("audit") == name)
         assert part.where("both_present").count() >= counts[name].mismatches
         assert part.count() >= counts[name].strict_mismatches
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_department_status_counts_every_visit_once(spark, data_dir, folder):
+    from starweave.plans.visits import visits_by_department_status
+    from starweave.plans.visit_model import load_extract
+    root = f"{data_dir}/{folder}"
+    total = sum(r.visits for r in visits_by_department_status(spark, root).collect())
+    assert total == load_extract(spark, root).where(F.col("visit_id").isNotNull()).select("visit_id").distinct().count()
