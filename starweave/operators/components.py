@@ -1,11 +1,12 @@
-"""Connected components of a bipartite entity-link graph by iterative min-label propagation.
-
-Entities (patients) and links (policies) alternate: a link's label is the smallest label of its
-entities, an entity's label the smallest label of its links. Labels only decrease, and after at
-most (diameter + 1) rounds every entity carries the smallest entity id of its component. Each
-round is two map-side-combined aggregations and a join; the label table is checkpointed every
-round so lineage stays short and a lost executor recomputes one round at most. Only the count of
-changed labels reaches the driver each round.
+"""Connected components of a graph given as an edge table.
+
+The algorithm alternates two map-side-combined steps ("large star" and "small star"). Each connects
+the neighbours of a node to the smallest node among them, so that every component shrinks to a star
+around its smallest node. The number of rounds grows with the logarithm of the longest chain, not
+with its length. There is no cap on rounds: the loop ends when a round changes no edge.
+
+Edges are checkpointed every round, so lineage stays short and a lost executor recomputes one round
+at most. Only a count and a checksum of the edges reach the driver.
 """
 
 from __future__ import annotations
@@ -16,25 +17,56 @@ from pyspark.sql import functions as F
 from starweave.session import checkpoint_root
 
 
-def link_components(edges: DataFrame, entity: str, link: str, max_rounds: int = 10_000) -> DataFrame:
-    """``(entity, component, component_size)`` for every entity of ``edges`` (entity, link pairs).
+def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """``(node, component)`` for every node of an edge; ``component`` is its smallest node.
 
-    ``component`` is the smallest entity id of the component (by code point for text ids).
+    Edges with a NULL end are ignored; a node linked only with itself is its own component.
     """
     checkpoint_root(edges.sparkSession)
-    pairs = edges.select(entity, link).where(F.col(entity).isNotNull() & F.col(link).isNotNull()).distinct()
-    pairs = pairs.checkpoint(eager=True)
-    labels = pairs.select(entity).distinct().select(entity, F.col(entity).alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        link_label = pairs.join(labels, entity).groupBy(link).agg(F.min("label").alias("label"))
-        proposed = pairs.join(link_label, link).groupBy(entity).agg(F.min("label").alias("proposed"))
-        joined = labels.join(proposed, entity, "left")
-        new = joined.select(entity, F.least("label", F.coalesce("proposed", "label")).alias("label"),
-                            (F.coalesce(F.col("proposed"), F.col("label")) < F.col("label")).alias("_changed"))
-        new = new.checkpoint(eager=True)
-        changed = new.where("_changed").count()
-        labels = new.drop("_changed")
-        if changed == 0:
+    given = (edges.select(F.col(left).alias("u"), F.col(right).alias("v"))
+             .where(F.col("u").isNotNull() & F.col("v").isNotNull()))
+    loops = given.where(F.col("u") == F.col("v")).select("u", "v")
+    star = given.where(F.col("u") != F.col("v")).select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
+    star = star.distinct().checkpoint(eager=True)
+    before = _state(star)
+    while before[0]:
+        star = _small_star(_large_star(star)).checkpoint(eager=True)
+        after = _state(star)
+        if after == before:
             break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(entity, F.col("label").alias("component"), "component_size")
+        before = after
+    member = star.select(F.col("u").alias("node"), F.col("v").alias("component"))
+    root = star.select(F.col("v").alias("node"), F.col("v").alias("component")).union(loops)
+    return member.union(root).groupBy("node").agg(F.min("component").alias("component"))
+
+
+def link_components(edges: DataFrame, entity: str, link: str) -> DataFrame:
+    """``(entity, component, component_size)`` for every entity of ``edges`` (entity, link pairs).
+
+    Entities that share a link are connected. ``component`` is the smallest entity id of the
+    component (by code point for text ids).
+    """
+    pairs = edges.select(entity, link).where(F.col(entity).isNotNull() & F.col(link).isNotNull()).distinct()
+    hubs = pairs.groupBy(link).agg(F.min(entity).alias("_hub"))
+    labels = connected_components(pairs.join(hubs, link).select(entity, "_hub"), entity, "_hub")
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component").select(F.col("node").alias(entity), "component", "component_size")
+
+
+def _large_star(star: DataFrame) -> DataFrame:
+    """Connect the larger neighbours of every node to its smallest neighbour (or to itself)."""
+    both = star.union(star.select("v", "u"))
+    smallest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    return both.join(smallest, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+
+
+def _small_star(star: DataFrame) -> DataFrame:
+    """Connect every node and its smaller neighbours to the smallest of them."""
+    smallest = star.groupBy("u").agg(F.min("v").alias("m"))
+    moved = star.join(smallest, "u").where(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return moved.union(smallest).distinct()
+
+
+def _state(star: DataFrame) -> tuple:
+    """Count and checksum of the edges."""
+    return tuple(star.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
