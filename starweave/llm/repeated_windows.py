@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starweave.llm.batches import FirstSeen, blocks, buckets_of, byte_view, free_name, gathered, scatter, utf8
+from starweave.llm.spans import without_spans
 from starweave.llm.windows import Fingerprints, sliding_minimum
 from starweave.session import work_folder
 
@@ -257,12 +258,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", id: str = "doc_id", leng
     found = repeated_spans(texts, length).toDF(key, key2, spans)
     joined = docs.select("*", *names).join(found, [key, key2], "left")
     span_list = F.coalesce(F.col(spans), F.array().cast("array<struct<start:int,stop:int>>"))
-    data = utf8(text)
-    start = F.struct(F.lit(0).alias("at"), F.lit(b"").alias("bytes"))
-    rest = F.aggregate(span_list, start, lambda done, s: F.struct(
-        s["stop"].alias("at"), F.concat(done["bytes"], F.substring(data, done["at"] + 1, s["start"] - done["at"])).alias("bytes")),
-        lambda done: F.concat(done["bytes"], F.substring(data, done["at"] + 1, F.octet_length(data))))
-    return joined.select(*[joined[c] for c in docs.columns], span_list.alias(removed), rest.alias(kept))
+    return joined.select(*[joined[c] for c in docs.columns], span_list.alias(removed), without_spans(utf8(text), span_list).alias(kept))
 
 
 def repeated_text_report(spark: SparkSession, root: str) -> DataFrame:
