@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starweave.llm.batches import FirstSeen, blocks, buckets_of, free_name, gathered, scatter, utf8
-from starweave.llm.windows import Fingerprints, mix
+from starweave.llm.windows import mix, word_prints
 from starweave.operators.components import connected_components
 from starweave.session import checkpoint_root, work_folder
 
@@ -35,10 +35,6 @@ from starweave.session import checkpoint_root, work_folder
 REGION = 1024
 PIVOTS = 8
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
-_SPACE = np.zeros(256, bool)
-_SPACE[[32, 9, 10, 11, 12, 13]] = True
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 SIGN = np.dtype([("sign", "i8"), ("node", "i8")])
 
@@ -49,16 +45,9 @@ def shingle_sets(offsets: np.ndarray, data: np.ndarray, words: int) -> tuple[np.
     A text with fewer words than ``words`` has its whole word sequence as its one shingle; a text
     without words has none.
     """
-    data = _LOWER[data]
-    inner = ~_SPACE[data]
-    begins = np.zeros(len(data) + 1, bool)
-    begins[offsets] = True
-    start = np.flatnonzero(inner & (np.r_[True, ~inner[:-1]][: len(data)] | begins[:-1]))
-    stop = np.flatnonzero(inner & (np.r_[~inner[1:], True][: len(data)] | begins[1:])) + 1
-    if not len(start):
+    row, word, _, _ = word_prints(offsets, data)
+    if not len(word):
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    word = Fingerprints(data).slices(start, stop)
-    row = np.searchsorted(offsets, start, side="right") - 1
     count = np.bincount(row, minlength=len(offsets) - 1)
     n = len(word) - words + 1
     full = np.zeros(max(n, 0), np.uint64)

@@ -67,3 +67,24 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     after = np.minimum.accumulate(padded, axis=1).ravel()
     before = np.minimum.accumulate(padded[:, ::-1], axis=1)[:, ::-1].ravel()
     return np.minimum(before[:n], after[width - 1 : width - 1 + n])
+
+
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
+_SPACE = np.zeros(256, bool)
+_SPACE[[32, 9, 10, 11, 12, 13]] = True
+
+
+def word_prints(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Row, fingerprint, start and stop of every word of a block of texts.
+
+    Words are what white space separates; A-Z count as lower case.
+    """
+    inner = ~_SPACE[data]
+    begins = np.zeros(len(data) + 1, bool)
+    begins[offsets] = True
+    start = np.flatnonzero(inner & (np.r_[True, ~inner[:-1]][: len(data)] | begins[:-1]))
+    stop = np.flatnonzero(inner & (np.r_[~inner[1:], True][: len(data)] | begins[1:])) + 1
+    row = np.searchsorted(offsets, start, side="right") - 1
+    prints = Fingerprints(_LOWER[data]).slices(start, stop) if len(start) else np.zeros(0, np.uint64)
+    return row, prints, start, stop
