@@ -23,11 +23,9 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     Edges with a NULL end are ignored; a node linked only with itself is its own component.
     """
     checkpoint_root(edges.sparkSession)
-    given = (edges.select(F.col(left).alias("u"), F.col(right).alias("v"))
-             .where(F.col("u").isNotNull() & F.col("v").isNotNull()))
-    loops = given.where(F.col("u") == F.col("v")).select("u", "v")
-    star = given.where(F.col("u") != F.col("v")).select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
-    star = star.distinct().checkpoint(eager=True)
+    given = (edges.select(F.greatest(left, right).alias("u"), F.least(left, right).alias("v"))
+             .where(F.col(left).isNotNull() & F.col(right).isNotNull()).distinct().checkpoint(eager=True))
+    loops, star = given.where(F.col("u") == F.col("v")), given.where(F.col("u") != F.col("v"))
     before = _state(star)
     while before[0]:
         star = _small_star(_large_star(star)).checkpoint(eager=True)
