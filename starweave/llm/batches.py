@@ -51,12 +51,19 @@ def blocks(array: pa.Array, size: int = BLOCK) -> Iterator[tuple[int, int, np.nd
         at = to
 
 
-def scatter(records: np.ndarray, key: str, buckets: int) -> pa.RecordBatch:
-    """Packed records by bucket of their key: rows ``(bucket, records)``."""
+def scatter(records: np.ndarray, key: str, buckets: int, packed: np.dtype | None = None) -> pa.RecordBatch:
+    """Packed records by bucket of their key: rows ``(bucket, records)``.
+
+    With ``packed``, fields are cut to the sizes it gives; the bucket still follows the whole key.
+    """
     bucket = (records[key].astype(np.uint64) >> np.uint64(20)) % np.uint64(buckets)
     order = np.argsort(bucket, kind="stable")
     records, bucket = records[order], bucket[order]
     cuts = np.r_[0, np.flatnonzero(bucket[1:] != bucket[:-1]) + 1, len(bucket)] if len(bucket) else np.zeros(1, int)
+    if packed is not None:
+        whole, records = records, np.empty(len(records), packed)
+        for name in packed.names:
+            records[name] = whole[name].astype(packed[name])
     raw = records.tobytes()
     width = records.dtype.itemsize
     return pa.record_batch({

@@ -4,21 +4,25 @@ The Jaccard distance ``1 - |A & B| / |A | B|`` is a metric, so distances to a fe
 distance between documents. Nearly all pairs of documents have distance 1, where pivots tell nothing
 apart; those pairs are ruled out first, and pivots then divide what lies close together:
 
-1. *Projections.* Shingles are dealt to classes by hash. Two sets that differ in at most ``d``
+1. *Own text.* A linked document shares at least the asked part of its shingles. For a third of all possible
+   shingles, picked by hash, it is counted how many of a document's occur in another one. Documents with too
+   many of their own leave here, which is most of an ordinary corpus.
+2. *Projections.* Shingles are dealt to classes by hash. Two sets that differ in at most ``d``
    shingles differ in at most ``d`` classes, so with more than ``d`` classes they agree on one whole
    class. Documents that agree on no class cannot link. What agrees, directly or through others,
    forms a region. Equal sets count as one document throughout.
-2. *Voronoi regions.* A region too large for one task gets pivots. Each document belongs to its
+3. *Voronoi regions.* A region too large for one task gets pivots. Each document belongs to its
    nearest pivot and is copied to every pivot at most twice the join distance farther away. By the
    triangle inequality every linked pair then meets in some region. Regions divide again until they are
    small. Where pivots fail to divide a region, its documents are dealt to blocks and each pair of
    blocks becomes a region, which is exact too.
-3. *Joins.* A small region counts the common shingles of its documents as one matrix product and
+4. *Joins.* A small region counts the common shingles of its documents as one matrix product and
    returns links that span its components, not all pairs.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,17 +30,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starweave.llm.batches import FirstSeen, blocks, buckets_of, free_name, gathered, scatter, utf8
+from starweave.llm.batches import CHUNK, FirstSeen, blocks, buckets_of, free_name, scatter, utf8
 from starweave.llm.windows import mix, word_prints
 from starweave.operators.components import connected_components
 from starweave.session import checkpoint_root, work_folder
 
 #: Documents of a region that one task joins at once.
 REGION = 1024
+#: One in so many possible shingles is looked up in other documents.
+LOOKED_UP = 3
 PIVOTS = 8
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 SIGN = np.dtype([("sign", "i8"), ("node", "i8")])
+#: Half of a sign travels; with the bucket it is told apart well enough, and a false match costs time only.
+SENT = np.dtype([("sign", "u4"), ("node", "i8")])
 
 
 def shingle_sets(offsets: np.ndarray, data: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -72,19 +80,25 @@ def shingle_sets(offsets: np.ndarray, data: np.ndarray, words: int) -> tuple[np.
 class SizeLevels:
     """Size levels so that linked sets lie in the same or in neighbouring levels.
 
-    ``classes[l]`` exceeds, by the spare classes, the number of shingles in which two linked sets can
-    differ when the larger one is of level ``l``.
+    ``classes[l]`` exceeds the number of shingles in which two linked sets can differ, when the larger one is
+    of level ``l``, by the spare classes: linked sets agree on ``spare[l]`` classes at least. There are
+    enough of them that few sets have as many classes with less than two shingles.
     """
 
-    SPARE = 3
-
     def __init__(self, percent: int, largest: int):
-        starts, classes = [1], []
+        starts, classes, spare = [1], [], []
         while starts[-1] <= largest * 100 // percent + 1:
-            starts.append(starts[-1] * 100 // percent + 1)
-            both = 2 * (starts[-1] - 1)
-            classes.append((100 - percent) * both // (100 + percent) + self.SPARE)
-        self.starts, self.classes = np.array(starts), np.array(classes)
+            low = starts[-1]
+            starts.append(low * 100 // percent + 1)
+            differ = (100 - percent) * 2 * (starts[-1] - 1) // (100 + percent)
+            extra = 3
+            for _ in range(3):
+                fill = low / (differ + extra)
+                weak = (differ + extra) * (1 + fill) * math.exp(-fill)
+                extra = 3 + min(differ // 4, math.ceil(weak + 2 * math.sqrt(weak)))
+            spare.append(extra)
+            classes.append(differ + extra)
+        self.starts, self.classes, self.spare = np.array(starts), np.array(classes), np.array(spare)
 
     def of(self, sizes: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.starts, sizes, side="right") - 1
@@ -108,12 +122,16 @@ def signatures(rows: np.ndarray, prints: np.ndarray, nodes: np.ndarray, percent:
         row = rows[order][at]
         place = (cells[at] - begin[row]).astype(np.uint64)
         sign = mix(total + (place + np.uint64(1)) * _STEP + (level[row].astype(np.uint64) << np.uint64(48)))
-        # Linked sets agree on SPARE classes at least. If they could all be empty ones, that is a sign too.
+        # Classes with one shingle or none say little, as frequent phrases fill them too. A set with fewer of
+        # them than spare classes agrees with a linked set on a fuller class as well, so they are left out.
+        single = np.diff(np.r_[at, len(cells)]) == 1
         empty = count - np.bincount(row, minlength=len(nodes))
-        bare = np.flatnonzero((empty >= levels.SPARE) & (sizes > 0))
-        sign = np.r_[sign, mix(level[bare].astype(np.uint64) + np.uint64(1))]
+        needed = empty + np.bincount(row[single], minlength=len(nodes)) >= levels.spare[level]
+        told = ~single | needed[row]
+        bare = np.flatnonzero((empty >= levels.spare[level]) & (sizes > 0))
+        sign, row = np.r_[sign[told], mix(level[bare].astype(np.uint64) + np.uint64(1))], np.r_[row[told], bare]
         out = np.empty(len(sign), SIGN)
-        out["sign"], out["node"] = sign.view(np.int64), nodes[np.r_[row, bare]]
+        out["sign"], out["node"] = sign.view(np.int64), nodes[row]
         found.append(out)
     return np.concatenate(found)
 
@@ -126,6 +144,10 @@ def _digests(rows: np.ndarray, prints: np.ndarray, n: int) -> np.ndarray:
     return mix(sums[ends] - sums[ends - sizes] + sizes.astype(np.uint64) * _STEP).view(np.int64)
 
 
+def _looked_up(prints: np.ndarray) -> np.ndarray:
+    return (prints >> np.uint64(8)) % np.uint64(LOOKED_UP) == 0
+
+
 def _describe(words: int):
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -133,29 +155,69 @@ def _describe(words: int):
                 rows, prints = shingle_sets(offsets, data, words)
                 sizes = np.bincount(rows, minlength=hi - lo).astype(np.int64)
                 yield pa.record_batch({"key": batch.column("key").slice(lo, hi - lo), "id": batch.column("id").slice(lo, hi - lo), "n_shingles": pa.array(sizes),
+                                       "n_looked_up": pa.array(np.bincount(rows[_looked_up(prints)], minlength=hi - lo).astype(np.int64)),
                                        "node": pa.array(_digests(rows, prints, hi - lo), mask=sizes == 0)})
     return describe
 
 
-def _project(words: int, percent: int, buckets: int):
-    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _look_up(words: int, buckets: int):
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             held = []
             for lo, hi, offsets, data in blocks(batch.column("text")):
                 rows, prints = shingle_sets(offsets, data, words)
-                held.append(signatures(rows, prints, _digests(rows, prints, hi - lo), percent))
-                if sum(map(len, held)) >= 1 << 20:
-                    yield scatter(np.unique(np.concatenate(held)), "sign", buckets)
-                    held = []
+                nodes = _digests(rows, prints, hi - lo)
+                chosen = _looked_up(prints)
+                out = np.empty(int(chosen.sum()), SIGN)
+                out["sign"], out["node"] = prints[chosen].view(np.int64), nodes[rows[chosen]]
+                held.append(out)
             if held:
-                yield scatter(np.unique(np.concatenate(held)), "sign", buckets)
+                yield scatter(np.concatenate(held), "sign", buckets, SENT)
+    return look_up
+
+
+def _count_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many shingles of each set another set has too; never too few."""
+    seen = FirstSeen("sign")
+    for chunk in _whole_signs(batches):
+        repeats, firsts, _ = seen.add(chunk)
+        apart = repeats["node"] != firsts["node"]
+        nodes, count = np.unique(np.unique(np.concatenate([repeats[apart], firsts[apart]]))["node"], return_counts=True)
+        yield pa.record_batch({"node": pa.array(nodes), "n_shared": pa.array(count)})
+
+
+def _project(percent: int, buckets: int):
+    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lo in range(0, len(batch), 1000):
+                part = batch.slice(lo, 1000)
+                sets = part.column("shingles")
+                rows = np.repeat(np.arange(len(part)), np.diff(sets.offsets.to_numpy()))
+                found = signatures(rows, sets.flatten().to_numpy().view(np.uint64), part.column("node").to_numpy(), percent)
+                yield scatter(found, "sign", buckets, SENT)
     return project
 
 
+def _whole_signs(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    held, n = [], 0
+    for batch in batches:
+        for bucket, piece in zip(batch.column("bucket").to_pylist(), batch.column("records"), strict=True):
+            sent = np.frombuffer(piece.as_py(), SENT)
+            part = np.empty(len(sent), SIGN)
+            part["sign"], part["node"] = sent["sign"].astype(np.int64) + (bucket << 32), sent["node"]
+            held.append(part)
+            n += len(part)
+            if n >= CHUNK:
+                yield np.concatenate(held)
+                held, n = [], 0
+    if held:
+        yield np.concatenate(held)
+
+
 def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Edges from each set to the first set with the same sign."""
     seen = FirstSeen("sign")
-    for chunk in gathered(batches, SIGN):
+    for chunk in _whole_signs(batches):
         repeats, firsts, _ = seen.add(chunk)
         apart = repeats["node"] != firsts["node"]
         edges = np.unique(np.stack([repeats["node"][apart], firsts["node"][apart]]), axis=1)
@@ -168,7 +230,7 @@ def _sets(words: int):
             for lo, hi, offsets, data in blocks(batch.column("text")):
                 rows, prints = shingle_sets(offsets, data, words)
                 ends = np.r_[0, np.cumsum(np.bincount(rows, minlength=hi - lo))].astype(np.int32)
-                yield pa.record_batch({"region": batch.column("region").slice(lo, hi - lo), "node": batch.column("node").slice(lo, hi - lo),
+                yield pa.record_batch({"node": batch.column("node").slice(lo, hi - lo),
                                        "shingles": pa.ListArray.from_arrays(pa.array(ends), pa.array(prints.view(np.int64)))})
     return sets
 
@@ -267,6 +329,13 @@ def divide_regions(members: DataFrame, percent: int, limit: int = REGION) -> Dat
         members = divided.unionByName(pairs).checkpoint()
 
 
+def _written(table: DataFrame, name: str) -> DataFrame:
+    """The table, written to the shared folder and read again."""
+    folder = work_folder(table.sparkSession, name)
+    table.write.parquet(folder)
+    return table.sparkSession.read.schema(table.schema).parquet(folder)
+
+
 def jaccard_components(docs: DataFrame, text: str = "text", id: str = "doc_id", words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with two more columns: ``n_shingles`` and ``component_id``.
 
@@ -283,20 +352,22 @@ def jaccard_components(docs: DataFrame, text: str = "text", id: str = "doc_id",
     size_name, component = free_name(docs, "n_shingles"), free_name(docs, "component_id")
     key = free_name(docs, "row_key")
     keyed = docs.select(F.xxhash64(docs[id], docs[text]).alias("key"), docs[id].alias("id"), utf8(docs[text]).alias("text"))
-    schema = f"key long, id {docs.schema[id].dataType.simpleString()}, n_shingles long, node long"
-    folder = work_folder(spark, "shingle-sets")
-    keyed.mapInArrow(_describe(words), schema).distinct().write.parquet(folder)
-    sets = spark.read.schema(schema).parquet(folder)
-
-    edges = (keyed.select("text").mapInArrow(_project(words, percent, buckets_of(docs)), "bucket int, records binary")
+    buckets = buckets_of(docs)
+    sets = _written(keyed.mapInArrow(_describe(words), f"key long, id {docs.schema[id].dataType.simpleString()}, "
+                                     "n_shingles long, n_looked_up long, node long").distinct(), "shingle-counts")
+
+    shared = (keyed.select("text").mapInArrow(_look_up(words, buckets), "bucket int, records binary").repartition("bucket")
+              .mapInArrow(_count_shared, "node long, n_shared long").groupBy("node").agg(F.sum("n_shared").alias("n_shared")))
+    own = F.col("n_looked_up") - F.coalesce("n_shared", F.lit(0))
+    stand_in = (sets.where("node is not null").groupBy("node", "n_shingles", "n_looked_up").agg(F.min("key").alias("key"))
+                .join(shared, "node", "left").where(100 * own <= (100 - percent) * F.col("n_shingles")).select("key", "node"))
+    close = _written(keyed.select("key", "text").join(stand_in, "key").dropDuplicates(["key"]).select("node", "text")
+                     .mapInArrow(_sets(words), "node long, shingles array<long>"), "shingle-sets")
+
+    edges = (close.mapInArrow(_project(percent, buckets), "bucket int, records binary")
              .repartition("bucket").mapInArrow(_meet, "node long, hub long"))
     regions = connected_components(edges, "node", "hub").withColumnRenamed("component", "region")
-    stand_in = sets.where("node is not null").groupBy("node").agg(F.min("key").alias("key")).join(regions, "node")
-    members = (keyed.select("key", "text").join(stand_in, "key").select("region", "node", "text")
-               .mapInArrow(_sets(words), "region long, node long, shingles array<long>").dropDuplicates(["region", "node"]))
-    folder = work_folder(spark, "shingle-regions")
-    members.write.parquet(folder)
-    members = divide_regions(spark.read.schema("region long, node long, shingles array<long>").parquet(folder), percent)
+    members = divide_regions(close.join(regions, "node").select("region", "node", "shingles"), percent)
     links = (members.repartition("region").sortWithinPartitions("region").mapInArrow(_join(percent), "node long, hub long"))
     linked = connected_components(links, "node", "hub")
 
