@@ -22,6 +22,7 @@ apart; those pairs are ruled out first, and pivots then divide what lies close t
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
 
@@ -36,7 +37,7 @@ from starweave.operators.components import connected_components
 from starweave.session import checkpoint_root, work_folder
 
 #: Documents of a region that one task joins at once.
-REGION = 1024
+REGION = 2048
 #: One in so many possible shingles is looked up in other documents.
 LOOKED_UP = 3
 PIVOTS = 8
@@ -104,8 +105,12 @@ class SizeLevels:
         return np.searchsorted(self.starts, sizes, side="right") - 1
 
 
-def signatures(rows: np.ndarray, prints: np.ndarray, nodes: np.ndarray, percent: int) -> np.ndarray:
-    """The projections of each set: records ``(sign, node)``; sets that can link share a sign."""
+def signatures(rows: np.ndarray, prints: np.ndarray, nodes: np.ndarray, percent: int, seed: int = 0) -> np.ndarray:
+    """The projections of each set: records ``(sign, node)``; sets that can link share a sign.
+
+    Each ``seed`` deals the shingles to classes anew.
+    """
+    prints = mix(prints + _STEP * np.full(1, seed, np.uint64))
     sizes = np.bincount(rows, minlength=len(nodes))
     levels = SizeLevels(percent, int(sizes.max(initial=1)))
     own = levels.of(np.maximum(sizes, 1))
@@ -186,14 +191,14 @@ def _count_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch({"node": pa.array(nodes), "n_shared": pa.array(count)})
 
 
-def _project(percent: int, buckets: int):
+def _project(percent: int, buckets: int, seed: int):
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lo in range(0, len(batch), 1000):
                 part = batch.slice(lo, 1000)
                 sets = part.column("shingles")
                 rows = np.repeat(np.arange(len(part)), np.diff(sets.offsets.to_numpy()))
-                found = signatures(rows, sets.flatten().to_numpy().view(np.uint64), part.column("node").to_numpy(), percent)
+                found = signatures(rows, sets.flatten().to_numpy().view(np.uint64), part.column("node").to_numpy(), percent, seed)
                 yield scatter(found, "sign", buckets, SENT)
     return project
 
@@ -291,42 +296,62 @@ def _join(percent: int):
     return join
 
 
-def divide_regions(members: DataFrame, percent: int, limit: int = REGION) -> DataFrame:
-    """Divide regions of ``(region, node, shingles)`` until each has at most ``limit`` members.
+def find_regions(sets: DataFrame, percent: int, buckets: int, limit: int = REGION) -> DataFrame:
+    """``(node, region)`` of the sets of ``(node, shingles)`` that agree on some class with another one.
+
+    Chance agreements can chain unrelated sets to a large region. Such a region is projected again, with classes
+    dealt anew: true links agree every time, and chance ones are fewer among fewer sets. This ends when the
+    large regions hardly shrink.
+    """
+    pool, done, before = sets, None, None
+    for seed in itertools.count():
+        edges = (pool.mapInArrow(_project(percent, buckets, seed), "bucket int, records binary")
+                 .repartition("bucket").mapInArrow(_meet, "node long, hub long"))
+        found = connected_components(edges, "node", "hub").withColumnRenamed("component", "region").checkpoint()
+        large = found.groupBy("region").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > limit).checkpoint()
+        total = large.agg(F.sum("n")).first()[0] or 0
+        if not total or before is not None and total > 0.75 * before:
+            return found if done is None else done.unionByName(found)
+        small = found.join(large, "region", "left_anti").select("node", "region")
+        done = small if done is None else done.unionByName(small)
+        pool = sets.join(found.join(large, "region", "left_semi").select("node"), "node").select("node", "shingles")
+        before = total
+
+
+def divide_regions(sets: DataFrame, regions: DataFrame, percent: int, limit: int = REGION) -> DataFrame:
+    """Divide regions of ``(node, region)`` until each has at most ``limit`` members.
 
-    Every pair within the join distance shares a region of the result.
+    Every pair within the join distance shares a region of the result. Only names travel between steps;
+    ``sets`` of ``(node, shingles)`` is joined where distances are needed.
     """
     done = None
     while True:
-        sizes = members.groupBy("region").agg(F.count(F.lit(1)).alias("n"))
-        large = sizes.where(F.col("n") > limit).checkpoint()
+        large = regions.groupBy("region").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > limit).checkpoint()
         if large.isEmpty():
-            return members if done is None else done.unionByName(members)
-        small = members.join(large, "region", "left_anti")
+            return regions if done is None else done.unionByName(regions)
+        small = regions.join(large, "region", "left_anti").select("node", "region")
         done = small if done is None else done.unionByName(small)
-        rest = members.join(large, "region")
+        rest = regions.join(large, "region")
         rank = F.xxhash64("node", "region")
         picked = F.pmod(rank, F.greatest(F.lit(1), (F.col("n") / (4 * PIVOTS)).cast("long"))) == 0
-        chosen = rest.groupBy("region").agg(F.slice(F.array_union(F.array(F.min("node")), F.array_sort(F.collect_set(
-            F.when(picked, F.col("node"))))), 1, PIVOTS).alias("ids"))
-        pivots = (rest.join(chosen, "region").where(F.array_contains("ids", F.col("node")))
-                  .groupBy("region").agg(F.sort_array(F.collect_list(F.struct("node", "shingles"))).alias("pivots")))
+        pivots = (rest.groupBy("region").agg(F.slice(F.array_union(F.array(F.min("node")), F.array_sort(F.collect_set(
+            F.when(picked, F.col("node"))))), 1, PIVOTS).alias("ids")).select("region", F.explode("ids").alias("node")))
+        pivots = pivots.join(sets, "node").groupBy("region").agg(F.sort_array(F.collect_list(F.struct("node", "shingles"))).alias("pivots"))
         common = lambda p: F.size(F.array_intersect(p["shingles"], F.col("shingles")))
         distance = lambda p: 1 - common(p) / (F.size(p["shingles"]) + F.size("shingles") - common(p))
-        far = rest.join(pivots, "region").withColumn("far", F.transform("pivots", distance)).drop("pivots")
+        far = rest.join(sets, "node").join(pivots, "region").select("region", "n", "node", F.transform("pivots", distance).alias("far"))
         within = F.array_min("far") + 2 * (1 - percent / 100) + 1e-9
-        near = far.select("region", "n", "node", "shingles", F.explode(F.filter(
+        near = far.select("region", "n", "node", F.explode(F.filter(
             F.transform("far", lambda d, i: F.when(d <= within, i)), lambda i: i.isNotNull())).alias("part")).checkpoint()
-        parts = near.groupBy("region", "part").agg(F.count(F.lit(1)).alias("k"))
-        stuck = parts.groupBy("region").agg(F.max("k").alias("k"), F.sum("k").alias("copies")).join(large, "region")
-        stuck = stuck.where((F.col("k") * 4 > F.col("n") * 3) | (F.col("copies") > 2 * F.col("n")))
-        divided = near.join(stuck, "region", "left_anti").select(F.xxhash64("region", "part").alias("region"), "node", "shingles")
+        parts = near.groupBy("region", "n", "part").agg(F.count(F.lit(1)).alias("k")).groupBy("region", "n").agg(
+            F.max("k").alias("k"), F.sum("k").alias("copies"))
+        stuck = parts.where((F.col("k") * 4 > F.col("n") * 3) | (F.col("copies") > 2 * F.col("n"))).select("region")
+        divided = near.join(stuck, "region", "left_anti").select("node", F.xxhash64("region", "part").alias("region"))
         count = F.ceil(2 * F.col("n") / limit * 1.25).cast("int")
-        block = F.pmod(rank, count).cast("int")
-        pairs = (rest.join(stuck.select("region"), "region").withColumn("own", block)
+        pairs = (rest.join(stuck, "region").withColumn("own", F.pmod(rank, count).cast("int"))
                  .withColumn("other", F.explode(F.sequence(F.lit(0), count - 1)))
-                 .select(F.xxhash64("region", F.least("own", "other"), F.greatest("own", "other"), F.lit("blocks")).alias("region"), "node", "shingles"))
-        members = divided.unionByName(pairs).checkpoint()
+                 .select("node", F.xxhash64("region", F.least("own", "other"), F.greatest("own", "other"), F.lit("blocks")).alias("region")))
+        regions = divided.unionByName(pairs).checkpoint()
 
 
 def _written(table: DataFrame, name: str) -> DataFrame:
@@ -364,10 +389,8 @@ def jaccard_components(docs: DataFrame, text: str = "text", id: str = "doc_id",
     close = _written(keyed.select("key", "text").join(stand_in, "key").dropDuplicates(["key"]).select("node", "text")
                      .mapInArrow(_sets(words), "node long, shingles array<long>"), "shingle-sets")
 
-    edges = (close.mapInArrow(_project(percent, buckets), "bucket int, records binary")
-             .repartition("bucket").mapInArrow(_meet, "node long, hub long"))
-    regions = connected_components(edges, "node", "hub").withColumnRenamed("component", "region")
-    members = divide_regions(close.join(regions, "node").select("region", "node", "shingles"), percent)
+    regions = divide_regions(close, find_regions(close, percent, buckets), percent)
+    members = close.join(regions, "node").select("region", "node", "shingles")
     links = (members.repartition("region").sortWithinPartitions("region").mapInArrow(_join(percent), "node long, hub long"))
     linked = connected_components(links, "node", "hub")
 

@@ -69,7 +69,7 @@ def test_dividing_regions_loses_no_close_pair(spark):
         own[rng.integers(0, 60, rng.integers(0, 9))] = rng.integers(0, 10**9)
         rows.append((7, n, sorted({int(v) for v in own})))
     members = spark.createDataFrame(rows, "region long, node long, shingles array<long>")
-    parts = divide_regions(members, 80, limit=50).groupBy("region").agg(F.collect_set("node").alias("n")).collect()
+    parts = divide_regions(members.drop("region"), members.drop("shingles"), 80, limit=50).groupBy("region").agg(F.collect_set("node").alias("n")).collect()
     assert max(len(p.n) for p in parts) <= 50
     together = {(a, b) for p in parts for a in p.n for b in p.n}
     sets = {n: set(s) for _, n, s in rows}
