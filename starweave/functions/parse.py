@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 # yyyy-MM-dd, optionally a space or T and H:mm:ss with an optional fraction of a second.
 # Month, day and hour may have one digit.
-TIMESTAMP_TEXT = r"^(\d{4})-(\d{1,2})-(\d{1,2})(?:[ T](\d{1,2}):(\d{2}):(\d{2})(\.\d+)?)?$"
+TIMESTAMP_TEXT = r"^(\d{4})-(\d{1,2})-(\d{1,2})(?:[ T](\d{1,2}):(\d{2}):(\d{2})(\.\d+)?)?\z"
 # Optional minus sign, digits, optionally a dot with one or two digits.
-MONEY_TEXT = r"^-?\d+(\.\d{1,2})?$"
+MONEY_TEXT = r"^-?\d+(\.\d{1,2})?\z"
 # Decimal number with optional sign, fraction and exponent.
-NUMBER_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+NUMBER_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 # A calendar date written yyyy-MM-dd.
-DATE_TEXT = r"^\d{4}-\d{2}-\d{2}$"
+DATE_TEXT = r"^\d{4}-\d{2}-\d{2}\z"
 
 
 def _col(c) -> Column:

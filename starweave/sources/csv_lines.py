@@ -17,14 +17,17 @@ from starweave.sources.extract import EXTRACT_COLUMNS
 
 # One field: preceded by the line start or a comma, a double-quoted text (quotes inside doubled)
 # or any text up to the next comma. Matching it repeatedly tokenizes a line in one linear pass.
-FIELD = r'(?<=^|,)("(?:[^"]|"")*"|[^,]*)'
+# Possessive quantifiers keep the match free of recursion, however long a quoted field is.
+FIELD = r'(?<=^|,)("[^"]*+(?:""[^"]*+)*+"[^,]*+|[^,]*+)'
+# A quoted text and what follows its closing quote.
+QUOTED = r'(?s)\A"([^"]*+(?:""[^"]*+)*+)"(.*)\z'
 BOM = "\ufeff"
 
 
 def _unquote(field: Column) -> Column:
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = F.regexp_replace(F.substring(field, F.lit(2), F.length(field) - 2), '""', '"')
-    return F.nullif(F.when(quoted, inner).otherwise(field), F.lit(""))
+    inner = F.replace(F.regexp_extract(field, QUOTED, 1), F.lit('""'), F.lit('"'))
+    whole = F.concat(inner, F.regexp_extract(field, QUOTED, 2))
+    return F.nullif(F.when(field.rlike(QUOTED), whole).otherwise(field), F.lit(""))
 
 
 def raw_fields(line: Column) -> Column:

@@ -2,10 +2,9 @@
 
 A row is on time when it arrives at most ``lateness`` after its visit time; later rows are counted
 as late, not as visits. For each (clinic, day) the state holds the set of on-time visit ids (so
-repeats count once) and a late-row counter. A day closes when arrivals pass the day's end plus the
-lateness: the watermark on ``ingested_at`` fires the group's event-time timeout, the day's final
-counts are emitted and its visit-id set is dropped; only two counters stay, so rows arriving after
-the close still count as late. Every emission carries a day's running counts; the newest one per
+repeats count once) and a late-row counter. A day closes when arrivals of its clinic and week have
+passed the day's end plus the lateness and the allowed disorder: its final counts are emitted and its
+visit-id set is dropped; only two counters stay, so rows arriving after the close still count as late. Every emission carries a day's running counts; the newest one per
 (clinic, day) in the change log is the result.
 
 The per-group logic is a small pandas function run by ``applyInPandasWithState``; grouping,
@@ -28,7 +27,7 @@ from starweave.sources.extract import ARRIVAL_COLUMN
 from starweave.streaming.changelog import batch_writer, latest_rows, read_log
 
 OUTPUT_SCHEMA = "clinic_name string, visit_day date, visits bigint, late_rows bigint, closed boolean"
-# Per (clinic, week): JSON object day -> [on-time visit ids, late rows, closed, visits at close].
+# Per (clinic, week): JSON of the newest arrival and of day -> [on-time visit ids, late rows, closed, visits at close].
 STATE_SCHEMA = "days string"
 _EPOCH = dt.date(1970, 1, 1)
 
@@ -50,30 +49,21 @@ def _counter(lateness_ms: int, delay_ms: int):
 
     def step(key, frames, state):
         clinic = key[0]
-        days = json.loads(state.get[0]) if state.exists else {}
+        newest, days = json.loads(state.get[0]) if state.exists else (0, {})
         touched = set()
-        if not state.hasTimedOut:
-            for pdf in frames:
-                for day, part in pdf.groupby(pdf["visit_day"].astype(str)):
-                    entry = days.setdefault(day, [[], 0, False, 0])
-                    entry[1] += int(part["late"].sum())
-                    if not entry[2]:
-                        entry[0] = sorted(set(entry[0]).union(part.loc[~part["late"], "visit_id"]))
-                    touched.add(day)
-        watermark = state.getCurrentWatermarkMs()
-        next_close = None
+        for pdf in frames:
+            newest = max(newest, pdf[ARRIVAL_COLUMN].max().value // 1_000_000)
+            for day, part in pdf.groupby(pdf["visit_day"].astype(str)):
+                entry = days.setdefault(day, [[], 0, False, 0])
+                entry[1] += int(part["late"].sum())
+                if not entry[2]:
+                    entry[0] = sorted(set(entry[0]).union(part.loc[~part["late"], "visit_id"]))
+                touched.add(day)
         for day, entry in days.items():
-            if entry[2]:
-                continue
-            if close_ms(day) - delay_ms <= watermark:
+            if not entry[2] and close_ms(day) + delay_ms < newest:
                 entry[3], entry[0], entry[2] = len(entry[0]), [], True
                 touched.add(day)
-            else:
-                c = close_ms(day) - delay_ms
-                next_close = c if next_close is None else min(next_close, c)
-        if next_close is not None:
-            state.setTimeoutTimestamp(next_close)
-        state.update((json.dumps(days),))
+        state.update((json.dumps([newest, days]),))
         if touched:
             order = sorted(touched)
             yield pd.DataFrame({
@@ -86,17 +76,19 @@ def _counter(lateness_ms: int, delay_ms: int):
 
 
 def daily_clinic_updates(stream: DataFrame, lateness_seconds: int = 7 * 86_400,
-                         delay_seconds: int = 0) -> DataFrame:
+                         delay_seconds: int = 86_400) -> DataFrame:
     """Running (visits, late_rows, closed) per (clinic, visit day), emitted as they change.
 
     State is kept per (clinic, week), holding that week's days, so the per-group Python call runs
     a seventh as often as with one group per day; each day still closes on its own.
-    ``delay_seconds`` is the watermark delay: how far out of arrival order rows may come.
+    There is no watermark, as Spark would drop rows that arrive at or before it, such as rows that share an
+    arrival time with an earlier micro-batch. A day closes when a row of its clinic and week has arrived more
+    than ``delay_seconds`` after its last on-time moment; so far out of arrival order rows may come.
     """
-    rows = classify_rows(stream, lateness_seconds).withWatermark(ARRIVAL_COLUMN, f"{delay_seconds} seconds")
+    rows = classify_rows(stream, lateness_seconds)
     return rows.groupBy("clinic_name", "visit_week").applyInPandasWithState(
         _counter(lateness_seconds * 1000, delay_seconds * 1000), OUTPUT_SCHEMA, STATE_SCHEMA, "update",
-        GroupStateTimeout.EventTimeTimeout)
+        GroupStateTimeout.NoTimeout)
 
 
 def start_daily_clinic_visits(stream: DataFrame, log: str, checkpoint: str, lateness_seconds: int = 7 * 86_400,

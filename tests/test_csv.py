@@ -103,3 +103,13 @@ def test_flat_csv_extract_binds_by_header_name(spark, sf001):
         cols = [F.nullif(F.regexp_replace(c, r"^\s+|\s+$", ""), F.lit("")).alias(c) for c in EXTRACT_COLUMNS if c != "lab_name"]
         return sorted((tuple(r) for r in df.select(*cols).collect()), key=repr)
     assert norm(back) == norm(ex)
+
+
+def test_long_quoted_fields_and_text_after_a_closing_quote(spark):
+    from pyspark.sql import functions as F
+
+    from starweave.sources.csv_lines import split_fields
+    long = "x, ""y" * 30_000
+    lines = ['"' + long.replace('"', '""') + '",b', '"a"b,c', '"say ""hi""",,"d"']
+    got = spark.createDataFrame([(i, t) for i, t in enumerate(lines)], "i int, line string").select("i", split_fields(F.col("line"))).collect()
+    assert [r[1] for r in sorted(got)] == [[long, "b"], ["ab", "c"], ['say "hi"', None, "d"]]

@@ -98,3 +98,16 @@ def test_star_maintenance_keeps_published_ids(spark, data_dir):
     joined = fact.where(F.col("location_id").isNotNull()).join(
         read_csv_table(spark, f"{work}/out/published/DimLocation").select("location_id"), "location_id", "left_anti")
     assert joined.count() == 0
+
+
+def test_rows_that_share_an_arrival_time_all_count(spark, tmp_path):
+    """Four made-up visits with one arrival time, read in four micro-batches."""
+    from starweave.streaming.clinic_days import daily_clinic_table, start_daily_clinic_visits
+    from conftest import extract_rows
+
+    source = str(tmp_path / "in")
+    for i in range(4):
+        extract_rows(spark, [{"visit_id": f"v{i}", "clinic_name": "c", "visit_datetime": "2023-12-31 10:00:00"}]).coalesce(1).write.mode("append").parquet(source)
+    stream = spark.readStream.schema(spark.read.parquet(source).schema).option("maxFilesPerTrigger", 1).parquet(source)
+    start_daily_clinic_visits(stream, str(tmp_path / "log"), str(tmp_path / "state")).awaitTermination()
+    assert [(r.visits, r.late_rows) for r in daily_clinic_table(spark, str(tmp_path / "log")).collect()] == [(4, 0)]
