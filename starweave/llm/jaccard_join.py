@@ -191,6 +191,26 @@ def _count_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch({"node": pa.array(nodes), "n_shared": pa.array(count)})
 
 
+def _send_shingles(buckets: int):
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lo in range(0, len(batch), 1000):
+                sets = batch.column("shingles").slice(lo, 1000)
+                out = np.empty(len(sets.flatten()), SIGN)
+                out["sign"] = sets.flatten().to_numpy()
+                out["node"] = np.repeat(batch.column("node").slice(lo, 1000).to_numpy(), np.diff(sets.offsets.to_numpy()))
+                yield scatter(out, "sign", buckets, SENT)
+    return send
+
+
+def in_company(sets: DataFrame, percent: int, buckets: int) -> DataFrame:
+    """The sets of ``(node, shingles)`` of which other sets hold as large a part as a linked set would."""
+    shared = (sets.mapInArrow(_send_shingles(buckets), "bucket int, records binary").repartition("bucket")
+              .mapInArrow(_count_shared, "node long, n_shared long").groupBy("node").agg(F.sum("n_shared").alias("n_shared")))
+    return (sets.join(shared, "node").where(100 * F.col("n_shared") >= percent * F.size("shingles"))
+            .select("node", "shingles"))
+
+
 def _project(percent: int, buckets: int, seed: int):
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -299,9 +319,10 @@ def _join(percent: int):
 def find_regions(sets: DataFrame, percent: int, buckets: int, limit: int = REGION) -> DataFrame:
     """``(node, region)`` of the sets of ``(node, shingles)`` that agree on some class with another one.
 
-    Chance agreements can chain unrelated sets to a large region. Such a region is projected again, with classes
-    dealt anew: true links agree every time, and chance ones are fewer among fewer sets. This ends when the
-    large regions hardly shrink.
+    Chance agreements can chain unrelated sets to a large region. There all shingles are looked up in the other
+    sets, and sets with too many of their own leave. The rest is projected again, with classes dealt anew: true
+    links agree every time, and chance ones are fewer among fewer sets. This ends when the large regions hardly
+    shrink.
     """
     pool, done, before = sets, None, None
     for seed in itertools.count():
@@ -315,6 +336,7 @@ def find_regions(sets: DataFrame, percent: int, buckets: int, limit: int = REGIO
         small = found.join(large, "region", "left_anti").select("node", "region")
         done = small if done is None else done.unionByName(small)
         pool = sets.join(found.join(large, "region", "left_semi").select("node"), "node").select("node", "shingles")
+        pool = _written(in_company(pool, percent, buckets), "shingle-sets")
         before = total
 
 

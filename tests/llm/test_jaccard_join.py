@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starweave.llm.jaccard_join import divide_regions, drop_near_copies, jaccard_components, near_copy_report, spanning_links
+from starweave.llm.jaccard_join import divide_regions, drop_near_copies, find_regions, in_company, jaccard_components, near_copy_report, spanning_links
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -79,6 +79,30 @@ def test_dividing_regions_loses_no_close_pair(spark):
                 assert (a, b) in together
 
 
+def test_chained_regions_are_looked_up_again(spark):
+    """Sets that share a passage chain to one region; linked pairs stay together, lone sets leave."""
+    rng = np.random.default_rng(5)
+    passages = [rng.integers(0, 10**12, 20) for _ in range(5)]
+    sets = {}
+    for n in range(0, 300, 3):
+        base = np.r_[passages[n % 5], passages[(n + 1) % 5], rng.integers(0, 10**12, 40)]
+        copy = base.copy()
+        copy[-rng.integers(1, 12):] = rng.integers(0, 10**12)
+        lone = np.r_[passages[n % 5], rng.integers(0, 10**12, 60)]
+        sets |= {n: base, n + 1: copy, n + 2: lone}
+    sets = {n: sorted({int(v) for v in s}) for n, s in sets.items()}
+    df = spark.createDataFrame(list(sets.items()), "node long, shingles array<long>").repartition(3)
+    stay = {r.node for r in in_company(df, 80, 64).collect()}
+    linked = {(a, b) for a in sets for b in sets if a < b
+              and 100 * len(set(sets[a]) & set(sets[b])) >= 80 * len(set(sets[a]) | set(sets[b]))}
+    assert linked and {n for pair in linked for n in pair} <= stay
+    assert not {n for n in sets if n % 3 == 2} & stay
+    region = {}
+    for r in find_regions(df, 80, 64, limit=20).collect():
+        region.setdefault(r.node, set()).add(r.region)
+    assert all(region[a] & region[b] for a, b in linked)
+
+
 def test_links_in_a_region():
     a, b = np.arange(100), np.arange(4, 104)
     assert spanning_links([a, b, np.arange(500, 600), np.arange(8, 108)], 90).tolist() == [0, 0, 2, 0]
