@@ -17,7 +17,8 @@ from starweave.functions.sql_text import (CURRENT_VISITS_SQL, date_sql, money_sq
                                           timestamp_sql)
 from starweave.operators.ranking import top_k_per_group, top_k_with_ties
 from starweave.operators.sequence import previous_in_order
-from starweave.plans.visit_model import current_visits_for
+from starweave.plans.visit_model import current_visits_for, load_extract
+from starweave.session import use_utc
 from starweave.sources.extract import PROVIDER_KEY
 
 VT = timestamp_sql("visit_datetime")
@@ -49,6 +50,48 @@ FROM v WHERE t IS NOT NULL GROUP BY ALL
 """
 
 
+def visits_by_weekday_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Current visits per clinic by weekday (1 is Monday) and hour of the visit time, for staffing."""
+    v = _current(spark, root).select("clinic_name", read_timestamp("visit_datetime").alias("t"))
+    return (v.where(F.col("t").isNotNull())
+            .groupBy("clinic_name", (F.weekday("t") + 1).alias("weekday"), F.hour("t").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("visits")))
+
+
+VISITS_BY_WEEKDAY_HOUR_SQL = f"""
+WITH cur AS ({CURRENT_VISITS_SQL}), v AS (SELECT clinic_name, {VT} AS t FROM cur)
+SELECT clinic_name, isodow(t) AS weekday, hour(t) AS hour, count(*) AS visits
+FROM v WHERE t IS NOT NULL GROUP BY ALL
+"""
+
+
+# --- calendar -------------------------------------------------------------------------------------
+
+def dim_date(spark: SparkSession, root: str) -> DataFrame:
+    """Calendar dimension: every day from the earliest to the latest visit, lab or billing date.
+
+    Weeks are ISO 8601 weeks with the year they belong to; weekday 1 is Monday. Without any readable
+    date there are no rows.
+    """
+    use_utc(spark)
+    days = [F.to_date(read_timestamp("visit_datetime")), F.to_date(read_timestamp("lab_result_date")),
+            read_date("billing_date")]
+    span = load_extract(spark, root).agg(F.min(F.least(*days)).alias("first"), F.max(F.greatest(*days)).alias("last"))
+    day = F.col("calendar_date")
+    return span.select(F.explode(F.sequence("first", "last")).alias("calendar_date")).select(
+        day, F.year(day).alias("year"), F.quarter(day).alias("quarter"), F.month(day).alias("month"),
+        F.extract(F.lit("YEAROFWEEK"), day).alias("week_year"), F.weekofyear(day).alias("week"),
+        (F.weekday(day) + 1).alias("weekday"))
+
+
+DIM_DATE_SQL = f"""
+WITH d AS (SELECT unnest([CAST({VT} AS DATE), CAST({timestamp_sql('lab_result_date')} AS DATE),
+                          {date_sql('billing_date')}]) AS d FROM visit_extract),
+     c AS (SELECT CAST(unnest(generate_series(min(d), max(d), INTERVAL 1 DAY)) AS DATE) AS d FROM d)
+SELECT d, year(d), quarter(d), month(d), isoyear(d), week(d), isodow(d) FROM c
+"""
+
+
 # --- money ----------------------------------------------------------------------------------------
 
 def billing_by_payer(spark: SparkSession, root: str) -> DataFrame:

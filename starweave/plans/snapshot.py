@@ -32,7 +32,7 @@ def input_signature(spark: SparkSession, path: str) -> tuple:
 def reuse(spark: SparkSession, name: str, inputs: list[str], build: Callable[[], Any]) -> Any:
     """``build()`` once per (application, name, input snapshot); later calls return the same value.
 
-    ``build`` must return something that is already materialized (checkpointed DataFrames).
+    ``build`` must return something that is already materialized (written or checkpointed DataFrames).
     Setting ``spark.starweave.reuseSnapshots`` to ``false`` builds anew on every call."""
     if spark.conf.get("spark.starweave.reuseSnapshots", "true").lower() == "false":
         return build()

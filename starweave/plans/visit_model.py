@@ -10,7 +10,7 @@ from starweave.operators.dedup import latest_per_key
 from starweave.operators.status import DEFAULT_CUTOFF, activity_status
 from starweave.plans.spec import (EventTime, GeneratedDimension, NaturalDimension, Star, StarModel,
                                   Status, normalize)
-from starweave.session import use_utc
+from starweave.session import use_utc, written
 from starweave.sources.extract import (ARRIVAL_COLUMN, EXTRACT_COLUMNS, LOCATION_KEY,
                                        PRIMARY_DIAGNOSIS_KEY, PROVIDER_KEY, SECONDARY_DIAGNOSIS_KEY,
                                        TREATMENT_KEY, read_visit_extract)
@@ -108,7 +108,7 @@ def extract_path(root: str) -> str:
 def current_visits_for(spark: SparkSession, root: str) -> DataFrame:
     """The current-visit table of a data folder, built once per session and input snapshot."""
     def build() -> DataFrame:
-        return current_visits(load_extract(spark, root)).checkpoint(eager=True)
+        return written(current_visits(load_extract(spark, root)), "current-visits")
     from starweave.plans.snapshot import reuse
     use_utc(spark)
     return reuse(spark, "current_visits", [extract_path(root)], build)
@@ -117,11 +117,11 @@ def current_visits_for(spark: SparkSession, root: str) -> DataFrame:
 def visit_star_for(spark: SparkSession, root: str) -> Star:
     """The visit star of a data folder, built once per session and input snapshot.
 
-    Generated dimensions are numbered (and checkpointed) once; the fact is checkpointed too, as
+    Generated dimensions are numbered (and checkpointed) once; the fact is written as Parquet, as
     publication, audits and reports all read it. Natural-key dimensions stay lazy."""
     def build() -> Star:
         star = build_visit_star(load_extract(spark, root))
-        star.tables["FactVisit"] = star.tables["FactVisit"].checkpoint(eager=True)
+        star.tables["FactVisit"] = written(star.tables["FactVisit"], "fact-visit")
         return star
     from starweave.plans.snapshot import reuse
     use_utc(spark)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "starweave",
@@ -73,3 +73,9 @@ def work_folder(spark: SparkSession, *parts: str) -> str:
     root = checkpoint_root(spark)
     return "/".join([root.rstrip("/"), "starweave", *parts, uuid.uuid4().hex])
 
+
+def written(table: DataFrame, name: str) -> DataFrame:
+    """The table, written as Parquet to the shared folder and read again: later reads take only the columns they use."""
+    folder = work_folder(table.sparkSession, name)
+    table.write.parquet(folder)
+    return table.sparkSession.read.schema(table.schema).parquet(folder)
