@@ -96,7 +96,7 @@ class SizeLevels:
             for _ in range(3):
                 fill = low / (differ + extra)
                 weak = (differ + extra) * (1 + fill) * math.exp(-fill)
-                extra = 3 + min(differ // 4, math.ceil(weak + 2 * math.sqrt(weak)))
+                extra = 3 + min(differ // 2, math.ceil(weak + 2 * math.sqrt(weak)))
             spare.append(extra)
             classes.append(differ + extra)
         self.starts, self.classes, self.spare = np.array(starts), np.array(classes), np.array(spare)
@@ -127,13 +127,15 @@ def signatures(rows: np.ndarray, prints: np.ndarray, nodes: np.ndarray, percent:
         row = rows[order][at]
         place = (cells[at] - begin[row]).astype(np.uint64)
         sign = mix(total + (place + np.uint64(1)) * _STEP + (level[row].astype(np.uint64) << np.uint64(48)))
-        # Classes with one shingle or none say little, as frequent phrases fill them too. A set with fewer of
-        # them than spare classes agrees with a linked set on a fuller class as well, so they are left out.
-        single = np.diff(np.r_[at, len(cells)]) == 1
-        empty = count - np.bincount(row, minlength=len(nodes))
-        needed = empty + np.bincount(row[single], minlength=len(nodes)) >= levels.spare[level]
-        told = ~single | needed[row]
-        bare = np.flatnonzero((empty >= levels.spare[level]) & (sizes > 0))
+        # Linked sets agree on `spare` classes at least. Both rank the classes alike, so the fullest agreed one is never
+        # among the `spare - 1` emptiest of either set; those say little, as frequent phrases fill them, and stay out.
+        fill = np.diff(np.r_[at, len(cells)])
+        sent = count - levels.spare[level] + 1
+        best = np.lexsort((sign, -fill, row))
+        held = np.bincount(row, minlength=len(nodes))
+        rank = np.arange(len(best)) - (np.cumsum(held) - held)[row[best]]
+        told = best[rank < sent[row[best]]]
+        bare = np.flatnonzero((held < sent) & (sizes > 0))
         sign, row = np.r_[sign[told], mix(level[bare].astype(np.uint64) + np.uint64(1))], np.r_[row[told], bare]
         out = np.empty(len(sign), SIGN)
         out["sign"], out["node"] = sign.view(np.int64), nodes[row]
