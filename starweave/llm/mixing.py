@@ -63,9 +63,10 @@ def rake(cells: DataFrame, margins: Sequence[str], targets: DataFrame, tolerance
             factor = (whole.join(target, margin, "left").join(F.broadcast(all_))
                       .select(margin, F.when(F.col("present") > 0, F.coalesce("share", F.lit(0.0)) * F.col("all") / F.col("present")).otherwise(0.0).alias("factor"),
                               F.abs(F.col("present") / F.col("all") - F.coalesce("share", F.lit(0.0))).alias(f"off_{margin}")))
-            raked = raked.drop(f"off_{margin}").join(factor, margin).withColumn("weight", F.col("weight") * F.col("factor")).drop("factor")
+            # each margin reads its input three times, so without a checkpoint the plan would triple with every margin
+            raked = (raked.drop(f"off_{margin}").join(factor, margin).withColumn("weight", F.col("weight") * F.col("factor"))
+                     .drop("factor").checkpoint())
             off.append(F.max(f"off_{margin}"))
-        raked = raked.checkpoint()
         now = raked.agg(F.greatest(F.lit(0.0), *off)).first()[0]
         if now <= tolerance or before is not None and now > 0.99 * before:
             return raked.select(*cells.columns, "weight")
