@@ -2,7 +2,8 @@
 
 Token counts are summed per cell, a combination of values such as source, language and topic. Raking scales
 the cells to the target share of each margin in turn until all margins fit. A cell's scale over its
-tokens gives the probability with which its documents are drawn.
+tokens, times what a token budget allows, gives how often its documents are drawn: below 1 it is a
+probability, above 1 they are to be repeated. So a rare cell is repeated and does not thin the others.
 
 Everything is DataFrame work. Documents are read twice, once to count and once to draw; raking touches cells
 only. Draws depend on a hash of the document, so a recomputed task draws the same documents.
@@ -20,6 +21,8 @@ from starweave.session import checkpoint_root
 
 #: Without given targets, a value with share s of the tokens is to get a share in proportion to s ** TEMPER.
 TEMPER = 0.9
+#: Tokens of an evened-out mixture, as a multiple of those present.
+BUDGET = 1.0
 TOLERANCE = 1e-3
 MISSING = "(none)"
 
@@ -74,14 +77,20 @@ def rake(cells: DataFrame, margins: Sequence[str], targets: DataFrame, tolerance
 
 
 def mix_sources(docs: DataFrame, margins: dict[str, Column], tokens: Column, text: str = "text", id: str = "doc_id",
-                targets: DataFrame | None = None, seed: int = 0) -> DataFrame:
+                targets: DataFrame | None = None, seed: int = 0, budget: float | None = None) -> DataFrame:
     """The drawn rows of ``docs``, with ``n_tokens`` and ``probability``.
 
     ``margins`` names the columns to rake, each with its expression; NULL is a value of its own, ``(none)``.
-    ``targets`` holds ``(margin, value, share)``; without it ``tempered_targets`` applies. The cell that lacks
-    most tokens is kept whole and the others are thinned to match, so nothing is repeated. Equal rows are
-    drawn together. Rows without tokens are drawn as their cell is, and a cell without any token is kept. A
-    clashing column name gets a trailing underscore.
+    ``targets`` holds ``(margin, value, share)``; without it ``tempered_targets`` applies.
+
+    ``budget`` is the number of tokens to draw, as a multiple of those present. Documents of cells that are too
+    short for it are to be repeated: whole copies, and one more by chance for the rest. They stay one row each, and a
+    column ``copies`` says how often the mixture holds them. ``probability`` is the chance to be drawn at all.
+    Without a budget nothing is repeated: the cell that lacks most tokens is kept whole and all others are
+    thinned to match, however small it is.
+
+    Equal rows are drawn together. Rows without tokens are drawn as their cell is, and a cell without any token
+    is kept. A clashing column name gets a trailing underscore.
     """
     names = [free_name(docs, f"margin_{m}") for m in margins]
     n_tokens, probability = free_name(docs, "n_tokens"), free_name(docs, "probability")
@@ -91,18 +100,21 @@ def mix_sources(docs: DataFrame, margins: dict[str, Column], tokens: Column, tex
     cells = cells.checkpoint()
     raked = rake(cells, list(margins), tempered_targets(cells, list(margins)) if targets is None else targets)
     ratio = F.when(F.col("tokens") > 0, F.col("weight") / F.col("tokens"))
-    largest = raked.agg(F.max(ratio).alias("largest"))
-    drawn = raked.join(F.broadcast(largest)).select(
-        *[F.col(m).alias(n) for n, m in zip(names, margins, strict=True)], F.coalesce(ratio / F.col("largest"), F.lit(1.0)).alias(probability))
+    scale = 1 / F.max(ratio) if budget is None else budget * F.sum("tokens") / F.sum("weight")
+    expected, copies = free_name(docs, "expected_copies"), free_name(docs, "copies")
+    drawn = raked.join(F.broadcast(raked.agg(scale.alias("scale")))).select(
+        *[F.col(m).alias(n) for n, m in zip(names, margins, strict=True)], F.coalesce(ratio * F.col("scale"), F.lit(1.0)).alias(expected))
     draw = F.pmod(F.xxhash64(docs[id], docs[text], F.lit(seed)), F.lit(1 << 52)) / float(1 << 52)
-    return marked.join(drawn, names).where(draw < F.col(probability)).select(*[marked[c] for c in docs.columns], n_tokens, probability)
+    repeats = [] if budget is None else [F.ceil(F.col(expected) - draw).alias(copies)]
+    return marked.join(drawn, names).where(draw < F.col(expected)).select(
+        *[marked[c] for c in docs.columns], n_tokens, F.least(expected, F.lit(1.0)).alias(probability), *repeats)
 
 
 def mix_documents(docs: DataFrame) -> DataFrame:
-    """Draw documents so that sources, languages and topics come closer to even shares of the tokens."""
-    return mix_sources(docs, {"source": docs["source"], "lang": docs["lang"], "topic": surface_topic(docs["text"])}, word_count(docs["text"]))
+    """Draw as many tokens as there are, with sources, languages and topics closer to even shares of them."""
+    return mix_sources(docs, {"source": docs["source"], "lang": docs["lang"], "topic": surface_topic(docs["text"])}, word_count(docs["text"]), budget=BUDGET)
 
 
 def mixture_report(spark: SparkSession, root: str) -> DataFrame:
-    """The documents drawn for an evened-out mixture, with their tokens and probability."""
-    return mix_documents(spark.read.parquet(f"{root}/documents.parquet")).select("doc_id", "source", "lang", "n_tokens", "probability")
+    """The documents drawn for an evened-out mixture, with their tokens, probability and number of copies."""
+    return mix_documents(spark.read.parquet(f"{root}/documents.parquet")).select("doc_id", "source", "lang", "n_tokens", "probability", "copies")

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starweave.llm.mixing import mix_sources, mixture_report, rake, tempered_targets, word_count
+from starweave.llm.mixing import mix_documents, mix_sources, mixture_report, rake, tempered_targets, word_count
 
 
 def test_margins_fit_their_targets(spark):
@@ -32,6 +32,24 @@ def test_draw_follows_the_targets(spark):
     assert count["small"] == count[None] == 2000 and abs(count["big"] - 4000) < 250
 
 
+def test_short_cells_repeat_within_the_budget(spark):
+    docs = spark.range(20000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 10 < 8, "big").otherwise("small").alias("source"), F.lit("one two three").alias("text"))
+    targets = spark.createDataFrame([("source", "big", 0.5), ("source", "small", 0.5)], "margin string, value string, share double")
+    drawn = mix_sources(docs, {"source": docs["source"]}, word_count(docs["text"]), targets=targets, budget=1.0)
+    count = {r.source: (r.rows, r.n) for r in drawn.groupBy("source").agg(F.count("*").alias("rows"), F.sum("copies").alias("n")).collect()}
+    assert abs(count["big"][0] - 10000) < 300 and count["big"][0] == count["big"][1]
+    assert count["small"][0] == 4000 and abs(count["small"][1] - 10000) < 200
+    assert {r.copies for r in drawn.where("source = 'small'").select("copies").distinct().collect()} == {2, 3}
+
+
+def test_a_rare_value_does_not_thin_the_others(spark):
+    docs = spark.range(20000).select("id", F.lit("web").alias("source"), F.when(F.col("id") == 0, "xx").when(F.col("id") % 2 == 0, "de").otherwise("en").alias("lang"),
+                                     F.when(F.col("id") == 0, "a b c d e").otherwise(F.repeat(F.lit("word "), 100)).alias("text")).withColumnRenamed("id", "doc_id")
+    drawn = mix_documents(docs)
+    assert drawn.count() > 0.98 * 20000
+    assert drawn.where("lang = 'xx'").first().copies > 1
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(None, None, None), (1, "", "a"), (1, "", "a"), (2, " x  y\n", "b")], "doc_id long, text string, source string")
     margins = {"source": docs["source"]}
