@@ -3,7 +3,10 @@
 A page becomes a row of text blocks. What a block's tags, class names, links and length say for or against
 content is its capacity to the two terminals of a network. Blocks that follow each other or stand in one
 container are joined by smoothness edges, heavier the closer they are in the document tree; blocks marked
-as boilerplate by their markup have none, as the markup itself says where content ends. The minimum cut labels all blocks at once, so a short line inside an article stays with it.
+as boilerplate by their elements have none, as the markup itself says where content ends. The minimum cut labels all blocks at once, so a short line inside an article stays with it.
+
+Class names, ids and forms are weaker signs: the text of an article can outweigh them, and a name that stands
+around nearly all text of a page tells nothing about it. They join only blocks under the same names.
 
 Pages are independent: there is no shuffle, and a task holds one Arrow batch.
 """
@@ -11,7 +14,7 @@ Pages are independent: there is no shuffle, and a task holds one Arrow batch.
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from html import unescape
 
 import pyarrow as pa
@@ -32,22 +35,25 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 SPACED = frozenset("br td th".split())
 ARTICLE = frozenset("article main".split())
-BOILERPLATE = frozenset("nav footer aside form menu dialog button header".split())
-#: Parts of class names, ids and roles that speak against content.
+#: Elements around a whole page or article, whose names tell what else it has.
+WHOLE = ARTICLE | {"html", "body"}
+BOILERPLATE = frozenset("nav footer aside menu dialog button header".split())
+#: Parts of class names and ids that speak against content; as a role, they mark an element as boilerplate.
 BOILERPLATE_NAMES = frozenset(
     "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies "
     "dialog disqus footer gdpr hidden login masthead menu modal nav navbar navigation newsletter notice notification pager pagination popup promo "
     "promotion recommended related reply replies search share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget".split())
 
 # Costs of labelling a block against its evidence.
-MARKED, IN_ARTICLE, LINKS, SHORT, BASE, LONGEST = 400, 40, 60, 10, 10, 60
+MARKED, NAMED, IN_ARTICLE, LINKS, SHORT, BASE, LONGEST = 400, 90, 40, 60, 10, 10, 60
 NEXT_IN_CONTAINER, NEXT, SAME_CONTAINER = 12, 2, 6
 
 
-def page_blocks(html: str) -> list[tuple[str, int, int, int]]:
-    """``(text, cost as boilerplate, cost as content, container)`` of each block in page order."""
-    blocks: list[tuple[str, int, int, int]] = []
-    stack = [("", False, False, 0)]  # tag, marked as boilerplate, in an article, number of the element
+def page_blocks(html: str) -> list[tuple[str, int, int, int, frozenset[str]]]:
+    """``(text, cost as boilerplate, cost as content, container, names against content)`` of each block in page order."""
+    found: list[tuple[str, int, int, int, frozenset[str]]] = []
+    plain: Counter[frozenset[str]] = Counter()  # characters outside links by names, without marked blocks
+    stack = [("", False, False, 0, frozenset())]  # tag, marked as boilerplate, in an article, number of the element, names
     text: list[str] = []
     linked = number = at = 0
     in_link = False
@@ -56,12 +62,13 @@ def page_blocks(html: str) -> list[tuple[str, int, int, int]]:
         nonlocal linked
         words = " ".join(unescape("".join(text)).split())
         if words:
-            tag, marked, article, _ = stack[-1]
+            tag, marked, article, _, names = stack[-1]
             share = min(1.0, linked / len(words))
             content = BASE + int(min(LONGEST, len(words) / 5) * (1 - share)) + IN_ARTICLE * article
             heading = tag in ("h1", "h2", "h3", "h4", "h5", "h6")
             against = BASE + int(LINKS * share) + SHORT * (len(words) < 60 and not heading) + MARKED * marked
-            blocks.append((words, content, against, stack[-2][3] if len(stack) > 1 else 0))
+            found.append((words, content, against, stack[-2][3] if len(stack) > 1 else 0, names))
+            plain[names] += 0 if marked else int(len(words) * (1 - share))
         text.clear()
         linked = 0
 
@@ -96,26 +103,43 @@ def page_blocks(html: str) -> list[tuple[str, int, int, int]]:
         elif tag not in VOID:
             if stack[-1][0] == "p" or stack[-1][0] == tag == "li":
                 stack.pop()
-            _, marked, article, _ = stack[-1]
+            _, marked, article, _, names = stack[-1]
             number += 1
             own_header = tag == "header" and article
-            marked = marked or tag in BOILERPLATE and not own_header or _is_marked(token[3])
-            stack.append((tag, marked, article or tag in ARTICLE, number))
+            hidden, own_names = _signs(tag, token[3])
+            marked = marked or tag in BOILERPLATE and not own_header or hidden
+            stack.append((tag, marked, article or tag in ARTICLE, number, names | own_names if own_names else names))
     close_block()
-    return blocks
+    costs = _name_costs(plain)
+    return [(words, content, against + max((costs[n] for n in names), default=0), container, names) for words, content, against, container, names in found]
+
+
+def _name_costs(plain: Counter[frozenset[str]]) -> dict[str, int]:
+    """The cost of each name: full up to half of the page's text, then falling fast to 0 for a name around all of it."""
+    under: Counter[str] = Counter()
+    for names, size in plain.items():
+        for name in names:
+            under[name] += size
+    whole = max(1, plain.total())
+    return {name: int(NAMED * min(1.0, 2 * (1 - size / whole)) ** 2) for name, size in under.items()}
 
 
-def _is_marked(attributes: str) -> bool:
+def _signs(tag: str, attributes: str) -> tuple[bool, set[str]]:
+    """Whether an element is hidden or has a boilerplate role, and its names that speak against content."""
+    names = {"form"} if tag == "form" else set()
     for name, value in ATTRIBUTE.findall(attributes) if attributes else ():
         name, value = name.lower(), value.strip("\"'")
         if name == "hidden" or name == "aria-hidden" and value.lower() == "true":
-            return True
+            return True, names
         if name == "style":
             if re.search(r"display\s*:\s*none", value, re.I):
-                return True
-        elif any(part.lower() in BOILERPLATE_NAMES for part in NAME_PART.findall(value)):
-            return True
-    return False
+                return True, names
+        elif name in ("class", "id", "role") and tag not in WHOLE:
+            parts = BOILERPLATE_NAMES.intersection(part.lower() for part in NAME_PART.findall(value))
+            if parts and name == "role":
+                return True, names
+            names |= parts
+    return False, names
 
 
 def minimum_cut(source: list[int], sink: list[int], edges: list[tuple[int, int, int]]) -> list[bool]:
@@ -164,14 +188,14 @@ def main_text(html: str) -> str:
     blocks = page_blocks(html)
     marked = [b[2] >= MARKED for b in blocks]
     edges, last = [], {}
-    for i, (*_, container) in enumerate(blocks):
+    for i, (*_, container, names) in enumerate(blocks):
         if marked[i]:
             continue
-        if i and not marked[i - 1]:
+        if i and not marked[i - 1] and blocks[i - 1][4] == names:
             edges.append((i - 1, i, NEXT_IN_CONTAINER if blocks[i - 1][3] == container else NEXT))
-        if last.get(container, i - 1) != i - 1:
-            edges.append((last[container], i, SAME_CONTAINER))
-        last[container] = i
+        if last.get((container, names), i - 1) != i - 1:
+            edges.append((last[container, names], i, SAME_CONTAINER))
+        last[container, names] = i
     content = minimum_cut([b[1] for b in blocks], [b[2] for b in blocks], edges)
     return "\n".join(b[0] for b, keep in zip(blocks, content, strict=True) if keep)
 

@@ -32,6 +32,23 @@ def test_boilerplate_goes_and_short_lines_stay():
     assert main_text(page).split("\n") == ["Head & tail", LONG, "Yes.", "A b c bold <i> ©", LONG]
 
 
+def test_names_around_an_article_do_not_remove_it():
+    article = f"<h1>Head</h1><p>{LONG}</p><p>{LONG}</p><p>Yes.</p><p>{LONG}</p>"
+    rest = f"<nav><a href=/a>Home</a></nav>{{}}<div class=sidebar><p>{LONG[:50]}</p></div><footer>{LONG}</footer>"
+    want = ["Head", LONG, LONG, "Yes.", LONG]
+    assert main_text(f'<html class="no-search"><body class="has-sidebar">{rest.format(article)}</body></html>').split("\n") == want
+    assert main_text(f'<body>{rest.format(f"""<div class="elementor-widget">{article}</div>""")}</body>').split("\n") == want
+    assert main_text(f'<body><form id="aspnetForm" action="/">{rest.format(article)}</form></body>').split("\n") == want
+    each = "".join(f'<div class="elementor-widget"><p>{LONG}</p></div>' for _ in range(3))
+    assert main_text(f"<body>{rest.format(each)}</body>").split("\n") == [LONG] * 3
+    assert main_text(f'<article><p>{LONG}</p><div class="share-story"><p>{LONG * 4}</p></div></article>').split("\n") == [LONG, LONG * 4]
+
+
+def test_many_comments_stay_out():
+    comments = f"<p>{LONG}</p>" * 5
+    assert main_text(f'<body><div><p>{LONG * 3}</p></div><div id="comments">{comments}</div></body>') == LONG * 3
+
+
 def test_odd_pages(spark):
     rows = [(1, None, 1), (2, "", 1), (3, "<p", 1), (4, f"<article><p>{LONG}</article", 1), (4, "no markup, but a < b", 1), (None, "<!-- " + LONG, 1),
             (5, "<a href=\"" * 3000, 1), (6, "<article>" + f"<p>{LONG}</p><p>x</p>" * 5000, 1)]
