@@ -1,10 +1,10 @@
 """URL filtering by rules and, where no rule applies, by the link graph of hosts.
 
 Rules name a host and the beginning of a path; they hold for all subdomains and the longest one wins. Hosts
-with pages that a rule allows are trusted seeds, hosts with blocked pages are distrusted ones. Trust
-flows along links (a personalised PageRank from the trusted seeds); distrust flows against them, from a
-blocked host to those that link to it. A page without a rule is blocked when its host has collected
-more distrust than trust.
+with pages that a rule allows are trusted seeds, hosts with blocked pages are distrusted ones, each by the
+share of its pages. Trust flows along links (a personalised PageRank from the trusted seeds); distrust flows
+against them, from a blocked host to those that link to it, by the share of their links. A page without a rule
+is blocked when the distrust of its host exceeds the trust by more than ``THRESHOLD``.
 
 Pages are reduced to hosts and host pairs before anything is joined, so a host with very many pages is one
 row of the graph. Every few rounds the scores are checkpointed.
@@ -25,6 +25,8 @@ RULES = (("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "exa
 ROUNDS = 12
 ROUNDS_PER_CHECKPOINT = 4
 DAMPING = 0.85
+#: Distrust of 1 is that of a host whose pages are all blocked, trust of 1 that of one whose pages are all allowed.
+THRESHOLD = 0.5
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?([^"'\s>]+)"""
 
@@ -67,19 +69,24 @@ def host_links(pages: DataFrame) -> DataFrame:
 def propagate(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS, damping: float = DAMPING) -> DataFrame:
     """``(kind, host, score)`` after so many rounds from ``seeds`` of ``(kind, host, weight)``.
 
-    Kind ``trust`` follows links, kind ``distrust`` runs against them. The weights of a kind are scaled
-    to a sum of 1.
+    Kind ``trust`` follows links; a host divides its trust among those it links to, and the weights are scaled to a
+    sum of 1. Kind ``distrust`` runs against links: a host takes on the average of those it links to, so many hosts that
+    link to one blocked host are distrusted as much as a single one. A host without links keeps its own weight.
     """
-    arcs = links.select(F.lit("trust").alias("kind"), F.col("source").alias("host"), "target", "links").unionByName(
-        links.select(F.lit("distrust").alias("kind"), F.col("target").alias("host"), F.col("source").alias("target"), "links"))
-    out = arcs.groupBy("kind", "host").agg(F.sum("links").alias("all"))
-    arcs = arcs.join(out, ["kind", "host"]).select("kind", "host", "target", (F.col("links") / F.col("all")).alias("share")).checkpoint()
+    out = links.groupBy("source").agg(F.sum("links").alias("all"))
+    shares = links.join(out, "source").select("source", "target", (F.col("links") / F.col("all")).alias("share"))
+    arcs = shares.select(F.lit("trust").alias("kind"), F.col("source").alias("host"), "target", "share").unionByName(
+        shares.select(F.lit("distrust").alias("kind"), F.col("target").alias("host"), F.col("source").alias("target"), "share")).checkpoint()
     total = seeds.groupBy("kind").agg(F.sum("weight").alias("total"))
-    start = seeds.join(total, "kind").select("kind", "host", (F.col("weight") / F.col("total")).alias("score")).checkpoint()
-    scores = start
+    trust = F.col("kind") == "trust"
+    start = (seeds.join(total, "kind").join(out.withColumnRenamed("source", "host"), "host", "left")
+             .select("kind", "host", F.when(trust, F.col("weight") / F.col("total")).otherwise(F.col("weight")).alias("score"),
+                     F.when(trust | F.col("all").isNotNull(), 1 - damping).otherwise(1.0).alias("kept")).checkpoint())
+    again = start.select("kind", "host", (F.col("kept") * F.col("score")).alias("score"))
+    scores = start.drop("kept")
     for done in range(1, rounds + 1):
         moved = scores.join(arcs, ["kind", "host"]).select("kind", F.col("target").alias("host"), (damping * F.col("score") * F.col("share")).alias("score"))
-        scores = (moved.unionByName(start.withColumn("score", (1 - damping) * F.col("score")))
+        scores = (moved.unionByName(again)
                   .groupBy("kind", "host").agg(F.sum("score").alias("score")))
         if done % ROUNDS_PER_CHECKPOINT == 0 or done == rounds:
             scores = scores.checkpoint()
@@ -105,9 +112,17 @@ def filter_urls(pages: DataFrame, rules: DataFrame | Sequence[tuple[str, str, st
 
     paths = seen.groupBy("host", "path").agg(F.count(F.lit(1)).alias("n"))
     judged = paths.join(hosts, "host").withColumn("verdict", F.try_element_at(fitting(F.col("path")), F.lit(1))["verdict"])
-    seeds = (judged.where("verdict is not null and host != ''").groupBy("host", "verdict").agg(F.sum("n").alias("weight"))
-             .select(F.when(F.col("verdict") == "allow", "trust").otherwise("distrust").alias("kind"), "host", "weight"))
-    scores = propagate(host_links(seen), seeds).groupBy("host").agg(F.sum(F.when(F.col("kind") == "trust", F.col("score")).otherwise(-F.col("score"))).alias("trust"))
+    part = lambda verdict: F.sum(F.when(F.col("verdict") == verdict, F.col("n")).otherwise(0)) / F.sum("n")
+    kinds = F.array(F.struct(F.lit("trust").alias("kind"), part("allow").alias("weight")), F.struct(F.lit("distrust").alias("kind"), part("block").alias("weight")))
+    seeds = (judged.where("host != ''").groupBy("host").agg(kinds.alias("kinds")).select("host", F.inline("kinds"))
+             .where("weight > 0").select("kind", "host", "weight").checkpoint())
+    # back from shares of all trust to allowed hosts
+    unit = seeds.where("kind = 'trust'").agg((F.coalesce(F.sum("weight"), F.lit(0.0)) / (1 - DAMPING)).alias("unit"))
+    spread = propagate(host_links(seen), seeds).join(F.broadcast(unit)).select(
+        "kind", "host", F.when(F.col("kind") == "trust", F.col("score") * F.col("unit")).otherwise(F.col("score")).alias("score"))
+    # what rules say about a host's own pages holds in full, wherever it links to
+    most = lambda kind: F.coalesce(F.max(F.when(F.col("kind") == kind, F.col("score"))), F.lit(0.0))
+    scores = spread.unionByName(seeds.withColumnRenamed("weight", "score")).groupBy("host").agg((most("trust") - most("distrust")).alias("trust"))
     known = hosts.join(scores, "host", "left").select("host", "rules", F.coalesce("trust", F.lit(0.0)).alias("trust"))
 
     names = [free_name(pages, n) for n in ("host", "path", "rule", "verdict")]
@@ -116,7 +131,7 @@ def filter_urls(pages: DataFrame, rules: DataFrame | Sequence[tuple[str, str, st
     judged = pages.withColumn(names[0], url_host(pages[url])).withColumn(names[1], url_path(pages[url])).join(known, names[0], "left")
     best = F.try_element_at(F.filter(inner[0], lambda r: F.col(names[1]).startswith(r["rule_path"])), F.lit(1))
     return judged.select(*[pages[c] for c in pages.columns], names[0], names[1], best["rule"].alias(names[2]),
-                         F.coalesce(best["verdict"], F.when(F.col(inner[1]) < 0, "block").otherwise("allow")).alias(names[3]))
+                         F.coalesce(best["verdict"], F.when(F.col(inner[1]) < -THRESHOLD, "block").otherwise("allow")).alias(names[3]))
 
 
 def url_report(spark: SparkSession, root: str) -> DataFrame:

@@ -38,6 +38,18 @@ def test_links_decide_where_no_rule_does(spark):
     assert got == {1: "allow", 2: "allow", 3: "block", 4: "block", 5: "allow"}
 
 
+def test_a_host_is_judged_by_the_share_of_its_blocked_pages(spark):
+    pages = [(0, "http://large.example.com/de/1", None, 1), *((i, f"http://large.example.com/en/{i}", None, 1) for i in range(1, 50)),
+             (50, "http://bad.example.com/en/1", None, 1), *((i, f"http://bad.example.com/de/{i}", None, 1) for i in range(51, 60))]
+    got = {r.page_id: r.verdict for r in filter_urls(spark.createDataFrame(pages, COLUMNS)).collect()}
+    assert {i for i, v in got.items() if v == "block"} == {0, *range(50, 60)}
+
+
+def test_many_hosts_that_link_to_a_blocked_one_are_blocked(spark):
+    pages = [(0, "http://bad.net/1", None, 1), *((i, f"http://spam{i}.io/1", "<a href='http://bad.net/1'>", 1) for i in range(1, 40))]
+    assert {r.verdict for r in filter_urls(spark.createDataFrame(pages, COLUMNS)).collect()} == {"block"}
+
+
 def test_propagation_equals_the_power_method(spark):
     links = {("a", "b"): 3, ("a", "c"): 1, ("b", "c"): 2, ("c", "a"): 1}
     got = {r.host: r.score for r in propagate(spark.createDataFrame([(*k, v) for k, v in links.items()], "source string, target string, links long"),
