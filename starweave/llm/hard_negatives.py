@@ -26,6 +26,8 @@ ANCHORS = 16_384
 #: Anchors and rows scored at a time, so that tables and totals stay in a core's cache.
 TILE, ROWS = 128, 1024
 _NONE = np.iinfo(np.int64).min
+#: Scores times the rows they are ordered with stay below this.
+_MOST = 1 << 61
 
 RESULT = "anchor_id long, positive_id long, rank int, negative_id long, positive_score long, negative_score long"
 
@@ -89,8 +91,9 @@ class Best:
         # One number orders rows by score and, for equal scores, by id.
         keys = np.where(allowed, scores.astype(np.int64) * n + np.arange(n - 1, -1, -1)[:, None], _NONE).T
         keys = np.sort(keys, axis=1)
+        most = _MOST // n
         for band in range(self.low.shape[1]):
-            low, high = self.low[at, band], self.high[at, band]
+            low, high = (np.clip(side[at, band], -most, most) for side in (self.low, self.high))
             end = (keys < (high[:, None] + 1) * n).sum(axis=1)
             place = end[:, None] - 1 - np.arange(self.size)
             key = np.take_along_axis(keys, np.maximum(place, 0), axis=1)
@@ -113,19 +116,19 @@ def _search(shared, size: int, same_label: bool) -> Callable[[Iterator[pa.Record
         anchor_ids, anchor_labels, anchors, low, high = shared.value
         best = Best(low, high, size)
         for batch in batches:
-            if not len(batch):
-                continue
             batch = batch.take(pa.compute.sort_indices(batch.column(0)))
             ids, labels = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
             vectors = whole_components(batch.column(2), anchors.shape[1])
             largest = int(np.abs(vectors).max(initial=0)) * int(np.abs(anchors).max(initial=0)) * anchors.shape[1]
-            kind = np.int32 if largest < 2**29 else np.int64
-            planes = bit_planes(vectors)
-            for start in range(0, len(anchors), TILE):
-                at = slice(start, start + TILE)
-                scores = inner_products(subset_sums(anchors[at].astype(kind)), planes)
-                allowed = (labels[:, None] == anchor_labels[at]) == same_label
-                best.add(at, scores, ids, allowed & (ids[:, None] != anchor_ids[at]))
+            step = min(len(batch), _MOST // (largest + 2))
+            for row in range(0, len(batch), step or 1):
+                rows = slice(row, row + step)
+                planes = bit_planes(vectors[rows])
+                for start in range(0, len(anchors), TILE):
+                    at = slice(start, start + TILE)
+                    scores = inner_products(subset_sums(anchors[at].astype(np.int32 if largest < 2**29 else np.int64)), planes)
+                    allowed = (labels[rows, None] == anchor_labels[at]) == same_label
+                    best.add(at, scores, ids[rows], allowed & (ids[rows, None] != anchor_ids[at]))
         yield best.rows()
     return search
 
@@ -140,7 +143,7 @@ def _round(rows: DataFrame, anchors: pa.Table, positives: int, negatives: int, b
     ids, labels = (anchors.column(i).to_numpy() for i in (0, 1))
     vectors = whole_components(anchors.column(2).combine_chunks()).astype(np.int32)
     schema = "anchor int, band int, id long, score long"
-    unbounded = np.full((len(ids), 1), 2**52)
+    unbounded = np.full((len(ids), 1), _MOST)
     shared = spark.sparkContext.broadcast((ids, labels, vectors, -unbounded, unbounded))
     found = _first(rows.mapInArrow(_search(shared, positives, True), schema), positives).toArrow()
 

@@ -45,6 +45,16 @@ def test_equals_all_pairs(spark, monkeypatch, size):
     assert len(got) == len(set(got)) and set(got) == want(rows, lambda i: i % 10 == 0)
 
 
+@pytest.mark.parametrize("scale", [1.0, 30_000.0])
+def test_many_rows_in_one_task(spark, scale):
+    rng = np.random.default_rng(2)
+    vectors = (rng.normal(size=(9000, 8)).astype(np.float32) * np.float32(scale / 5)).tolist()
+    rows = [(i, i % 4, v) for i, v in enumerate(vectors)]
+    df = spark.createDataFrame(rows, "vec_id long, label int, embedding array<float>").coalesce(1)
+    got = [tuple(r) for r in mine_hard_negatives(df, F.col("vec_id") % 1000 == 0).collect()]
+    assert len(got) == 450 and set(got) == want(rows, lambda i: i % 1000 == 0)
+
+
 def test_few_rows_repeats_and_empty_tables(spark):
     df = spark.createDataFrame([(0, 1, [1.0]), (0, 1, [1.0]), (1, 1, [1.0]), (2, 2, [0.5]), (2, 2, [0.5])], "vec_id long, label int, embedding array<double>")
     got = sorted(tuple(r) for r in mine_hard_negatives(df, F.col("vec_id") == 0).collect())
