@@ -27,6 +27,8 @@ from starweave.llm.batches import byte_view, free_name, utf8
 
 #: Words (of at most ``SHORT`` letters) and arcs that a task remembers; beyond it the memory starts afresh.
 REMEMBERED, SHORT = 400_000, 48
+#: Letters or tokens of a long text that are taken up at a time.
+PART = 1 << 20
 #: Letters and digits of Unicode 17 and later (code points in hexadecimal). Tokenizers count them as signs, so that the
 #: words of a text do not change with the Unicode version.
 NEW_CHARACTERS = """
@@ -47,11 +49,23 @@ _split = _splitter(r"\p{L}", r"\p{N}", r"[^\s\p{L}\p{N}]")
 _split_new = _splitter(rf"[\p{{L}}--[{_NEW}]]", rf"[\p{{N}}--[{_NEW}]]", rf"(?:[^\s\p{{L}}\p{{N}}]|[{_NEW}])", regex.V1)
 
 
+_between = re.compile(r"(?<=\S) (?=\S)").search
+
+
 def words(text: str) -> list[str]:
     """The words that byte-level vocabularies split a text into; together they are the text."""
     return _split_new(text) if _may_be_new(text) else _split(text)
 
 
+def parts(text: str, size: int = PART) -> Iterator[str]:
+    """A long text in parts of about ``size`` letters, cut where a word ends."""
+    at = 0
+    while at + size < len(text) and (gap := _between(text, at + size)):
+        yield text[at : gap.start()]
+        at = gap.start()
+    yield text[at:] if at else text
+
+
 _NEVER = 1 << 62
 
 
@@ -182,11 +196,10 @@ class Vocabulary:
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
         self.automaton = Automaton({t: i for t, i in model["vocab"].items() if t not in self.special}, merges)
 
-    def labels(self) -> tuple[np.ndarray, np.ndarray]:
-        """Offsets and bytes of the text of every id; ids without a token have none."""
+    def labels(self) -> list[bytes]:
+        """The text of every id; ids without a token have none, and a last empty entry stands for all other numbers."""
         texts = dict(enumerate(self.automaton.labels)) | {i: t.encode() for t, i in self.special.items()}
-        texts = [texts.get(i, b"") for i in range(max(texts) + 1)]
-        return np.cumsum([0, *map(len, texts)]), np.frombuffer(b"".join(texts), np.uint8)
+        return [texts.get(i, b"") for i in range(max(texts) + 1)] + [b""]
 
 
 def encode(spark: SparkSession, text: Column, vocabulary: Vocabulary) -> Column:
@@ -203,8 +216,9 @@ def encode(spark: SparkSession, text: Column, vocabulary: Vocabulary) -> Column:
             packed = []
             for text in batch:
                 text = text.as_py().decode("utf-8", "replace")
-                parts = cut(text) if any(s in text for s in special) else [text]
-                packed.append(b"".join(special.get(p) or b"".join(map(encoder.__getitem__, words(p))) for p in parts))
+                pieces = cut(text) if any(s in text for s in special) else [text]
+                packed.append(b"".join(special.get(piece) or b"".join(b"".join(map(encoder.__getitem__, words(p))) for p in parts(piece))
+                                       for piece in pieces))
             offsets = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int32)
             yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(packed), np.int32)))
 
@@ -217,18 +231,14 @@ def decode(spark: SparkSession, ids: Column, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("string")
     def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        begin, data = shared.value
-        size = np.diff(begin)
+        labels = shared.value
         for batch in batches:
-            rows = batch.value_lengths().to_numpy(zero_copy_only=False)
-            tokens = batch.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-            known = (tokens >= 0) & (tokens < len(size))
-            tokens = np.where(known, tokens, 0)
-            length = np.where(known, size[tokens], 0)
-            stop = np.cumsum(length)
-            out = data[np.repeat(begin[tokens] - stop + length, length) + np.arange(stop[-1] if len(stop) else 0)].tobytes()
-            ends = np.r_[0, stop][np.cumsum(rows)] if len(rows) else rows
-            yield pa.array([out[a:b].decode("utf-8", "replace") for a, b in zip(np.r_[0, ends][:-1], ends, strict=True)], pa.string())
+            tokens = batch.flatten().to_numpy(zero_copy_only=False)
+            tokens = np.where((tokens >= 0) & (tokens < len(labels)), tokens, -1)
+            stops = np.cumsum(batch.value_lengths().to_numpy(zero_copy_only=False), dtype=np.int64).tolist()
+            rows = [b"".join(b"".join(map(labels.__getitem__, tokens[at : min(at + PART, b)].tolist())) for at in range(a, b, PART))
+                    for a, b in zip([0, *stops], stops, strict=False)]
+            yield pa.array([r.decode("utf-8", "replace") for r in rows], pa.string())
 
     return text(F.coalesce(ids, F.array().cast("array<int>")))
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from starweave.llm.merge_automaton import Automaton, Encoder, Vocabulary, byte_signs, decode, round_trip_report, with_token_ids, words
+from starweave.llm.merge_automaton import Automaton, Encoder, Vocabulary, byte_signs, decode, parts, round_trip_report, with_token_ids, words
 
 
 @pytest.fixture(scope="module")
@@ -56,6 +56,13 @@ def test_decoding_of_any_ids(spark, library, vocabulary):
         assert r.text == library.decode(known, skip_special_tokens=False)
 
 
+def test_long_texts_are_cut_between_words():
+    rng = random.Random(8)
+    for _ in range(500):
+        text = "".join(rng.choices(["ab", " ", "  ", "\n", "1", ".", "\x1c", "\u00a0"], k=60))
+        assert [w for p in parts(text, 7) for w in words(p)] == words(text)
+
+
 def merged(word, ranks):
     """Apply each merge in turn to the whole word."""
     parts = list(word)
