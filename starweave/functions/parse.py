@@ -17,6 +17,8 @@ TIMESTAMP_TEXT = r"^(\d{4})-(\d{1,2})-(\d{1,2})(?:[ T](\d{1,2}):(\d{2}):(\d{2})(
 MONEY_TEXT = r"^-?\d+(\.\d{1,2})?\z"
 # Decimal number with optional sign, fraction and exponent.
 NUMBER_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
+# Digits with an optional minus sign; a fraction may only be zeros.
+WHOLE_NUMBER_TEXT = r"^-?\d+(\.0+)?\z"
 # A calendar date written yyyy-MM-dd.
 DATE_TEXT = r"^\d{4}-\d{2}-\d{2}\z"
 
@@ -57,6 +59,12 @@ def read_number(text) -> Column:
     return F.when(t.rlike(NUMBER_TEXT), t.try_cast("double"))
 
 
+def read_whole_number(text) -> Column:
+    """Read a whole number as a ``bigint``; ``19.0`` is 19, ``19.5`` gives NULL."""
+    t = F.trim(_col(text))
+    return F.when(t.rlike(WHOLE_NUMBER_TEXT), F.substring_index(t, ".", 1).try_cast("bigint"))
+
+
 def read_date(text) -> Column:
     """Read ``yyyy-MM-dd`` naming a real day as a date; anything else gives NULL."""
     t = F.trim(_col(text))

@@ -36,6 +36,12 @@ def number_sql(col: str) -> str:
             f"THEN try_cast({t} AS DOUBLE) END)")
 
 
+def whole_number_sql(col: str) -> str:
+    """SQL for ``read_whole_number``."""
+    t = f"trim({col}, ' ')"
+    return f"(CASE WHEN regexp_matches({t}, '^-?\\d+(\\.0+)?$') THEN try_cast(split_part({t}, '.', 1) AS BIGINT) END)"
+
+
 def date_sql(col: str) -> str:
     """SQL for ``read_date``."""
     t = f"trim({col}, ' ')"

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starweave.plans.publish import normalize_and_publish, published_root
-from starweave.session import use_utc
+from starweave.plans.publish import normalize_and_publish, published_root, table_counts
+from starweave.session import use_utc, written
 from starweave.sources.csv_lines import read_extract_lines, validate_lines
 from starweave.sources.extract import EXTRACT_COLUMNS, read_table
 
@@ -21,9 +21,13 @@ def read_extract_csv(spark: SparkSession, root: str) -> DataFrame:
     return read_extract_lines(_lines(spark, root))
 
 
-def validate_extract_csv(spark: SparkSession, root: str) -> DataFrame:
-    """Damaged lines and files that disagree with their header or the delivery list."""
-    return validate_lines(_lines(spark, root), read_table(spark, root, "extract_deliveries"))
+def validate_extract_csv(spark: SparkSession, root: str, side_table: str | None = None) -> DataFrame:
+    """Damaged lines and files that disagree with their header or the delivery list.
+
+    The problems are kept as a Parquet table in the folder ``side_table``, by default a new one, and read from there.
+    """
+    problems = validate_lines(_lines(spark, root), read_table(spark, root, "extract_deliveries"))
+    return written(problems, "csv-problems", side_table)
 
 
 def clean_records(lines: DataFrame) -> DataFrame:
@@ -31,18 +35,20 @@ def clean_records(lines: DataFrame) -> DataFrame:
     return read_extract_lines(lines, keep_damaged=False).select(*EXTRACT_COLUMNS)
 
 
-def normalize_csv_deliveries(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Whole run from delivered files: quarantine damaged lines, normalize the rest, publish."""
-    records = clean_records(_lines(spark, root)).checkpoint(eager=True)
-    target = out or published_root(spark, "deliveries", f"{root.rstrip('/')}/extract_csv_lines.parquet")
-    run = normalize_and_publish(records, target, audit=False)
-    return run.counts
+def quarantined_lines(problems: DataFrame) -> DataFrame:
+    """The lines that normalization leaves out, with their problem."""
+    return problems.where(F.col("problem").isin("short_record", "long_record"))
 
 
-def quarantined_lines(spark: SparkSession, root: str) -> DataFrame:
-    """The lines normalization leaves out, with their problem."""
-    problems = validate_extract_csv(spark, root)
-    return problems.where(F.col("problem").isin("short_record", "long_record"))
+def normalize_csv_deliveries(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Whole run from delivered files: quarantine damaged lines, normalize the rest, publish.
+
+    The run also holds the table ``QuarantinedLines`` with the lines left out and their problem.
+    """
+    records = written(clean_records(_lines(spark, root)), "delivered-records")
+    target = out or published_root(spark, "deliveries", f"{root.rstrip('/')}/extract_csv_lines.parquet")
+    left_out = quarantined_lines(validate_lines(_lines(spark, root), read_table(spark, root, "extract_deliveries")))
+    return table_counts(spark, normalize_and_publish(records, target, extra={"QuarantinedLines": left_out}))
 
 
 # --- DuckDB statements -----------------------------------------------------------------------------

@@ -13,6 +13,7 @@ from starweave.functions.parse import read_timestamp, whole_days_between
 from starweave.functions.rows import all_present, fold_text
 from starweave.functions.sql_text import timestamp_sql
 from starweave.plans.visit_model import GENERATED, NATURAL, load_extract, visit_star_for
+from starweave.session import written
 from starweave.sources.extract import (ARRIVAL_COLUMN, EXTRACT_COLUMNS, PRIMARY_DIAGNOSIS_KEY,
                                        PROVIDER_KEY, SECONDARY_DIAGNOSIS_KEY, TREATMENT_KEY)
 
@@ -36,11 +37,13 @@ SELECT visit_datetime, {VT} AS visit_date, count(*) AS rows FROM visit_extract G
 """
 
 
-def unparseable_visit_times(spark: SparkSession, root: str) -> DataFrame:
-    """Source rows whose visit time text is present but unreadable (repeats kept)."""
-    ex = load_extract(spark, root)
-    return ex.where(F.col("visit_datetime").isNotNull() & read_timestamp("visit_datetime").isNull()) \
-             .select("visit_id", "visit_datetime", ARRIVAL_COLUMN)
+def unparseable_visit_times(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Source rows whose visit time text is present but unreadable (repeats kept).
+
+    They are written to a quarantine table in the folder ``out``, by default a new one, and read from there."""
+    unreadable = F.col("visit_datetime").isNotNull() & read_timestamp("visit_datetime").isNull()
+    rows = load_extract(spark, root).where(unreadable).select("visit_id", "visit_datetime", ARRIVAL_COLUMN)
+    return written(rows, "unreadable-visit-times", out)
 
 
 UNPARSEABLE_VISIT_TIMES_SQL = f"""

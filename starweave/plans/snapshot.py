@@ -42,6 +42,11 @@ def reuse(spark: SparkSession, name: str, inputs: list[str], build: Callable[[],
     return _CACHE[key]
 
 
+def remember(spark: SparkSession, name: str, inputs: list[str], value: Any) -> None:
+    """Let later ``reuse`` calls over the same input snapshot return ``value``, which was just built."""
+    _CACHE[(spark.sparkContext.applicationId, name, *[input_signature(spark, p) for p in inputs])] = value
+
+
 def forget() -> None:
     """Drop every reused table reference (the checkpoint files stay with the application)."""
     _CACHE.clear()

@@ -251,12 +251,12 @@ def normalize(source: DataFrame, model: StarModel, partitions: int | None = None
 
 
 def row_counts(star: Star) -> DataFrame:
-    """``(table_name, row_count)`` for every table of a star, in model order, in one job."""
-    parts = [star.tables[name].select(F.lit(name).alias("table_name")) for name in star.model.table_names]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    return union.groupBy("table_name").agg(F.count(F.lit(1)).alias("row_count"))
+    """``(table_name, row_count)`` for every table of a star, empty ones included, in one job."""
+    names = star.model.table_names
+    union = star.tables[names[0]].sparkSession.createDataFrame([(n, 0) for n in names], "table_name string, n int")
+    for name in names:
+        union = union.unionByName(star.tables[name].select(F.lit(name).alias("table_name"), F.lit(1).alias("n")))
+    return union.groupBy("table_name").agg(F.sum("n").alias("row_count"))
 
 
 def model_from_dict(spec: dict) -> StarModel:

@@ -27,7 +27,7 @@ def stream_star_maintenance(spark: SparkSession, root: str, batches: int = DEFAU
     final publication's row counts and, for generated-key dimensions, the greatest id."""
     from pyspark.sql import functions as F
     from starweave.plans.visit_model import VISIT_MODEL
-    from starweave.sources.csv_sink import read_csv_table
+    from starweave.sources.csv_sink import published_table
     from starweave.streaming.star import published_counts, start_star_maintenance
     folder = work_folder(spark, "stream_star_maintenance")
     run_to_end(start_star_maintenance(replay_extract(spark, root, folder, batches), VISIT_MODEL, f"{folder}/out",
@@ -36,7 +36,7 @@ def stream_star_maintenance(spark: SparkSession, root: str, batches: int = DEFAU
     parts = [spark.createDataFrame([(d.table,) for d in VISIT_MODEL.generated], "table_name string")
              .select("table_name", F.lit(None).cast("bigint").alias("max_id"))]
     for d in VISIT_MODEL.generated:
-        t = read_csv_table(spark, f"{folder}/out/published/{d.table}")
+        t = published_table(spark, f"{folder}/out/published", d.table)
         parts.append(t.select(F.lit(d.table).alias("table_name"), F.col(d.id_name).cast("bigint").alias("max_id")))
     ids = parts[0]
     for p in parts[1:]:

@@ -74,8 +74,11 @@ def work_folder(spark: SparkSession, *parts: str) -> str:
     return "/".join([root.rstrip("/"), "starweave", *parts, uuid.uuid4().hex])
 
 
-def written(table: DataFrame, name: str) -> DataFrame:
-    """The table, written as Parquet to the shared folder and read again: later reads take only the columns they use."""
-    folder = work_folder(table.sparkSession, name)
-    table.write.parquet(folder)
-    return table.sparkSession.read.schema(table.schema).parquet(folder)
+def written(table: DataFrame, name: str, folder: str | None = None) -> DataFrame:
+    """The table, written as Parquet and read again: later reads take only the columns they use.
+
+    It goes to a new folder under the shared checkpoint root, or replaces what is in ``folder``.
+    """
+    target = folder or work_folder(table.sparkSession, name)
+    table.write.mode("overwrite").parquet(target)
+    return table.sparkSession.read.schema(table.schema).parquet(target)

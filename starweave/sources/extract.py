@@ -41,22 +41,50 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def require_columns(present: list[str], source: str) -> None:
+    """Fail when an extract lacks one of its 47 columns, naming it."""
+    missing = [c for c in EXTRACT_COLUMNS if c not in present]
+    if missing:
+        raise ValueError(f"{source} lacks the columns: {', '.join(missing)}")
+
+
 def read_visit_extract(spark: SparkSession, root: str) -> DataFrame:
     """The flat extract as delivered: 47 text columns plus ``ingested_at``, bound by name."""
     df = read_table(spark, root, "visit_extract")
-    cols = [F.col(c).cast("string").alias(c) if c in df.columns else F.lit(None).cast("string").alias(c)
-            for c in EXTRACT_COLUMNS]
-    return df.select(*cols, F.col(ARRIVAL_COLUMN).cast("timestamp").alias(ARRIVAL_COLUMN))
+    require_columns(df.columns, f"visit_extract in {root}")
+    return df.select(*[F.col(c).cast("string").alias(c) for c in EXTRACT_COLUMNS],
+                     F.col(ARRIVAL_COLUMN).cast("timestamp").alias(ARRIVAL_COLUMN))
+
+
+def _line_breaks(spark: SparkSession, path: str) -> tuple[bool, bool]:
+    """Whether some record spans lines, and whether lines end with a carriage return.
+
+    Where a record spans lines, some line has an odd number of quotes or a carriage return inside."""
+    lines = spark.read.text(path, lineSep="\n")
+    line = F.col("value")
+    quotes = F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
+    spans = (quotes % 2 != 0) | F.rtrim(line, F.lit("\r")).contains("\r")
+    first = lines.first()
+    return bool(lines.where(spans).limit(1).count()), first is not None and first["value"].endswith("\r")
 
 
-def read_extract_csv_files(spark: SparkSession, path: str, **options) -> DataFrame:
-    """A flat extract delivered as CSV file(s) with a header: every column is text, bound by name.
+def read_extract_file(spark: SparkSession, path: str) -> DataFrame:
+    """A flat extract from a CSV file with a header (or a folder of files with the same header).
 
-    No schema is inferred (values such as ``007`` or ``12e45678`` stay text) and columns are
-    selected by header name, so the column order of the files does not matter; a missing column
-    is NULL and extra columns are dropped. Extra reader options pass through.
+    The 47 columns are bound by header name, whatever their order; other columns are ignored and a missing one
+    fails by name. Fields come back exactly as text: quotes, commas, line breaks and outer spaces are kept, ``007``
+    stays ``007``, and empty text is NULL. A file is split between tasks unless quoted fields span lines; each
+    such file is read by one task, as only its start tells which line breaks end a record. If its lines end with CR LF,
+    a carriage return at the very end of a record's last field is lost.
     """
-    df = spark.read.options(**{"header": "true", "inferSchema": "false", **options}).csv(path)
-    present = set(df.columns)
-    return df.select(*[F.col(f"`{c}`").cast("string").alias(c) if c in present else F.lit(None).cast("string").alias(c)
-                       for c in EXTRACT_COLUMNS])
+    spanning, returns = _line_breaks(spark, path)
+    # A given line end keeps the reader from changing line breaks inside fields.
+    how = {"multiLine": True, "lineSep": "\n"} if spanning else {}
+    df = spark.read.csv(path, header=True, escape='"', enforceSchema=False, **how)
+    names = [c.removeprefix("\ufeff").removesuffix("\r") for c in df.columns]
+    require_columns(names, path)
+    by_place = df.toDF(*[f"c{i}" for i in range(len(names))])
+    if spanning and returns:
+        last = f"c{len(names) - 1}"
+        by_place = by_place.withColumn(last, F.regexp_replace(last, r"\r\z", ""))
+    return by_place.select(*[F.nullif(F.col(f"c{names.index(c)}"), F.lit("")).alias(c) for c in EXTRACT_COLUMNS])

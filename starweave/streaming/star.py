@@ -20,7 +20,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starweave.operators.keys import Numbered
 from starweave.plans.spec import StarModel, extend_generated, normalize
-from starweave.sources.csv_sink import publish_csv, published_row_counts
+from starweave.plans.publish import normalize_and_publish, table_counts
+from starweave.sources.csv_sink import current_run
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -70,7 +71,7 @@ def star_batch(model: StarModel, out: str):
         generated = {d.table: Numbered(stored[d.table], grown[d.table].members) for d in model.generated}
         arrived = spark.read.schema(batch.schema).parquet(f"{out}/arrived")
         star = normalize(arrived, model, generated=generated)
-        publish_csv({name: star[name] for name in model.table_names}, f"{out}/published")
+        normalize_and_publish(arrived, f"{out}/published", model, star, audit=False)
 
     return step
 
@@ -86,4 +87,4 @@ def start_star_maintenance(stream: DataFrame, model: StarModel, out: str, checkp
 
 def published_counts(spark: SparkSession, model: StarModel, out: str) -> DataFrame:
     """Row counts of the currently published tables."""
-    return published_row_counts(spark, f"{out.rstrip('/')}/published", list(model.table_names))
+    return table_counts(spark, current_run(spark, f"{out.rstrip('/')}/published"))

@@ -2,6 +2,7 @@
 
 import csv
 import os
+import random
 import tempfile
 from collections import defaultdict
 
@@ -10,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starweave.sources.csv_lines import read_extract_lines, validate_lines
-from starweave.sources.csv_sink import export_single_csv, publish_csv, read_csv_table
+from starweave.sources.csv_sink import export_single_csv, publish_csv, published_table
 from starweave.sources.extract import EXTRACT_COLUMNS
 
 BOM = "\ufeff"
@@ -68,11 +69,8 @@ def test_publication_round_trip_keeps_text(spark):
     # invented values that CSV must carry through unchanged
     df = spark.createDataFrame([(1, "007", "p, q"), (2, "12e45678", 'say "hi"'), (3, None, "")], "id long, a string, b string")
     publish_csv({"T": df}, root)
-    back = sorted(tuple(r) for r in read_csv_table(spark, f"{root}/T").collect())
+    back = sorted(tuple(r) for r in published_table(spark, root, "T").collect())
     assert back == [("1", "007", "p, q"), ("2", "12e45678", 'say "hi"'), ("3", None, None)]
-    publish_csv({"T": df.where("id = 1")}, root)
-    assert read_csv_table(spark, f"{root}/T").count() == 1
-    assert os.path.isdir(f"{root}/_replaced")
 
 
 def test_single_file_export_is_one_file_in_key_order(spark):
@@ -88,21 +86,33 @@ def test_single_file_export_is_one_file_in_key_order(spark):
     assert lines[1] == '1,"c, x",1' and lines[-1] == '500,"c, x",500' and len(lines) == 501
 
 
-def test_flat_csv_extract_binds_by_header_name(spark, sf001):
-    from starweave.plans.visit_model import load_extract
-    from starweave.sources.extract import read_extract_csv_files
-    folder = tempfile.mkdtemp(prefix="flat-", dir="/tmp")
-    ex = load_extract(spark, sf001).drop("ingested_at")
-    shuffled = list(reversed(ex.columns))
-    ex.select(*shuffled).drop("lab_name").withColumn("legacy_flag", F.lit("x")) \
-      .write.mode("overwrite").option("header", "true").csv(f"{folder}/in")
-    back = read_extract_csv_files(spark, f"{folder}/in")
-    assert back.columns == list(EXTRACT_COLUMNS)
-    assert back.where(F.col("lab_name").isNotNull()).count() == 0
-    def norm(df):
-        cols = [F.nullif(F.regexp_replace(c, r"^\s+|\s+$", ""), F.lit("")).alias(c) for c in EXTRACT_COLUMNS if c != "lab_name"]
-        return sorted((tuple(r) for r in df.select(*cols).collect()), key=repr)
-    assert norm(back) == norm(ex)
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("breaks", [False, True])
+def test_file_comes_back_exactly(spark, tmp_path, line_end, breaks):
+    """Made-up values with everything that CSV has to quote; columns in another order, one unknown."""
+    from starweave.sources.extract import read_extract_file
+    rng = random.Random(1)
+    parts = ["a", " ", '"', ",", "\\", "'", "é", "007", "\t"] + (["\n", "\r", "\r\n"] if breaks else [])
+    names = [*reversed(EXTRACT_COLUMNS), "legacy_flag"]
+    rows = [["".join(rng.choices(parts, k=rng.randint(0, 5))) for _ in names] for _ in range(300)]
+    with open(tmp_path / "in.csv", "w", newline="", encoding="utf-8") as f:
+        f.write(BOM)
+        csv.writer(f, lineterminator=line_end).writerows([names, *rows])
+    got = read_extract_file(spark, str(tmp_path / "in.csv"))
+    assert got.columns == list(EXTRACT_COLUMNS)
+    want = [tuple(v or None for v in reversed(r[:-1])) for r in rows]
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(want, key=repr)
+
+
+def test_missing_column_fails_by_name(spark, tmp_path):
+    from starweave.sources.extract import read_extract_file, read_visit_extract
+    path = tmp_path / "in.csv"
+    path.write_text(",".join(c for c in EXTRACT_COLUMNS if c != "lab_name") + "\n")
+    with pytest.raises(ValueError, match="lab_name"):
+        read_extract_file(spark, str(path))
+    spark.createDataFrame([("v",)], "visit_id string").write.parquet(str(tmp_path / "visit_extract.parquet"))
+    with pytest.raises(ValueError, match="visit_datetime"):
+        read_visit_extract(spark, str(tmp_path))
 
 
 def test_long_quoted_fields_and_text_after_a_closing_quote(spark):

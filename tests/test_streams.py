@@ -63,7 +63,7 @@ def test_deliveries_skip_files_already_processed(spark, sf001):
 def test_star_maintenance_keeps_published_ids(spark, data_dir):
     from pyspark.sql import functions as F
     from starweave.plans.visit_model import VISIT_MODEL, build_visit_star
-    from starweave.sources.csv_sink import read_csv_table
+    from starweave.sources.csv_sink import published_table
     from starweave.streaming.star import published_counts, start_star_maintenance
     root = f"{data_dir}/sf0.001"
     work = tempfile.mkdtemp(prefix="star-", dir="/tmp")
@@ -78,7 +78,7 @@ def test_star_maintenance_keeps_published_ids(spark, data_dir):
         run_to_end(start_star_maintenance(stream_of(spark, landing, ex.schema), VISIT_MODEL, f"{work}/out", f"{work}/ck"))
 
     def location():
-        t = read_csv_table(spark, f"{work}/out/published/DimLocation")
+        t = published_table(spark, f"{work}/out/published", "DimLocation")
         return {(r.clinic_name, r.room_number): int(r.location_id) for r in t.collect()}
 
     add(slices[0])
@@ -94,9 +94,9 @@ def test_star_maintenance_keeps_published_ids(spark, data_dir):
     want = {name: batch[name].count() for name in VISIT_MODEL.table_names}
     got = {r.table_name: r.row_count for r in published_counts(spark, VISIT_MODEL, f"{work}/out").collect()}
     assert got == want
-    fact = read_csv_table(spark, f"{work}/out/published/FactVisit")
+    fact = published_table(spark, f"{work}/out/published", "FactVisit")
     joined = fact.where(F.col("location_id").isNotNull()).join(
-        read_csv_table(spark, f"{work}/out/published/DimLocation").select("location_id"), "location_id", "left_anti")
+        published_table(spark, f"{work}/out/published", "DimLocation").select("location_id"), "location_id", "left_anti")
     assert joined.count() == 0
 
 
