@@ -11,12 +11,12 @@ apart; those pairs are ruled out first, and pivots then divide what lies close t
    shingles differ in at most ``d`` classes, so with more than ``d`` classes they agree on one whole
    class. Documents that agree on no class cannot link. What agrees, directly or through others,
    forms a region. Equal sets count as one document throughout.
-3. *Voronoi regions.* A region too large for one task gets pivots. Each document belongs to its
+3. *Voronoi regions.* Where no group takes up most of a region, its pivots divide it. Each document belongs to its
    nearest pivot and is copied to every pivot at most twice the join distance farther away. By the
    triangle inequality every linked pair then meets in some region. Regions divide again until they are
    small. Where pivots fail to divide a region, its documents are dealt to blocks and each pair of
    blocks becomes a region, which is exact too.
-4. *Joins.* A small region counts the common shingles of its documents as one matrix product and
+5. *Joins.* A small region counts the common shingles of its documents as one matrix product and
    returns links that span its components, not all pairs.
 """
 
@@ -28,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starweave.llm.batches import CHUNK, FirstSeen, blocks, buckets_of, free_name, scatter, utf8
@@ -41,6 +41,8 @@ REGION = 2048
 #: One in so many possible shingles is looked up in other documents.
 LOOKED_UP = 3
 PIVOTS = 8
+#: Signs of a set that are compared before the others.
+FIRST = 4
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 SIGN = np.dtype([("sign", "i8"), ("node", "i8")])
@@ -213,7 +215,15 @@ def in_company(sets: DataFrame, percent: int, buckets: int) -> DataFrame:
             .select("node", "shingles"))
 
 
-def _project(percent: int, buckets: int, seed: int):
+def _smallest(records: np.ndarray, count: int) -> np.ndarray:
+    """The records with the ``count`` smallest signs of each node."""
+    records = np.unique(records)  # ordered by sign
+    records = records[np.argsort(records["node"], kind="stable")]
+    start = np.flatnonzero(np.r_[True, records["node"][1:] != records["node"][:-1]][: len(records)])
+    return records[np.arange(len(records)) - np.repeat(start, np.diff(np.r_[start, len(records)])) < count]
+
+
+def _project(percent: int, buckets: int, seed: int, first: int | None = None):
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lo in range(0, len(batch), 1000):
@@ -221,7 +231,7 @@ def _project(percent: int, buckets: int, seed: int):
                 sets = part.column("shingles")
                 rows = np.repeat(np.arange(len(part)), np.diff(sets.offsets.to_numpy()))
                 found = signatures(rows, sets.flatten().to_numpy().view(np.uint64), part.column("node").to_numpy(), percent, seed)
-                yield scatter(found, "sign", buckets, SENT)
+                yield scatter(_smallest(found, first) if first else found, "sign", buckets, SENT)
     return project
 
 
@@ -318,6 +328,23 @@ def _join(percent: int):
     return join
 
 
+def _agreeing(pool: DataFrame, percent: int, buckets: int, seed: int) -> DataFrame:
+    """``(node, region)`` of the sets of ``(node, shingles)`` that agree on some class, directly or through others.
+
+    Copies agree on most classes. So the smallest signs are compared first, and the others only between the groups
+    that result: the edges of a group of copies then grow with its members, not with those times the classes."""
+    def meet(sets: DataFrame, first: int | None) -> DataFrame:
+        return (sets.mapInArrow(_project(percent, buckets, seed, first), "bucket int, records binary")
+                .repartition("bucket").mapInArrow(_meet, "node long, hub long"))
+
+    groups = connected_components(meet(pool, FIRST), "node", "hub").withColumnRenamed("component", "group").checkpoint()
+    named = pool.join(groups, "node", "left").select(F.coalesce("group", "node").alias("node"), "shingles")
+    joined = connected_components(meet(named, None), "node", "hub").toDF("group", "region").checkpoint()
+    nodes = pool.select("node").join(groups, "node", "left").select("node", F.coalesce("group", "node").alias("group"), F.col("group").isNotNull().alias("met"))
+    return (nodes.join(joined, "group", "left").where(F.col("met") | F.col("region").isNotNull())
+            .select("node", F.coalesce("region", "group").alias("region")))
+
+
 def find_regions(sets: DataFrame, percent: int, buckets: int, limit: int = REGION) -> DataFrame:
     """``(node, region)`` of the sets of ``(node, shingles)`` that agree on some class with another one.
 
@@ -328,9 +355,7 @@ def find_regions(sets: DataFrame, percent: int, buckets: int, limit: int = REGIO
     """
     pool, done, before = sets, None, None
     for seed in itertools.count():
-        edges = (pool.mapInArrow(_project(percent, buckets, seed), "bucket int, records binary")
-                 .repartition("bucket").mapInArrow(_meet, "node long, hub long"))
-        found = connected_components(edges, "node", "hub").withColumnRenamed("component", "region").checkpoint()
+        found = _agreeing(pool, percent, buckets, seed).checkpoint()
         large = found.groupBy("region").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > limit).checkpoint()
         total = large.agg(F.sum("n")).first()[0] or 0
         if not total or before is not None and total > 0.75 * before:
@@ -342,6 +367,45 @@ def find_regions(sets: DataFrame, percent: int, buckets: int, limit: int = REGIO
         before = total
 
 
+def link_groups(sets: DataFrame, regions: DataFrame, percent: int, limit: int = REGION) -> tuple[DataFrame, DataFrame | None]:
+    """Link the large groups in regions of over ``limit`` members. Returns the regions left to compare, and the links found.
+
+    Pivots are taken from outside the largest group of a region, round by round. Once at most half of ``limit`` documents are
+    outside, these are compared with each block of the group; inside the group nothing is left to find. A region whose
+    outside hardly shrinks stays as it is.
+    """
+    sizes = regions.groupBy("region").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > limit).checkpoint()
+    if sizes.isEmpty():
+        return regions, None
+    kept = regions.join(sizes, "region", "left_anti").select("node", "region")
+    open_ = regions.join(sizes, "region").select("region", "node", F.lit(False).alias("inside"), F.col("n").alias("outside")).checkpoint()
+    links = None
+    while not open_.isEmpty():
+        order = Window.partitionBy("region").orderBy(F.xxhash64("node"), "node")
+        pivots = open_.where("not inside").withColumn("r", F.row_number().over(order)).where(F.col("r") <= PIVOTS).select("region", "node")
+        pivots = _written(pivots.join(sets, "node").groupBy("region").agg(F.collect_list(F.struct("node", "shingles")).alias("pivots")), "pivots")
+        common = lambda p: F.size(F.array_intersect(p["shingles"], F.col("shingles")))
+        near = lambda p: 100 * common(p) >= percent * (F.size(p["shingles"]) + F.size("shingles") - common(p))
+        found = (open_.join(sets, "node").join(pivots, "region")
+                 .select("node", F.explode(F.transform(F.filter("pivots", near), lambda p: p["node"])).alias("hub")))
+        links = _written(found if links is None else links.unionByName(found), "group-links")
+        group = connected_components(links, "node", "hub")
+        now = open_.select("region", "node", "outside").join(group, "node", "left").withColumn("component", F.coalesce("component", "node")).checkpoint()
+        count = now.groupBy("region", "component").agg(F.count(F.lit(1)).alias("k"), F.first("outside").alias("outside"))
+        main = count.groupBy("region").agg(F.max_by("component", F.struct("k", "component")).alias("main"), F.max("k").alias("k"),
+                                           F.sum("k").alias("n"), F.first("outside").alias("before")).checkpoint()
+        now = now.join(main, "region").withColumn("inside", F.col("component") == F.col("main")).withColumn("left", F.col("n") - F.col("k"))
+        few = F.col("left") <= limit // 2
+        blocks = F.ceil(F.col("k") / F.greatest(limit - F.col("left"), F.lit(1))).cast("int")
+        block = F.when(F.col("inside"), F.array(F.pmod(F.xxhash64("node"), blocks).cast("int"))).otherwise(F.sequence(F.lit(0), blocks - 1))
+        compared = (now.where(few & (F.col("left") > 0)).select("node", "region", F.explode(block).alias("block"))
+                    .select("node", F.xxhash64("region", "block", F.lit("group")).alias("region")))
+        stuck = ~few & (F.col("left") > 0.75 * F.col("before"))
+        kept = kept.unionByName(compared).unionByName(now.where(stuck).select("node", "region"))
+        open_ = now.where(~few & ~stuck).select("region", "node", "inside", F.col("left").alias("outside")).checkpoint()
+    return kept.checkpoint(), links
+
+
 def divide_regions(sets: DataFrame, regions: DataFrame, percent: int, limit: int = REGION) -> DataFrame:
     """Divide regions of ``(node, region)`` until each has at most ``limit`` members.
 
@@ -413,10 +477,11 @@ def jaccard_components(docs: DataFrame, text: str = "text", id: str = "doc_id",
     close = _written(keyed.select("key", "text").join(stand_in, "key").dropDuplicates(["key"]).select("node", "text")
                      .mapInArrow(_sets(words), "node long, shingles array<long>"), "shingle-sets")
 
-    regions = divide_regions(close, find_regions(close, percent, buckets), percent)
+    regions, grouped = link_groups(close, find_regions(close, percent, buckets), percent)
+    regions = divide_regions(close, regions, percent)
     members = close.join(regions, "node").select("region", "node", "shingles")
     links = (members.repartition("region").sortWithinPartitions("region").mapInArrow(_join(percent), "node long, hub long"))
-    linked = connected_components(links, "node", "hub")
+    linked = connected_components(links if grouped is None else links.unionByName(grouped), "node", "hub")
 
     named = sets.join(linked, "node", "left").withColumn("class", F.coalesce("component", "node"))
     smallest = named.where("class is not null").groupBy("class").agg(F.min("id").alias("smallest"))

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starweave.llm.jaccard_join import divide_regions, drop_near_copies, find_regions, in_company, jaccard_components, near_copy_report, spanning_links
+from starweave.llm.jaccard_join import divide_regions, drop_near_copies, find_regions, in_company, jaccard_components, link_groups, near_copy_report, spanning_links
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -79,6 +79,48 @@ def test_dividing_regions_loses_no_close_pair(spark):
                 assert (a, b) in together
 
 
+def near_copies(count):
+    """Many copies of one set that differ in some shingles, and others that are a little too far off or reach them over a chain."""
+    rng = np.random.default_rng(9)
+    base = rng.integers(0, 10**12, 60)
+    sets = {}
+    for n in range(count):
+        own = base.copy()
+        changed = rng.integers(0, 5) if n % 40 else rng.integers(6, 14)
+        own[rng.permutation(60)[:changed]] = rng.integers(0, 10**12, changed)
+        sets[n] = sorted({int(v) for v in own})
+    return sets
+
+
+def components(sets, pairs, percent=80):
+    label = {n: n for n in sets}
+
+    def root(i):
+        while label[i] != i:
+            i = label[i]
+        return i
+    for a, b in pairs:
+        both = len(sets[a] & sets[b])
+        if 100 * both >= percent * (len(sets[a]) + len(sets[b]) - both):
+            a, b = sorted((root(a), root(b)))
+            label[b] = a
+    return {n: root(n) for n in sets}
+
+
+def test_a_group_of_copies_is_linked_in_linear_work(spark):
+    rows = {}
+    for count in (400, 800):
+        sets = near_copies(count)
+        df = spark.createDataFrame(list(sets.items()), "node long, shingles array<long>").repartition(3).checkpoint()
+        regions, links = link_groups(df, df.select("node", F.lit(7).cast("long").alias("region")), 80, limit=100)
+        parts = regions.groupBy("region").agg(F.collect_set("node").alias("n")).collect()
+        whole = {n: set(s) for n, s in sets.items()}
+        found = [(r.node, r.hub) for r in links.collect()] + [(a, b) for p in parts for a in p.n for b in p.n if a < b]
+        assert components(whole, found) == components(whole, [(a, b) for a in sets for b in range(a)])
+        rows[count] = sum(len(p.n) for p in parts) + links.count()
+    assert rows[800] < 2.5 * rows[400]
+
+
 def test_chained_regions_are_looked_up_again(spark):
     """Sets that share a passage chain to one region; linked pairs stay together, lone sets leave."""
     rng = np.random.default_rng(5)
