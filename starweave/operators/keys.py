@@ -82,21 +82,3 @@ def dense_key(members: DataFrame, order_by: Sequence[str], id_name: str,
     position = F.monotonically_increasing_id() - F.shiftleft(pid.cast("bigint"), 33)
     numbered = ranged.select((lookup + position + 1).alias(id_name), *columns)
     return Numbered(numbered, sum(totals.values()), totals if group else {})
-
-
-def extend_keys(existing: DataFrame, candidates: DataFrame, key_columns: Sequence[str], id_name: str,
-                partitions: int | None = None) -> Numbered:
-    """Keep the ids of ``existing`` members and number new members after the greatest one.
-
-    ``candidates`` holds business keys; those not yet in ``existing`` are numbered in ascending
-    key order starting at max(existing id) + 1. Existing ids never change.
-    """
-    key_columns = list(key_columns)
-    new = candidates.select(*key_columns).distinct().join(existing.select(*key_columns), key_columns,
-                                                           "left_anti")
-    start = existing.agg(F.max(id_name)).collect()[0][0] or 0
-    numbered = dense_key(new, key_columns, id_name, partitions)
-    extended = numbered.table.select((F.col(id_name) + F.lit(start)).alias(id_name), *key_columns)
-    existing_count = existing.count()
-    return Numbered(existing.select(id_name, *key_columns).unionByName(extended),
-                    existing_count + numbered.members)

@@ -61,8 +61,8 @@ def replay_extract(spark: SparkSession, root: str, folder: str, batches: int = D
 def stream_visit_upsert(spark: SparkSession, root: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
     """Upsert the arriving extract into the current-visit table; returns the final table."""
     folder = work_folder(spark, "stream_visit_upsert")
-    run_to_end(start_visit_upsert(replay_extract(spark, root, folder, batches), f"{folder}/log", f"{folder}/checkpoint"))
-    return current_visit_table(spark, f"{folder}/log")
+    run_to_end(start_visit_upsert(replay_extract(spark, root, folder, batches), f"{folder}/table", f"{folder}/checkpoint"))
+    return current_visit_table(spark, f"{folder}/table")
 
 
 def stream_patient_status(spark: SparkSession, root: str, batches: int = DEFAULT_BATCHES) -> DataFrame:

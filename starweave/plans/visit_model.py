@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from starweave.functions.parse import read_timestamp
 from starweave.operators.dedup import latest_per_key
 from starweave.operators.status import DEFAULT_CUTOFF, activity_status
 from starweave.plans.spec import (EventTime, GeneratedDimension, NaturalDimension, Star, StarModel,
                                   Status, normalize)
-from starweave.session import use_utc, written
+from starweave.session import use_utc, work_folder, written
 from starweave.sources.extract import (ARRIVAL_COLUMN, EXTRACT_COLUMNS, LOCATION_KEY,
                                        PRIMARY_DIAGNOSIS_KEY, PROVIDER_KEY, SECONDARY_DIAGNOSIS_KEY,
                                        TREATMENT_KEY, read_visit_extract)
+from starweave.sources.stored_table import KeyedTable
 
 PATIENT_ATTRIBUTES = ("patient_first_name", "patient_last_name", "patient_date_of_birth",
                       "patient_gender", "patient_address_line1", "patient_address_line2",
@@ -105,10 +107,19 @@ def extract_path(root: str) -> str:
     return f"{root.rstrip('/')}/visit_extract.parquet"
 
 
+def stored_visits(spark: SparkSession, folder: str, buckets: int | None = None) -> KeyedTable:
+    """The stored table of current visits in ``folder``. Merge new arrivals with ``merge(rows, current_visits)``:
+    a stored visit is replaced only by a later arrival."""
+    schema = StructType([StructField(c, StringType()) for c in EXTRACT_COLUMNS] + [StructField(ARRIVAL_COLUMN, TimestampType())])
+    return KeyedTable(spark, folder, schema, "visit_id", buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def current_visits_for(spark: SparkSession, root: str) -> DataFrame:
-    """The current-visit table of a data folder, built once per session and input snapshot."""
+    """The current-visit table of a data folder, merged once per session and input snapshot."""
     def build() -> DataFrame:
-        return written(current_visits(load_extract(spark, root)), "current-visits")
+        table = stored_visits(spark, work_folder(spark, "current-visits"))
+        table.merge(load_extract(spark, root), current_visits)
+        return table.read()
     from starweave.plans.snapshot import reuse
     use_utc(spark)
     return reuse(spark, "current_visits", [extract_path(root)], build)

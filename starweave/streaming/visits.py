@@ -1,10 +1,9 @@
 """Streaming upkeep of per-key tables: current visits and patient activity status.
 
-Both are Structured Streaming aggregations: the state store holds one row per key (the current
-visit row, or the latest visit time of a patient), so each micro-batch touches only the keys it
-carries. In update mode each batch emits only the keys it changed; they are written to an
+Current visits are merged batch by batch into a stored table. Patient status is a Structured Streaming aggregation: the
+state store holds the latest visit time of each patient, and each batch writes only the patients it changed to an
 exactly-once change log (``changelog``), whose newest row per key is the current table. Restarts
-resume from the query's checkpoint (offsets and state), so no row is lost or applied twice, and
+resume from the query's checkpoint, so no row is lost or applied twice, and
 the result does not depend on how the arrivals were cut into batches.
 """
 
@@ -15,30 +14,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starweave.functions.parse import read_timestamp
-from starweave.operators.dedup import latest_per_key
 from starweave.operators.status import DEFAULT_CUTOFF, with_status
-from starweave.sources.extract import ARRIVAL_COLUMN, EXTRACT_COLUMNS
+from starweave.plans.visit_model import current_visits, stored_visits
 from starweave.streaming.changelog import batch_writer, latest_rows, read_log
 
 
-def current_visit_updates(stream: DataFrame) -> DataFrame:
-    """Per visit_id, the latest-arrived row (ties: smallest text columns); NULL ids skipped."""
-    rows = stream.where(F.col("visit_id").isNotNull())
-    return latest_per_key(rows, ["visit_id"], ARRIVAL_COLUMN, EXTRACT_COLUMNS[1:])
+def start_visit_upsert(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Merge each micro-batch into the stored current-visit table in the folder ``table``.
 
+    A batch rewrites only the parts of the table that hold its visits. A batch that is replayed changes nothing, as
+    a stored visit is replaced only by a later arrival."""
+    def merge(batch: DataFrame, _: int) -> None:
+        stored_visits(batch.sparkSession, table).merge(batch, current_visits)
 
-def start_visit_upsert(stream: DataFrame, log: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep the current-visit table up to date; changed visits go to the change log ``log``."""
-    writer = (current_visit_updates(stream).writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint).foreachBatch(batch_writer(log)))
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
-def current_visit_table(spark: SparkSession, log: str) -> DataFrame:
-    """The current-visit table: the newest logged row of every visit."""
-    return latest_rows(read_log(spark, log), ["visit_id"])
+def current_visit_table(spark: SparkSession, table: str) -> DataFrame:
+    """The stored current-visit table in a folder."""
+    return stored_visits(spark, table).read()
 
 
 def latest_time_updates(stream: DataFrame) -> DataFrame:

@@ -41,7 +41,7 @@ def test_readers_see_one_whole_run_wherever_a_publication_stops(spark, tmp_path,
     def stop(*_):
         raise RuntimeError("stop")
     with monkeypatch.context() as m:
-        m.setattr(csv_sink, "_make_current", stop)
+        m.setattr(csv_sink, "advance", stop)
         with pytest.raises(RuntimeError):
             publish_csv(tables(spark, "second"), root)
     assert seen(spark, root) == {"first"}
