@@ -333,8 +333,12 @@ def _agreeing(pool: DataFrame, percent: int, buckets: int, seed: int) -> DataFra
 
     Copies agree on most classes. So the smallest signs are compared first, and the others only between the groups
     that result: the edges of a group of copies then grow with its members, not with those times the classes."""
+    count = pool.count()
+    # Few sets are packed by few tasks into few buckets, not into a record or two each.
+    tasks, buckets = max(1, count // 1000), min(buckets, max(64, count // 200))
+
     def meet(sets: DataFrame, first: int | None) -> DataFrame:
-        return (sets.mapInArrow(_project(percent, buckets, seed, first), "bucket int, records binary")
+        return (sets.coalesce(tasks).mapInArrow(_project(percent, buckets, seed, first), "bucket int, records binary")
                 .repartition("bucket").mapInArrow(_meet, "node long, hub long"))
 
     groups = connected_components(meet(pool, FIRST), "node", "hub").withColumnRenamed("component", "group").checkpoint()
