@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starweave.llm.batches import CHUNK, FirstSeen, blocks, buckets_of, free_name, scatter, utf8
+from starweave.llm.batches import CHUNK, FirstSeen, blocks, buckets_of, free_name, gathered, scatter, utf8
 from starweave.llm.windows import mix, word_prints
 from starweave.operators.components import connected_components
 from starweave.session import checkpoint_root, work_folder
@@ -48,6 +48,7 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 SIGN = np.dtype([("sign", "i8"), ("node", "i8")])
 #: Half of a sign travels; with the bucket it is told apart well enough, and a false match costs time only.
 SENT = np.dtype([("sign", "u4"), ("node", "i8")])
+COUNT = np.dtype([("node", "i8"), ("n", "i8")])
 
 
 def shingle_sets(offsets: np.ndarray, data: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -185,14 +186,41 @@ def _look_up(words: int, buckets: int):
     return look_up
 
 
-def _count_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many shingles of each set another set has too; never too few."""
-    seen = FirstSeen("sign")
-    for chunk in _whole_signs(batches):
-        repeats, firsts, _ = seen.add(chunk)
-        apart = repeats["node"] != firsts["node"]
-        nodes, count = np.unique(np.unique(np.concatenate([repeats[apart], firsts[apart]]))["node"], return_counts=True)
-        yield pa.record_batch({"node": pa.array(nodes), "n_shared": pa.array(count)})
+def _sums(held: list[np.ndarray]) -> np.ndarray:
+    """One record ``(node, n)`` for each node, with its counts added up."""
+    records = np.concatenate(held) if held else np.zeros(0, COUNT)
+    nodes, where = np.unique(records["node"], return_inverse=True)
+    out = np.empty(len(nodes), COUNT)
+    out["node"], out["n"] = nodes, np.bincount(where, weights=records["n"], minlength=len(nodes))
+    return out
+
+
+def _count_shared(buckets: int):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen, held = FirstSeen("sign"), []
+        for chunk in _whole_signs(batches):
+            repeats, firsts, _ = seen.add(chunk)
+            apart = repeats["node"] != firsts["node"]
+            found = np.unique(np.concatenate([repeats[apart], firsts[apart]]))
+            part = np.empty(len(found), COUNT)
+            part["node"], part["n"] = found["node"], 1
+            held = [_sums([*held, part])]
+        yield scatter(_sums(held), "node", buckets)
+    return count
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held: list[np.ndarray] = []
+    for part in gathered(batches, COUNT):
+        held = [_sums([*held, part])]
+    total = _sums(held)
+    yield pa.record_batch({"node": pa.array(total["node"]), "n_shared": pa.array(total["n"])})
+
+
+def shared_counts(signs: DataFrame, buckets: int) -> DataFrame:
+    """``(node, n_shared)``: how many of the shingles sent in ``signs`` another set has too; never too few."""
+    packed = signs.repartition("bucket").mapInArrow(_count_shared(max(1, buckets // 8)), "bucket int, records binary")
+    return packed.repartition("bucket").mapInArrow(_add_up, "node long, n_shared long")
 
 
 def _send_shingles(buckets: int):
@@ -209,8 +237,7 @@ def _send_shingles(buckets: int):
 
 def in_company(sets: DataFrame, percent: int, buckets: int) -> DataFrame:
     """The sets of ``(node, shingles)`` of which other sets hold as large a part as a linked set would."""
-    shared = (sets.mapInArrow(_send_shingles(buckets), "bucket int, records binary").repartition("bucket")
-              .mapInArrow(_count_shared, "node long, n_shared long").groupBy("node").agg(F.sum("n_shared").alias("n_shared")))
+    shared = shared_counts(sets.mapInArrow(_send_shingles(buckets), "bucket int, records binary"), buckets)
     return (sets.join(shared, "node").where(100 * F.col("n_shared") >= percent * F.size("shingles"))
             .select("node", "shingles"))
 
@@ -473,8 +500,7 @@ def jaccard_components(docs: DataFrame, text: str = "text", id: str = "doc_id",
     sets = _written(keyed.mapInArrow(_describe(words), f"key long, id {docs.schema[id].dataType.simpleString()}, "
                                      "n_shingles long, n_looked_up long, node long").distinct(), "shingle-counts")
 
-    shared = (keyed.select("text").mapInArrow(_look_up(words, buckets), "bucket int, records binary").repartition("bucket")
-              .mapInArrow(_count_shared, "node long, n_shared long").groupBy("node").agg(F.sum("n_shared").alias("n_shared")))
+    shared = shared_counts(keyed.select("text").mapInArrow(_look_up(words, buckets), "bucket int, records binary"), buckets)
     own = F.col("n_looked_up") - F.coalesce("n_shared", F.lit(0))
     stand_in = (sets.where("node is not null").groupBy("node", "n_shingles", "n_looked_up").agg(F.min("key").alias("key"))
                 .join(shared, "node", "left").where(100 * own <= (100 - percent) * F.col("n_shingles")).select("key", "node"))
