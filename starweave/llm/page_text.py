@@ -5,8 +5,10 @@ content is its capacity to the two terminals of a network. Blocks that follow ea
 container are joined by smoothness edges, heavier the closer they are in the document tree; blocks marked
 as boilerplate by their elements have none, as the markup itself says where content ends. The minimum cut labels all blocks at once, so a short line inside an article stays with it.
 
-Class names, ids and forms are weaker signs: the text of an article can outweigh them, and a name that stands
-around nearly all text of a page tells nothing about it. They join only blocks under the same names.
+Comments, notices, sidebars, adverts and forms are known by their names. They go wherever they stand and however
+long they are, unless the element encloses the page's own article, as the form around a whole page does. Other
+names are weaker signs: the text of an article can outweigh them, and a name that stands around nearly all text
+of a page tells nothing about it. They join only blocks under the same names.
 
 Pages are independent: there is no shuffle, and a task holds one Arrow batch.
 """
@@ -15,6 +17,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter, deque
+from dataclasses import dataclass
 from html import unescape
 
 import pyarrow as pa
@@ -24,7 +27,7 @@ from pyspark.sql import functions as F
 from starweave.llm.batches import free_name
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)(?:>|\Z)|<[/!?a-zA-Z][^>]*(?:>|\Z)""", re.S)
-ATTRIBUTE = re.compile(r"""(class|id|role|hidden|aria-hidden|style)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 #: Elements that hold no readable text.
@@ -34,26 +37,79 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
                    "strike strong sub sup td th time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 SPACED = frozenset("br td th".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 ARTICLE = frozenset("article main".split())
 #: Elements around a whole page or article, whose names tell what else it has.
 WHOLE = ARTICLE | {"html", "body"}
 BOILERPLATE = frozenset("nav footer aside menu dialog button header".split())
-#: Parts of class names and ids that speak against content; as a role, they mark an element as boilerplate.
-BOILERPLATE_NAMES = frozenset(
-    "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies "
-    "dialog disqus footer gdpr hidden login masthead menu modal nav navbar navigation newsletter notice notification pager pagination popup promo "
-    "promotion recommended related reply replies search share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget".split())
+#: Parts of class names and ids of readers' comments.
+COMMENT_NAMES = frozenset("comment comments commentform commentlist disqus reply replies".split())
+#: Parts of class names and ids of other sections that are no part of an article.
+SECTION_NAMES = COMMENT_NAMES | frozenset(
+    "ad ads advert adverts advertisement alert breadcrumb breadcrumbs complementary consent contentinfo cookie cookies dialog footer gdpr login menu "
+    "modal nav navbar navigation newsletter notice notification pager pagination popup promo promotion recommended related sidebar signup sponsor "
+    "sponsored subscribe".split())
+#: Parts of names that stand around articles, too.
+WEAK_NAMES = frozenset("banner hidden masthead search share sharing skip social toolbar widget".split())
+ROLES = SECTION_NAMES | WEAK_NAMES
+#: First parts of names that tell what a page has or is about, not what the element is.
+ABOUT = frozenset("category has no tag with without".split())
 
 # Costs of labelling a block against its evidence.
-MARKED, NAMED, IN_ARTICLE, LINKS, SHORT, BASE, LONGEST = 400, 90, 40, 60, 10, 10, 60
+MARKED, NAMED, IN_ARTICLE, OUTSIDE, LINKS, LINKS_IN_ARTICLE, SHORT, PLAIN, BASE, LONGEST = 400, 90, 40, 30, 60, 20, 8, 20, 10, 60
 NEXT_IN_CONTAINER, NEXT, SAME_CONTAINER = 12, 2, 6
 
 
+@dataclass(frozen=True, slots=True)
+class Element:
+    """An open element, with what its enclosing elements say about its text."""
+
+    tag: str = ""
+    number: int = 0
+    marked: bool = False  # as boilerplate, by tag, role or style
+    article: int = 0  # number of the outermost article around it
+    names: frozenset[str] = frozenset()  # weak names
+    sections: frozenset[int] = frozenset()  # numbers of elements named as no part of an article
+
+
+class Sections:
+    """The elements of a page that are named as comments, notices, forms and the like, and what they enclose."""
+
+    def __init__(self) -> None:
+        self.kinds: dict[int, str] = {}
+        self.size: Counter[int] = Counter()  # characters outside links
+        self.articles: dict[int, frozenset[int]] = {}  # sections around each outermost article
+        self.article_size: Counter[int] = Counter()
+        self.whole: set[int] = set()  # sections around a main element, forms around navigation
+        self.titled: set[int] = set()  # sections around a main heading
+
+    def enter(self, element: Element) -> None:
+        if element.tag == "main":
+            self.whole |= element.sections
+        elif element.tag in ("nav", "footer"):
+            self.whole |= {s for s in element.sections if self.kinds[s] == "form"}
+        elif element.tag == "h1" and not element.marked:
+            self.titled |= element.sections
+        if element.article == element.number:
+            self.articles[element.number] = element.sections
+
+    def add(self, element: Element, size: int) -> None:
+        self.size.update(dict.fromkeys(element.sections, size))
+        self.article_size[element.article] += size
+
+    def around_article(self) -> set[int]:
+        """Sections that enclose the page's own article, so that their names tell nothing about it."""
+        half = self.article_size.total() / 2
+        largest = max(self.articles, key=lambda a: self.article_size[a], default=0)
+        return (self.whole | {s for s in self.titled if self.size[s] > half}
+                | {s for s in self.articles.get(largest, ()) if self.kinds[s] != "comment"})
+
+
 def page_blocks(html: str) -> list[tuple[str, int, int, int, frozenset[str]]]:
     """``(text, cost as boilerplate, cost as content, container, names against content)`` of each block in page order."""
-    found: list[tuple[str, int, int, int, frozenset[str]]] = []
-    plain: Counter[frozenset[str]] = Counter()  # characters outside links by names, without marked blocks
-    stack = [("", False, False, 0, frozenset())]  # tag, marked as boilerplate, in an article, number of the element, names
+    found: list[tuple[str, float, Element, int]] = []  # text, share in links, element, number of its container
+    sections = Sections()
+    stack = [Element()]
     text: list[str] = []
     linked = number = at = 0
     in_link = False
@@ -62,13 +118,10 @@ def page_blocks(html: str) -> list[tuple[str, int, int, int, frozenset[str]]]:
         nonlocal linked
         words = " ".join(unescape("".join(text)).split())
         if words:
-            tag, marked, article, _, names = stack[-1]
             share = min(1.0, linked / len(words))
-            content = BASE + int(min(LONGEST, len(words) / 5) * (1 - share)) + IN_ARTICLE * article
-            heading = tag in ("h1", "h2", "h3", "h4", "h5", "h6")
-            against = BASE + int(LINKS * share) + SHORT * (len(words) < 60 and not heading) + MARKED * marked
-            found.append((words, content, against, stack[-2][3] if len(stack) > 1 else 0, names))
-            plain[names] += 0 if marked else int(len(words) * (1 - share))
+            found.append((words, share, stack[-1], stack[-2].number if len(stack) > 1 else 0))
+            if not stack[-1].marked:
+                sections.add(stack[-1], int(len(words) * (1 - share)))
         text.clear()
         linked = 0
 
@@ -97,21 +150,46 @@ def page_blocks(html: str) -> list[tuple[str, int, int, int, frozenset[str]]]:
             continue
         close_block()
         if token[1]:
-            if any(s[0] == tag for s in stack):
-                while stack.pop()[0] != tag:
+            if any(s.tag == tag for s in stack):
+                while stack.pop().tag != tag:
                     pass
         elif tag not in VOID:
-            if stack[-1][0] == "p" or stack[-1][0] == tag == "li":
+            if stack[-1].tag == "p" or stack[-1].tag == tag == "li":
                 stack.pop()
-            _, marked, article, _, names = stack[-1]
+            outer = stack[-1]
             number += 1
-            own_header = tag == "header" and article
-            hidden, own_names = _signs(tag, token[3])
-            marked = marked or tag in BOILERPLATE and not own_header or hidden
-            stack.append((tag, marked, article or tag in ARTICLE, number, names | own_names if own_names else names))
+            hidden, kind, names = _signs(tag, token[3])
+            if kind:
+                sections.kinds[number] = kind
+            own_header = tag == "header" and outer.article
+            element = Element(tag, number, outer.marked or hidden or tag in BOILERPLATE and not own_header,
+                              outer.article or number * (tag in ARTICLE and kind != "comment"),
+                              outer.names | names if names else outer.names, outer.sections | {number} if kind else outer.sections)
+            sections.enter(element)
+            stack.append(element)
     close_block()
-    costs = _name_costs(plain)
-    return [(words, content, against + max((costs[n] for n in names), default=0), container, names) for words, content, against, container, names in found]
+    return _with_costs(found, sections)
+
+
+def _with_costs(found: list[tuple[str, float, Element, int]], sections: Sections) -> list[tuple[str, int, int, int, frozenset[str]]]:
+    around = sections.around_article()
+    marked = [e.marked or not e.sections <= around for _, _, e, _ in found]
+    plain: Counter[frozenset[str]] = Counter()  # characters outside links by weak names
+    inside = 0
+    for (words, share, e, _), out in zip(found, marked, strict=True):
+        if not out:
+            plain[e.names] += int(len(words) * (1 - share))
+            inside += int(len(words) * (1 - share)) * bool(e.article)
+    names = _name_costs(plain)
+    outside = OUTSIDE * (2 * inside > plain.total())  # the page tells by its tags where its article is
+    blocks = []
+    for (words, share, e, container), out in zip(found, marked, strict=True):
+        heading = e.tag in HEADINGS
+        content = PLAIN + int(min(LONGEST, len(words) / 5) * (1 - share)) + IN_ARTICLE * bool(e.article)
+        against = (BASE + int((LINKS_IN_ARTICLE if e.article else LINKS) * share) + SHORT * (len(words) < 60 and not heading) + MARKED * out
+                   + outside * (not e.article) + max((names[n] for n in e.names), default=0) * (not out))
+        blocks.append((words, content, against, container, e.names))
+    return blocks
 
 
 def _name_costs(plain: Counter[frozenset[str]]) -> dict[str, int]:
@@ -124,22 +202,28 @@ def _name_costs(plain: Counter[frozenset[str]]) -> dict[str, int]:
     return {name: int(NAMED * min(1.0, 2 * (1 - size / whole)) ** 2) for name, size in under.items()}
 
 
-def _signs(tag: str, attributes: str) -> tuple[bool, set[str]]:
-    """Whether an element is hidden or has a boilerplate role, and its names that speak against content."""
-    names = {"form"} if tag == "form" else set()
+def _signs(tag: str, attributes: str) -> tuple[bool, str, set[str]]:
+    """Whether an element is hidden or has a boilerplate role, the kind of section that it is named as, and its weak names."""
+    kind, names = "form" if tag == "form" else "", set()
     for name, value in ATTRIBUTE.findall(attributes) if attributes else ():
         name, value = name.lower(), value.strip("\"'")
-        if name == "hidden" or name == "aria-hidden" and value.lower() == "true":
-            return True, names
-        if name == "style":
-            if re.search(r"display\s*:\s*none", value, re.I):
-                return True, names
-        elif name in ("class", "id", "role") and tag not in WHOLE:
-            parts = BOILERPLATE_NAMES.intersection(part.lower() for part in NAME_PART.findall(value))
-            if parts and name == "role":
-                return True, names
-            names |= parts
-    return False, names
+        if name == "hidden" or name == "aria-hidden" and value.lower() == "true" or name == "style" and re.search(r"display\s*:\s*none", value, re.I):
+            return True, kind, names
+        if name == "role" and tag not in WHOLE and value.lower() in ROLES:
+            return True, kind, names
+        if name not in ("class", "id", "itemprop", "itemtype") or tag in ("html", "body", "main") or tag in HEADINGS:
+            continue
+        for word in value.split():
+            parts = [part.lower() for part in NAME_PART.findall(word)]
+            if not parts or parts[0] in ABOUT:
+                continue
+            if not COMMENT_NAMES.isdisjoint(parts):
+                kind = "comment"
+            elif tag != "article" and name in ("class", "id"):
+                if not SECTION_NAMES.isdisjoint(parts):
+                    kind = kind or "section"
+                names |= WEAK_NAMES.intersection(parts)
+    return False, kind, names
 
 
 def minimum_cut(source: list[int], sink: list[int], edges: list[tuple[int, int, int]]) -> list[bool]:

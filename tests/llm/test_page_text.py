@@ -49,6 +49,31 @@ def test_many_comments_stay_out():
     assert main_text(f'<body><div><p>{LONG * 3}</p></div><div id="comments">{comments}</div></body>') == LONG * 3
 
 
+def test_parts_that_are_no_article_go_wherever_they_stand():
+    story, long = f"<h1>Head</h1><p>{LONG * 3}</p>", LONG * 3
+    comments = "".join(f'<article class="comment-body"><p>{long}</p></article>' for _ in range(9))
+    want = f"Head\n{long}"
+    for tag in ("main", "article"):
+        for part in (f'<div id="comments">{comments}</div>', f'<ol class="comment-list"><li><p>{long}</p></li></ol>',
+                     f'<div itemtype="https://schema.org/Comment" itemscope><p>{long}</p></div>', f'<div class="cookie-notice"><p>{long}</p></div>',
+                     f'<div class="sidebar"><p>{long}</p></div>', f'<form><p>{long}</p><input></form>', f'<div class="related-links"><a href=/a>{long}</a></div>'):
+            assert main_text(f"<body><{tag}>{story}{part}</{tag}></body>") == want, (tag, part)
+    assert main_text(f'<body><div>{story}</div><div id="comments">{comments}</div></body>') == want
+    assert main_text(f'<body><article>{story}</article><div id="comments">{comments}</div></body>') == want
+
+
+def test_linked_lists_and_short_articles_stay():
+    links = "".join(f"<li><a href=/{i}>Part {i}</a></li>" for i in range(5))
+    assert main_text(f"<nav><a href=/>Home</a></nav><article><h1>Head</h1><p>{LONG}</p><ul>{links}</ul></article>").split("\n")[2:] == [f"Part {i}" for i in range(5)]
+    for tag in ("article", "main", "div"):
+        assert main_text(f"<body><nav><a href=/>Home</a></nav><{tag}><h1>Title</h1><p>Short news.</p></{tag}><footer>Imprint</footer></body>") == "Title\nShort news."
+
+
+def test_names_about_a_page_and_other_attributes_say_nothing():
+    page = '<div class="has-comments category-cookies" data-state="hidden" title="hidden gems"><h2 id="comments">Head</h2><p>{0}</p></div>'
+    assert main_text(page.format(LONG)) == f"Head\n{LONG}"
+
+
 def test_odd_pages(spark):
     rows = [(1, None, 1), (2, "", 1), (3, "<p", 1), (4, f"<article><p>{LONG}</article", 1), (4, "no markup, but a < b", 1), (None, "<!-- " + LONG, 1),
             (5, "<a href=\"" * 3000, 1), (6, "<article>" + f"<p>{LONG}</p><p>x</p>" * 5000, 1)]
