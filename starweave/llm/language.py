@@ -18,13 +18,10 @@ from pyspark.sql import functions as F
 from starweave.llm.batches import blocks, free_name, utf8
 from starweave.llm.quality import fold
 
-#: Labelled text behind each automaton: so many documents, the first bytes of each.
-SAMPLE_DOCUMENTS = 64
-SAMPLE_BYTES = 600
 #: Symbols that are parsed without a break; a longer text is parsed as several stretches.
 STRETCH = 256
 UNDETERMINED = "und"
-_NEW_PHRASE = 1 << 29
+_PAD = 1  # no folded byte has this value
 
 
 def _fold_bytes() -> np.ndarray:
@@ -78,34 +75,62 @@ def suffix_automaton(text: bytes) -> list[dict[int, int]]:
     return follow
 
 
+def pack_arcs(follow: list[dict[int, int]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(base, owner, target)``: the arc of a state for symbol c is at ``base[state] + c`` if the state owns that place.
+
+    The rows of all states share one array. States with several arcs take the first places where all of
+    them fit; those with one arc, by far the most, then fill the gaps.
+    """
+    arcs = sum(map(len, follow))
+    owner = np.full(4 * arcs + 1024, -1, np.int32)
+    target, base = np.zeros_like(owner), np.zeros(len(follow), np.int32)
+    taken = bytearray(len(owner))
+    branching = sorted((s for s, row in enumerate(follow) if len(row) > 1), key=lambda s: -len(follow[s]))
+    at, size = 0, 0
+    for state in branching:
+        row = follow[state]
+        if len(row) != size:
+            at, size = 0, len(row)  # smaller rows may fit where larger ones did not
+        while any(taken[at + c] for c in row):
+            at += 1
+        if at + 512 > len(taken):
+            taken.extend(bytes(len(taken)))
+            owner, target = np.r_[owner, np.full_like(owner, -1)], np.r_[target, np.zeros_like(target)]
+        base[state] = at
+        for c, to in row.items():
+            taken[at + c], owner[at + c], target[at + c] = 1, state, to
+    single = [(s, *next(iter(row.items()))) for s, row in enumerate(follow) if len(row) == 1]
+    if single:
+        state, symbol, to = np.array(single, np.int32).T
+        free = np.flatnonzero(np.frombuffer(taken, np.uint8)[256:] == 0)[: len(state)] + 256
+        base[state], owner[free], target[free] = free - symbol, state, to
+    end = max(int(np.flatnonzero(owner >= 0).max(initial=0)), int(base.max())) + 256
+    return base, np.r_[owner, np.full(256, -1, np.int32)][:end], np.r_[target, np.zeros(256, np.int32)][:end]
+
+
 class CrossParser:
-    """The automata of all languages in one table of transitions.
+    """The automata of all languages, with their arcs packed into common arrays.
 
-    A cell holds the next state's offset. Where a match cannot go on, it holds the state after a new
-    phrase has begun with the symbol, and the number of phrases that ended.
+    A language takes about 30 bytes for each byte of its labelled text. Where a match cannot go on, a
+    phrase ends and the next begins with the symbol. A symbol that a language lacks is a phrase by itself.
     """
 
     def __init__(self, texts: dict[str, bytes]):
         self.languages = sorted(texts)
-        automata = [suffix_automaton(texts[name]) for name in self.languages]
-        used = np.unique(np.frombuffer(b"".join(texts.values()), np.uint8))
-        self.column = np.full(256, 1, np.int32)
-        self.column[used] = np.arange(2, len(used) + 2)
-        self.width = len(used) + 2  # column 0 pads stretches, column 1 is for symbols no language has
-        states = np.r_[0, np.cumsum([len(a) for a in automata])]
-        self.start = (states[:-1] * self.width).astype(np.int32)
-        self.table = np.empty((states[-1], self.width), np.int32)
-        for first, start, follow in zip(states, self.start, automata, strict=False):
-            part = self.table[first : first + len(follow)]
-            part[:] = start | 2 * _NEW_PHRASE  # a symbol the language lacks ends a phrase and is one itself
-            part[0] = start | _NEW_PHRASE
+        self.start = np.zeros((len(texts), 1), np.int32)
+        self.first = np.zeros((len(texts), 256), np.int32)  # state after a new phrase has begun with a symbol
+        self.lacks = np.ones((len(texts), 256), np.int32)
+        self.lacks[:, _PAD] = 0
+        packed, states, places = [], 0, 0
+        for i, name in enumerate(self.languages):
+            follow = suffix_automaton(texts[name])
+            base, owner, target = pack_arcs(follow)
+            packed.append((base + places, np.where(owner < 0, -1, owner + states), target + states))
+            self.start[i] = self.first[i] = states
             for c, to in follow[0].items():
-                part[:, self.column[c]] = (start + to * self.width) | _NEW_PHRASE
-            for state, arcs in enumerate(follow):
-                for c, to in arcs.items():
-                    part[state, self.column[c]] = start + to * self.width
-            part[:, 0] = start
-        self.table = self.table.ravel()
+                self.first[i, c], self.lacks[i, c] = to + states, 0
+            states, places = states + len(base), places + len(owner)
+        self.base, self.owner, self.target = (np.concatenate(part).astype(np.int32) for part in zip(*packed, strict=True))
 
     def phrases(self, offsets: np.ndarray, data: np.ndarray) -> np.ndarray:
         """Phrases that each text (row) needs in each language (column)."""
@@ -114,26 +139,34 @@ class CrossParser:
         sizes = np.bincount(text, minlength=n)
         lanes = -(-sizes // STRETCH)
         begin, lane = np.cumsum(sizes) - sizes, np.cumsum(lanes) - lanes
-        grid = np.zeros((int(lanes.sum()), STRETCH), np.int32)
-        grid.ravel()[lane[text] * STRETCH + np.arange(len(own)) - begin[text]] = self.column[own]
-        state = np.repeat(self.start[:, None], len(grid), axis=1)
+        grid = np.full((int(lanes.sum()), STRETCH), _PAD, np.uint8)
+        grid.ravel()[lane[text] * STRETCH + np.arange(len(own)) - begin[text]] = own
+        state = np.repeat(self.start, len(grid), axis=1)
         count = np.zeros_like(state)
         for step in np.ascontiguousarray(grid.T):
-            state = self.table.take(state + step)
-            count += state >> 29
-            state &= _NEW_PHRASE - 1
+            place = self.base.take(state) + step
+            ends = self.owner.take(place) != state
+            count += ends & (state != self.start)
+            count += self.lacks.take(step, axis=1)
+            state = np.where(ends, self.first.take(step, axis=1), self.target.take(place))
+        count += state != self.start
         owner = np.repeat(np.arange(n), lanes)
         return np.stack([np.bincount(owner, c, n) for c in count], axis=1)
 
 
-def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang", id: str = "doc_id") -> dict[str, bytes]:
-    """Labelled text of each language: the beginnings of ``SAMPLE_DOCUMENTS`` documents, chosen by hash."""
+def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang", id: str = "doc_id", documents: int = 64,
+                    sample_bytes: int = 600) -> dict[str, bytes]:
+    """Labelled text of each language: ``sample_bytes`` of up to ``documents`` documents.
+
+    The documents, and the place in each, are chosen by a hash of the id.
+    """
     known = docs.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
     pick = F.xxhash64(F.col(id), F.lit("language sample"))
-    chosen = known.groupBy(F.col(lang), F.pmod(pick, F.lit(SAMPLE_DOCUMENTS)).alias("part")).agg(F.min(pick).alias("pick"))
+    place = F.pmod(F.xxhash64(pick), F.greatest(F.octet_length(text) - sample_bytes, F.lit(0)) + 1) + 1
+    chosen = known.groupBy(F.col(lang), F.pmod(pick, F.lit(documents)).alias("part")).agg(F.min(pick).alias("pick"))
     chosen = chosen.select(F.col(lang).alias("name"), "pick")
     rows = (known.join(F.broadcast(chosen), (F.col(lang) == F.col("name")) & (pick == F.col("pick")))
-            .select("name", "pick", F.substring(utf8(text), 1, SAMPLE_BYTES).alias("sample")).distinct().collect())
+            .select("name", "pick", F.substring(utf8(text), place.cast("int"), F.lit(sample_bytes)).alias("sample")).distinct().collect())
     texts: dict[str, bytes] = {}
     for row in sorted(rows):
         data = np.frombuffer(bytes(row.sample), np.uint8)
@@ -151,11 +184,13 @@ def with_language(docs: DataFrame, texts: dict[str, bytes], text: str = "text")
     gets a trailing underscore.
     """
     name, score, found = (free_name(docs, n) for n in ("lang_pred", "score", "language_found"))
-    shared = docs.sparkSession.sparkContext.broadcast(texts)
+    if not texts:
+        return docs.select("*", F.lit(UNDETERMINED).alias(name), F.lit(0.0).alias(score))
+    shared = docs.sparkSession.sparkContext.broadcast(CrossParser(texts))
 
     @F.arrow_udf("lang string, score double")
     def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        parser = CrossParser(shared.value)
+        parser = shared.value
         for batch in batches:
             best, sure = [np.zeros(0, np.int64)], [np.zeros(0)]
             for _, _, offsets, data in blocks(batch, 2 << 20):
@@ -165,9 +200,7 @@ def with_language(docs: DataFrame, texts: dict[str, bytes], text: str = "text")
             names = pa.array(parser.languages, pa.string()).take(pa.array(np.concatenate(best)))
             yield pa.StructArray.from_arrays([names, pa.array(np.concatenate(sure))], ["lang", "score"])
 
-    readable = F.coalesce(docs[text].rlike(r"\p{L}"), F.lit(False)) & F.lit(bool(texts))
-    if not texts:
-        return docs.select("*", F.lit(UNDETERMINED).alias(name), F.lit(0.0).alias(score))
+    readable = F.coalesce(docs[text].rlike(r"\p{L}"), F.lit(False))
     result = docs.withColumn(found, identify(utf8(docs[text])))
     return result.select(*[result[c] for c in docs.columns],
                          F.when(readable, F.col(found)["lang"]).otherwise(UNDETERMINED).alias(name),

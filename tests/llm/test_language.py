@@ -27,9 +27,20 @@ def test_phrases_equal_a_plain_parse():
     for t, row in zip(texts, got, strict=True):
         own = symbols(np.array([0, len(t)]), np.frombuffer(t, np.uint8))[0].tobytes()
         parts = [own[i:i + STRETCH] for i in range(0, len(own), STRETCH)]
-        # The last phrase of a stretch is counted only once it has ended.
-        for count, name in zip(row, "xy", strict=True):
-            assert abs(count - sum(plain_phrases(p, references[name]) for p in parts)) <= len(parts)
+        assert list(row) == [sum(plain_phrases(p, references[name]) for p in parts) for name in "xy"]
+
+
+def test_a_hundred_languages():
+    rng = random.Random(2)
+    texts = {}
+    for i in range(100):
+        words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(2, 7))) for _ in range(300)]
+        texts[f"l{i:02}"] = [" ".join(rng.choices(words, k=k)).encode().replace(b" ", b"\0") for k in (1200, 40)]
+    parser = CrossParser({name: t[0] for name, t in texts.items()})
+    new = [texts[name][1] for name in parser.languages]
+    count = parser.phrases(np.r_[0, np.cumsum([len(t) for t in new])], np.frombuffer(b"".join(new), np.uint8))
+    assert list(count.argmin(axis=1)) == list(range(100))
+    assert sum(a.nbytes for a in (parser.base, parser.owner, parser.target)) < 40 * sum(len(t[0]) for t in texts.values())
 
 
 def test_odd_rows(spark):
