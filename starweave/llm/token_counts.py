@@ -19,6 +19,8 @@ from starweave.llm.batches import free_name, utf8
 
 #: Merged words that a task remembers; beyond it the memory starts afresh.
 REMEMBERED = 400_000
+#: Longer words are merged each time. In scripts without spaces a "word" can be a whole paragraph.
+LONGEST_REMEMBERED = 40
 LIMIT = 4096
 SPACE = "▁"
 
@@ -49,10 +51,12 @@ class WordCounts(dict):
         super().__init__(dict.fromkeys(whole, 1))
 
     def __missing__(self, word: str) -> int:
-        if len(self) > REMEMBERED:
-            self.clear()
-            self.update(dict.fromkeys(self.whole, 1))
-        self[word] = n = len(self.encode(word))
+        n = len(self.encode(word))
+        if len(word) <= LONGEST_REMEMBERED:
+            if len(self) > REMEMBERED:
+                self.clear()
+                self.update(dict.fromkeys(self.whole, 1))
+            self[word] = n
         return n
 
     def of_text(self, text: str) -> int:
