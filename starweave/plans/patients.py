@@ -14,9 +14,9 @@ import secrets
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starweave.functions.parse import micros_between, month_start, read_date, read_money, read_timestamp
+from starweave.functions.parse import micros_between, month_start, read_date, read_money, read_timestamp, read_whole_number
 from starweave.functions.rows import all_present, differs_null_safe
-from starweave.functions.sql_text import CURRENT_VISITS_SQL, date_sql, money_sql, timestamp_sql
+from starweave.functions.sql_text import CURRENT_VISITS_SQL, date_sql, money_sql, timestamp_sql, whole_number_sql
 from starweave.plans.visit_model import current_visits_for, load_extract
 
 DAY = 86_400_000_000
@@ -132,6 +132,46 @@ SELECT patient_id, primary_diagnosis_code, min(t) AS started, max(t) AS ended, c
 """
 
 
+#: Days after which any period ends, from about the year 0 to the year 9999.
+LONGEST_PERIOD = 3_652_059
+#: Days of the stretches in which periods of a patient are compared.
+STRETCH_DAYS = 366
+
+
+def concurrent_prescriptions(spark: SparkSession, root: str) -> DataFrame:
+    """Drugs that the same patients take on the same days: how many patients, and on how many days in all.
+
+    A patient's periods of one drug are merged first, so each day counts once and no period is unrolled into days. Then
+    periods meet within one patient and stretch of time only."""
+    day, days = F.unix_date(F.to_date(read_timestamp("visit_datetime"))), read_whole_number("prescription_duration_days")
+    ids = ["patient_id", "prescription_drug_name"]
+    visits = current_visits_for(spark, root).where(all_present([*ids, "prescription_id"])).select(*ids, day.alias("first"), days.alias("days"))
+    taken = visits.where("first IS NOT NULL AND days >= 1").groupBy(*ids, "first").agg(
+        (F.col("first") + F.least(F.max("days"), F.lit(LONGEST_PERIOD)) - 1).alias("last"))
+    order = Window.partitionBy(*ids).orderBy("first")
+    begins = F.coalesce(F.col("first") > F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(True))
+    periods = (taken.withColumn("begins", begins.cast("int")).withColumn("period", F.sum("begins").over(order))
+               .groupBy(*ids, "period").agg(F.min("first").alias("first"), F.max("last").alias("last")))
+    stretch = F.explode(F.sequence(F.floor(F.col("first") / STRETCH_DAYS), F.floor(F.col("last") / STRETCH_DAYS)))
+    parts = periods.select(*ids, "first", "last", stretch.alias("stretch")).select(
+        "patient_id", "stretch", F.col("prescription_drug_name").alias("drug"), F.greatest("first", F.col("stretch") * STRETCH_DAYS).alias("first"),
+        F.least("last", (F.col("stretch") + 1) * STRETCH_DAYS - 1).alias("last"))
+    a, b = (parts.toDF("patient_id", "stretch", f"drug_{x}", f"first_{x}", f"last_{x}") for x in "ab")
+    both = a.join(b, ["patient_id", "stretch"]).where("drug_a < drug_b AND first_a <= last_b AND first_b <= last_a")
+    shared = F.least("last_a", "last_b") - F.greatest("first_a", "first_b") + 1
+    return (both.groupBy("drug_a", "drug_b", "patient_id").agg(F.sum(shared).alias("days"))
+            .groupBy("drug_a", "drug_b").agg(F.count(F.lit(1)).alias("patients"), F.sum("days").alias("patient_days")))
+
+
+CONCURRENT_PRESCRIPTIONS_SQL = f"""
+WITH v AS (SELECT patient_id, prescription_drug_name AS drug, CAST({_VT} AS DATE) AS d, {whole_number_sql('prescription_duration_days')} AS n
+           FROM ({CURRENT_VISITS_SQL}) WHERE patient_id IS NOT NULL AND prescription_id IS NOT NULL AND prescription_drug_name IS NOT NULL),
+t AS (SELECT DISTINCT patient_id, drug, d + CAST(unnest(range(n)) AS INT) AS d FROM v WHERE d IS NOT NULL AND n >= 1)
+SELECT a.drug AS drug_a, b.drug AS drug_b, count(DISTINCT a.patient_id) AS patients, count(*) AS patient_days
+FROM t a JOIN t b ON a.patient_id = b.patient_id AND a.d = b.d AND a.drug < b.drug GROUP BY a.drug, b.drug
+"""
+
+
 # --- sharing and dashboards --------------------------------------------------------------------------
 
 def pseudonym(id: str, secret: str) -> Column:

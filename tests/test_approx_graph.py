@@ -5,6 +5,7 @@ import math
 import pytest
 
 import oracle
+from conftest import extract_rows
 from starweave.plans import extras
 
 
@@ -18,6 +19,13 @@ def test_patient_estimates_within_five_percent(spark, data_dir, folder):
         assert abs(got[clinic] - true) <= 0.05 * true, clinic
 
 
+def test_small_clinics_are_counted_exactly(spark, tmp_path):
+    rows = [{"visit_id": str(i), "clinic_name": f"c{i % 500}", "patient_id": str(i % 7500)} for i in range(9000)]
+    extract_rows(spark, rows + [{"visit_id": "x", "clinic_name": "none"}]).write.parquet(f"{tmp_path}/visit_extract.parquet")
+    got = {r.clinic_name: r.patients_estimate for r in extras.approx_patients_by_clinic(spark, str(tmp_path)).collect()}
+    assert got == {f"c{i}": 15.0 for i in range(500)} | {"none": 0.0}
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_quantiles_within_rank_error(spark, data_dir, folder):
     root = f"{data_dir}/{folder}"

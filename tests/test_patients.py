@@ -8,7 +8,7 @@ import oracle
 import pytest
 from conftest import extract_rows
 
-from starweave.plans.patients import DEIDENTIFIED_VALUES_SQL, care_episodes, deidentify_visits
+from starweave.plans.patients import DEIDENTIFIED_VALUES_SQL, care_episodes, concurrent_prescriptions, deidentify_visits
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -26,6 +26,14 @@ def test_shared_visits_keep_patients_apart_and_linked(spark, data_dir, folder):
         deidentify_visits(spark, root, "")
 
 
+def test_drugs_taken_on_the_same_days(spark, tmp_path):
+    taken = [("a", "2023-12-20", "10"), ("a", "2023-12-25", "10"), ("a", "2023-12-24", "2"), ("b", "2024-01-03", "400.0"), ("c", "2024-01-04", "1"),
+             ("c", "2023-12-19", "1"), ("d", "2023-12-20", "0"), ("d", "2023-12-20", "1.5"), ("e", "2400-01-01", "9" * 18)]
+    extract_rows(spark, [{"visit_id": str(i), "patient_id": "p", "prescription_id": str(i), "prescription_drug_name": drug, "visit_datetime": day,
+                          "prescription_duration_days": days} for i, (drug, day, days) in enumerate(taken)]).write.parquet(f"{tmp_path}/visit_extract.parquet")
+    assert {tuple(r) for r in concurrent_prescriptions(spark, str(tmp_path)).collect()} == {("a", "b", 1, 1), ("b", "c", 1, 1)}
+
+
 def test_episodes_end_after_the_gap(spark, tmp_path):
     times = ["2023-01-01 10:00:00", "2023-01-01 23:00:00", "2023-01-03 23:00:00", "2023-01-05 23:00:01", "2023-01-05 23:00:01"]
     extract_rows(spark, [{"visit_id": str(i), "patient_id": "p", "primary_diagnosis_code": "D", "visit_datetime": t, "billing_total_charge": "1.10"}
