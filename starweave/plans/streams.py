@@ -1,18 +1,21 @@
 """Streaming jobs over a data folder: the extract (or the delivery list) replayed in arrival order.
 
-Each job stages the table as an arrival-ordered landing folder, runs its streaming query with an
-``availableNow`` trigger until every slice is consumed and returns the maintained table. With a
-real landing folder the same ``start_*`` functions run continuously.
+Each job lets the table arrive in a landing folder slice by slice. After each slice its streaming query resumes from
+its checkpoint with an ``availableNow`` trigger and takes the slice as one batch. The maintained table is returned. With
+a real landing folder the same ``start_*`` functions run continuously.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from starweave.plans.visit_model import load_extract
 from starweave.session import work_folder
 from starweave.sources.extract import ARRIVAL_COLUMN, read_table
-from starweave.sources.replay import stage_arrivals
+from starweave.sources.replay import arrival_slices
 from starweave.streaming.changelog import run_to_end
 from starweave.streaming.clinic_days import daily_clinic_table, start_daily_clinic_visits
 from starweave.streaming.deliveries import processed_files, start_csv_deliveries
@@ -30,8 +33,8 @@ def stream_star_maintenance(spark: SparkSession, root: str, batches: int = DEFAU
     from starweave.sources.csv_sink import published_table
     from starweave.streaming.star import published_counts, start_star_maintenance
     folder = work_folder(spark, "stream_star_maintenance")
-    run_to_end(start_star_maintenance(replay_extract(spark, root, folder, batches), VISIT_MODEL, f"{folder}/out",
-                                      f"{folder}/checkpoint"))
+    replay_extract(spark, root, folder, lambda stream: start_star_maintenance(
+        stream, VISIT_MODEL, f"{folder}/out", f"{folder}/checkpoint"), batches)
     counts = published_counts(spark, VISIT_MODEL, f"{folder}/out")
     parts = [spark.createDataFrame([(d.table,) for d in VISIT_MODEL.generated], "table_name string")
              .select("table_name", F.lit(None).cast("bigint").alias("max_id"))]
@@ -45,32 +48,35 @@ def stream_star_maintenance(spark: SparkSession, root: str, batches: int = DEFAU
     return counts.join(ids, "table_name", "left")
 
 
-def replay_extract(spark: SparkSession, root: str, folder: str, batches: int = DEFAULT_BATCHES,
-                   columns: list[str] | None = None) -> DataFrame:
-    """Stage the extract under ``folder/landing`` and open it as a stream, one slice per batch.
+def replay(table: DataFrame, arrival: str, landing: str, start: Callable[[DataFrame], StreamingQuery], batches: int) -> None:
+    """Let the rows of ``table`` arrive in the folder ``landing`` in ``batches`` slices, and run the query that ``start``
+    makes of the folder's stream to its end after each."""
+    for rows in arrival_slices(table, arrival, batches):
+        rows.write.mode("append").parquet(landing)
+        run_to_end(start(table.sparkSession.readStream.schema(table.schema).parquet(landing)))
+
 
-    With ``columns`` only those columns (and the arrival time) are staged and streamed."""
+def replay_extract(spark: SparkSession, root: str, folder: str, start: Callable[[DataFrame], StreamingQuery],
+                   batches: int = DEFAULT_BATCHES, columns: list[str] | None = None) -> None:
+    """Replay the extract through ``folder/landing``; with ``columns`` only those and the arrival time."""
     extract = load_extract(spark, root)
     if columns:
         extract = extract.select(*[c for c in columns if c != ARRIVAL_COLUMN], ARRIVAL_COLUMN)
-    stage_arrivals(extract, ARRIVAL_COLUMN, f"{folder}/landing", batches)
-    return (spark.readStream.schema(extract.schema).option("maxFilesPerTrigger", 1)
-            .parquet(f"{folder}/landing/slice=*/*.parquet"))
+    replay(extract, ARRIVAL_COLUMN, f"{folder}/landing", start, batches)
 
 
 def stream_visit_upsert(spark: SparkSession, root: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
     """Upsert the arriving extract into the current-visit table; returns the final table."""
     folder = work_folder(spark, "stream_visit_upsert")
-    run_to_end(start_visit_upsert(replay_extract(spark, root, folder, batches), f"{folder}/table", f"{folder}/checkpoint"))
+    replay_extract(spark, root, folder, lambda stream: start_visit_upsert(stream, f"{folder}/table", f"{folder}/checkpoint"), batches)
     return current_visit_table(spark, f"{folder}/table")
 
 
 def stream_patient_status(spark: SparkSession, root: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
     """Maintain each patient's latest visit time and status; returns the final table."""
     folder = work_folder(spark, "stream_patient_status")
-    stream = replay_extract(spark, root, folder, batches, ["patient_id", "visit_datetime"])
-    run_to_end(start_patient_status(stream, f"{folder}/log",
-                                    f"{folder}/checkpoint"))
+    replay_extract(spark, root, folder, lambda stream: start_patient_status(stream, f"{folder}/log", f"{folder}/checkpoint"),
+                   batches, ["patient_id", "visit_datetime"])
     return patient_status_table(spark, f"{folder}/log")
 
 
@@ -78,9 +84,8 @@ def stream_daily_clinic_visits(spark: SparkSession, root: str, lateness_days: in
                                batches: int = DEFAULT_BATCHES) -> DataFrame:
     """Daily on-time visits and late rows per clinic; returns the final counts."""
     folder = work_folder(spark, "stream_daily_clinic_visits")
-    stream = replay_extract(spark, root, folder, batches, ["clinic_name", "visit_id", "visit_datetime"])
-    run_to_end(start_daily_clinic_visits(stream, f"{folder}/log",
-                                         f"{folder}/checkpoint", lateness_days * 86_400))
+    replay_extract(spark, root, folder, lambda stream: start_daily_clinic_visits(
+        stream, f"{folder}/log", f"{folder}/checkpoint", lateness_days * 86_400), batches, ["clinic_name", "visit_id", "visit_datetime"])
     return daily_clinic_table(spark, f"{folder}/log")
 
 
@@ -88,11 +93,9 @@ def stream_csv_deliveries(spark: SparkSession, root: str, batches: int = 2) -> D
     """Ingest delivered files in delivery order, each file once; returns the processed files."""
     folder = work_folder(spark, "stream_csv_deliveries")
     deliveries = read_table(spark, root, "extract_deliveries")
-    stage_arrivals(deliveries, "delivered_at", f"{folder}/landing", batches)
-    stream = (spark.readStream.schema(deliveries.schema).option("maxFilesPerTrigger", 1)
-              .parquet(f"{folder}/landing/slice=*/*.parquet"))
     lines = read_table(spark, root, "extract_csv_lines")
-    run_to_end(start_csv_deliveries(stream, lines, f"{folder}/out", f"{folder}/checkpoint"))
+    replay(deliveries, "delivered_at", f"{folder}/landing",
+           lambda stream: start_csv_deliveries(stream, lines, f"{folder}/out", f"{folder}/checkpoint"), batches)
     return processed_files(spark, f"{folder}/out")
 
 
