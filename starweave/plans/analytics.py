@@ -22,10 +22,11 @@ from starweave.session import use_utc
 from starweave.sources.extract import PROVIDER_KEY
 
 VT = timestamp_sql("visit_datetime")
+BILLED = ("billing_total_charge", "billing_amount_paid")
 
 
-def _current(spark: SparkSession, root: str) -> DataFrame:
-    return current_visits_for(spark, root)
+def _current(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    return current_visits_for(spark, root, columns)
 
 
 def _sum_money(col: str) -> F.Column:
@@ -36,7 +37,7 @@ def _sum_money(col: str) -> F.Column:
 
 def visits_by_clinic_month(spark: SparkSession, root: str) -> DataFrame:
     """Current visits and distinct patients per clinic and calendar month of the visit time."""
-    v = _current(spark, root).select("clinic_name", "patient_id", read_timestamp("visit_datetime").alias("t"))
+    v = _current(spark, root, "clinic_name", "patient_id", "visit_datetime").select("clinic_name", "patient_id", read_timestamp("visit_datetime").alias("t"))
     return (v.where(F.col("t").isNotNull())
             .groupBy("clinic_name", month_start("t").alias("month"))
             .agg(F.count(F.lit(1)).alias("visits"), F.count_distinct("patient_id").alias("patients")))
@@ -52,7 +53,7 @@ FROM v WHERE t IS NOT NULL GROUP BY ALL
 
 def visits_by_weekday_hour(spark: SparkSession, root: str) -> DataFrame:
     """Current visits per clinic by weekday (1 is Monday) and hour of the visit time, for staffing."""
-    v = _current(spark, root).select("clinic_name", read_timestamp("visit_datetime").alias("t"))
+    v = _current(spark, root, "clinic_name", "visit_datetime").select("clinic_name", read_timestamp("visit_datetime").alias("t"))
     return (v.where(F.col("t").isNotNull())
             .groupBy("clinic_name", (F.weekday("t") + 1).alias("weekday"), F.hour("t").alias("hour"))
             .agg(F.count(F.lit(1)).alias("visits")))
@@ -96,7 +97,7 @@ SELECT d, year(d), quarter(d), month(d), isoyear(d), week(d), isodow(d) FROM c
 
 def billing_by_payer(spark: SparkSession, root: str) -> DataFrame:
     """Billed and paid sums per insurance payer; NULL payer is the self-pay group."""
-    v = _current(spark, root)
+    v = _current(spark, root, "insurance_payer_name", *BILLED)
     return v.groupBy("insurance_payer_name").agg(
         F.count(F.lit(1)).alias("visits"),
         _sum_money("billing_total_charge").alias("billed"),
@@ -116,7 +117,7 @@ FROM cur GROUP BY insurance_payer_name
 
 def outstanding_balances(spark: SparkSession, root: str) -> DataFrame:
     """Patients whose total charges exceed their total payments over current visits."""
-    v = _current(spark, root).where(F.col("patient_id").isNotNull())
+    v = _current(spark, root, "patient_id", *BILLED).where(F.col("patient_id").isNotNull())
     agg = v.groupBy("patient_id").agg(
         F.count(F.lit(1)).alias("visits"),
         _sum_money("billing_total_charge").alias("billed"),
@@ -137,7 +138,7 @@ SELECT *, CAST(billed - paid AS DECIMAL(18,2)) AS balance FROM a WHERE billed -
 
 def payment_status_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Bills, billed and paid sums per billing month and payment status."""
-    v = _current(spark, root).withColumn("_d", read_date("billing_date")).where(F.col("_d").isNotNull())
+    v = _current(spark, root, "billing_date", "billing_payment_status", *BILLED).withColumn("_d", read_date("billing_date")).where(F.col("_d").isNotNull())
     return v.groupBy(month_start("_d").alias("month"), "billing_payment_status").agg(
         F.count(F.lit(1)).alias("bills"),
         _sum_money("billing_total_charge").alias("billed"),
@@ -157,7 +158,7 @@ FROM v WHERE d IS NOT NULL GROUP BY ALL
 
 def top_prescribed_drugs(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Drugs ranked by distinct prescriptions; the top ``k`` with ties kept."""
-    v = _current(spark, root).where(all_present(["prescription_id", "prescription_drug_name"]))
+    v = _current(spark, root, "prescription_id", "prescription_drug_name").where(all_present(["prescription_id", "prescription_drug_name"]))
     counts = v.groupBy("prescription_drug_name").agg(F.count_distinct("prescription_id").alias("prescriptions"))
     return top_k_with_ties(counts, "prescriptions", k).select("prescription_drug_name", "prescriptions", "rank")
 
@@ -173,7 +174,7 @@ SELECT * FROM r WHERE rank <= 10
 
 def lab_results_by_test(spark: SparkSession, root: str) -> DataFrame:
     """Orders, readable results and min/max/mean value per lab test and unit."""
-    v = (_current(spark, root).where(F.col("lab_order_id").isNotNull())
+    v = (_current(spark, root, "lab_order_id", "lab_test_code", "lab_result_units", "lab_result_value").where(F.col("lab_order_id").isNotNull())
          .withColumn("_x", read_number("lab_result_value")))
     return v.groupBy("lab_test_code", "lab_result_units").agg(
         F.count(F.lit(1)).alias("orders"), F.count("_x").alias("results"),
@@ -190,7 +191,7 @@ SELECT lab_test_code, lab_result_units, count(*) AS orders, count(x) AS results,
 
 def lab_turnaround_by_test(spark: SparkSession, root: str) -> DataFrame:
     """Hours from visit to lab result per test: mean, maximum and results dated before the visit."""
-    v = (_current(spark, root).where(F.col("lab_order_id").isNotNull())
+    v = (_current(spark, root, "lab_order_id", "lab_test_code", "lab_result_date", "visit_datetime").where(F.col("lab_order_id").isNotNull())
          .select("lab_test_code", read_timestamp("visit_datetime").alias("_v"),
                  read_timestamp("lab_result_date").alias("_r"))
          .where(F.col("_v").isNotNull() & F.col("_r").isNotNull())
@@ -213,7 +214,7 @@ SELECT lab_test_code, count(*) AS orders, avg(hrs) AS mean_hours, max(hrs) AS ma
 
 def diagnosis_frequency(spark: SparkSession, root: str) -> DataFrame:
     """Per diagnosis code: visits with it as primary, as secondary, and as both."""
-    v = _current(spark, root).select("primary_diagnosis_code", "secondary_diagnosis_code")
+    v = _current(spark, root, "primary_diagnosis_code", "secondary_diagnosis_code").select("primary_diagnosis_code", "secondary_diagnosis_code")
     p, s = F.col("primary_diagnosis_code"), F.col("secondary_diagnosis_code")
     codes = F.array_distinct(F.filter(F.array(p, s), lambda x: x.isNotNull()))
     e = v.select(p.alias("p"), s.alias("s"), F.explode(codes).alias("code"))
@@ -238,7 +239,7 @@ FROM c
 
 def top_diagnoses_per_department(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     """Per doctor department, the ``k`` most frequent primary diagnosis codes, ties kept."""
-    v = _current(spark, root).where(all_present([*PROVIDER_KEY, "primary_diagnosis_code"]))
+    v = _current(spark, root, *PROVIDER_KEY, "primary_diagnosis_code").where(all_present([*PROVIDER_KEY, "primary_diagnosis_code"]))
     counts = v.groupBy("doctor_department", "primary_diagnosis_code").agg(F.count(F.lit(1)).alias("visits"))
     return top_k_per_group(counts, ["doctor_department"], "visits", k)
 
@@ -257,7 +258,7 @@ SELECT * FROM r WHERE rank <= 3
 
 def provider_monthly_workload(spark: SparkSession, root: str) -> DataFrame:
     """Visits, distinct patients and distinct clinics per provider triple and month."""
-    v = (_current(spark, root).withColumn("_t", read_timestamp("visit_datetime"))
+    v = (_current(spark, root, *PROVIDER_KEY, "patient_id", "clinic_name", "visit_datetime").withColumn("_t", read_timestamp("visit_datetime"))
          .where(F.col("_t").isNotNull() & all_present(PROVIDER_KEY)))
     return v.groupBy(*PROVIDER_KEY, month_start("_t").alias("month")).agg(
         F.count(F.lit(1)).alias("visits"), F.count_distinct("patient_id").alias("patients"),
@@ -279,7 +280,7 @@ def room_utilization(spark: SparkSession, root: str) -> DataFrame:
     Two map-side-combined aggregations: per (room, day) and then per room; the busiest day is the
     smallest (-visits, day) pair, so ties go to the earliest date.
     """
-    v = (_current(spark, root).select("clinic_name", "room_number", read_timestamp("visit_datetime").alias("t"))
+    v = (_current(spark, root, "clinic_name", "room_number", "visit_datetime").select("clinic_name", "room_number", read_timestamp("visit_datetime").alias("t"))
          .where(F.col("t").isNotNull() & all_present(["clinic_name", "room_number"])))
     per_day = v.groupBy("clinic_name", "room_number", F.to_date("t").alias("day")).agg(
         F.count(F.lit(1)).alias("n"), F.min("t").alias("first"), F.max("t").alias("last"))
@@ -308,7 +309,7 @@ WHERE t IS NOT NULL AND b.rn = 1 GROUP BY clinic_name, room_number
 
 def patient_visit_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Each visit's previous visit of the same patient and the whole days since it."""
-    v = (_current(spark, root).select("patient_id", "visit_id", read_timestamp("visit_datetime").alias("visit_date"))
+    v = (_current(spark, root, "patient_id", "visit_datetime").select("patient_id", "visit_id", read_timestamp("visit_datetime").alias("visit_date"))
          .where(F.col("visit_date").isNotNull() & F.col("patient_id").isNotNull()))
     out = previous_in_order(v, "patient_id", "visit_date", "visit_id", "previous_visit_date")
     return out.select("patient_id", "visit_id", "visit_date", "previous_visit_date",
