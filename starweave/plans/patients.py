@@ -18,6 +18,7 @@ from starweave.functions.parse import micros_between, month_start, read_date, re
 from starweave.functions.rows import all_present, differs_null_safe
 from starweave.functions.sql_text import CURRENT_VISITS_SQL, date_sql, money_sql, timestamp_sql, whole_number_sql
 from starweave.plans.visit_model import current_visits_for, load_extract
+from starweave.sources.extract import PROVIDER_KEY
 
 DAY = 86_400_000_000
 _VT, _BILLED, _PAID = timestamp_sql("visit_datetime"), money_sql("billing_total_charge"), money_sql("billing_amount_paid")
@@ -56,7 +57,7 @@ FROM c WHERE us IS NOT NULL GROUP BY ALL
 
 def patient_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
     """Patients by the month of their first visit, and how many of them visit again each month after it."""
-    visits = current_visits_for(spark, root).select("patient_id", month_start(read_timestamp("visit_datetime")).alias("month"))
+    visits = current_visits_for(spark, root, ["patient_id", "visit_datetime"]).select("patient_id", month_start(read_timestamp("visit_datetime")).alias("month"))
     months = visits.dropna().distinct().withColumn("cohort", F.min("month").over(Window.partitionBy("patient_id")))
     since = F.months_between("month", "cohort").cast("int").alias("months_since")
     counts = months.groupBy("cohort", since).agg(F.count(F.lit(1)).alias("patients"))
@@ -78,7 +79,7 @@ def comorbidity_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Diagnosis codes that the same patients have, and how much more often than by chance.
 
     Each patient and code is one row before pairs are formed, so a patient gives at most the pairs of the code list."""
-    visits = current_visits_for(spark, root).where(F.col("patient_id").isNotNull())
+    visits = current_visits_for(spark, root, ["patient_id", "primary_diagnosis_code", "secondary_diagnosis_code"]).where(F.col("patient_id").isNotNull())
     has = visits.select("patient_id", F.explode(F.array("primary_diagnosis_code", "secondary_diagnosis_code")).alias("code")).dropna().distinct()
     patients = has.groupBy("code").agg(F.count(F.lit(1)).alias("n"))
     pairs = (has.withColumnRenamed("code", "code_a").join(has.withColumnRenamed("code", "code_b"), "patient_id").where("code_a < code_b")
@@ -109,7 +110,7 @@ def care_episodes(spark: SparkSession, root: str, gap: dt.timedelta = dt.timedel
     if gap < dt.timedelta(days=1):
         raise ValueError("the gap between episodes must be a day at least")
     who = ["patient_id", "primary_diagnosis_code"]
-    visits = current_visits_for(spark, root).select(
+    visits = current_visits_for(spark, root, [*who, "visit_datetime", "billing_total_charge", "billing_amount_paid"]).select(
         *who, read_timestamp("visit_datetime").alias("t"), read_money("billing_total_charge").alias("billed"), read_money("billing_amount_paid").alias("paid"))
     days = visits.where(all_present([*who, "t"])).groupBy(*who, F.to_date("t").alias("day")).agg(
         F.min("t").alias("first"), F.max("t").alias("last"), F.count(F.lit(1)).alias("visits"), F.sum("billed").alias("billed"), F.sum("paid").alias("paid"))
@@ -145,7 +146,7 @@ def concurrent_prescriptions(spark: SparkSession, root: str) -> DataFrame:
     periods meet within one patient and stretch of time only."""
     day, days = F.unix_date(F.to_date(read_timestamp("visit_datetime"))), read_whole_number("prescription_duration_days")
     ids = ["patient_id", "prescription_drug_name"]
-    visits = current_visits_for(spark, root).where(all_present([*ids, "prescription_id"])).select(*ids, day.alias("first"), days.alias("days"))
+    visits = current_visits_for(spark, root, [*ids, "prescription_id", "visit_datetime", "prescription_duration_days"]).where(all_present([*ids, "prescription_id"])).select(*ids, day.alias("first"), days.alias("days"))
     taken = visits.where("first IS NOT NULL AND days >= 1").groupBy(*ids, "first").agg(
         (F.col("first") + F.least(F.max("days"), F.lit(LONGEST_PERIOD)) - 1).alias("last"))
     order = Window.partitionBy(*ids).orderBy("first")
@@ -194,7 +195,7 @@ def deidentify_visits(spark: SparkSession, root: str, secret: str | None = None)
     if secret == "":
         raise ValueError("an empty secret protects nothing")
     first, rest = SHARED_COLUMNS[:3], SHARED_COLUMNS[3:]
-    return current_visits_for(spark, root).select(
+    return current_visits_for(spark, root, ["patient_id", "patient_date_of_birth", "visit_datetime", *SHARED_COLUMNS]).select(
         pseudonym("patient_id", secret or secrets.token_hex(32)).alias("patient_key"), F.year(read_date("patient_date_of_birth")).alias("birth_year"),
         *first, F.year(read_timestamp("visit_datetime")).alias("visit_year"), *rest)
 
@@ -212,7 +213,7 @@ def visit_cube(spark: SparkSession, root: str) -> DataFrame:
     """Visits, patients and money for every combination of clinic, department, payer and month, with all subtotals.
 
     Visits are summed by all four and the patient first; subtotals are made from those sums, with a patient counted once each."""
-    visits = current_visits_for(spark, root).select(
+    visits = current_visits_for(spark, root, ["clinic_name", "room_number", *PROVIDER_KEY, "insurance_payer_name", "visit_datetime", "patient_id", "billing_total_charge", "billing_amount_paid"]).select(
         F.when(F.col("room_number").isNotNull(), F.col("clinic_name")).alias("clinic_name"),
         F.when(all_present(["doctor_name", "doctor_title"]), F.col("doctor_department")).alias("doctor_department"), "insurance_payer_name",
         month_start(read_timestamp("visit_datetime")).alias("month"), "patient_id",
