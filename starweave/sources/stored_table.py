@@ -46,20 +46,21 @@ class KeyedTable:
         """All rows of the table."""
         return self._read(list(self._state()["parts"].values()))
 
-    def merge(self, batch: DataFrame, pick: Callable[[DataFrame], DataFrame]) -> list[str]:
-        """Merge ``batch`` in; returns the parts rewritten. ``pick`` keeps one of several rows with the same key."""
+    def merge(self, batch: DataFrame, pick: Callable[[DataFrame, Sequence[str]], DataFrame]) -> list[str]:
+        """Merge ``batch`` in; returns the parts rewritten.
+
+        ``pick(rows, within)`` keeps one of several rows with the same key. The columns ``within`` follow from the key, and
+        rows that are equal in them are already in one task, so rows move between tasks once in a merge."""
         run, state = uuid.uuid4().hex, self._state()
         parts, folder = state["parts"], f"data/{run}"
-
-        def write(rows: DataFrame, name: str) -> dict[str, str]:
-            bucket = F.pmod(F.xxhash64(self.key), F.lit(state["buckets"])).cast("int")
-            rows.withColumn("part", bucket).repartition("part").write.partitionBy("part").parquet(f"{self.root}/{folder}/{name}")
-            return {n.removeprefix("part="): f"{folder}/{name}/{n}" for n in names(self.spark, f"{self.root}/{folder}/{name}") if n.startswith("part=")}
-
-        new = write(pick(batch.select(*self.schema.names)), "batch")
-        old = [parts[b] for b in new if b in parts]
-        if old:
-            new = write(pick(self._read(old).unionByName(self._read(list(new.values())))), "merged")
+        bucket = F.pmod(F.xxhash64(self.key), F.lit(state["buckets"])).cast("int")
+        rows = batch.select(*self.schema.names)
+        if parts:
+            old = [parts[str(r.part)] for r in rows.select(bucket.alias("part")).distinct().collect() if str(r.part) in parts]
+            rows = self._read(old).unionByName(rows)
+        dealt = rows.withColumn("part", bucket).repartitionById(state["buckets"], "part")
+        pick(dealt, ["part"]).write.partitionBy("part").parquet(f"{self.root}/{folder}")
+        new = {n.removeprefix("part="): f"{folder}/{n}" for n in names(self.spark, f"{self.root}/{folder}") if n.startswith("part=")}
         if new:
             advance(self.spark, self.root, run, json.dumps({"buckets": state["buckets"], "parts": parts | new}))
         return sorted(new)

@@ -5,6 +5,7 @@ import random
 
 import pytest
 from conftest import extract_rows
+from pyspark.sql import functions as F
 
 from starweave.plans.visit_model import current_visits, stored_visits
 from starweave.sources import stored_table
@@ -61,3 +62,10 @@ def test_registry_keeps_ids(spark, tmp_path):
     assert registry.extend(keys([("a", "1")])) == 0
     assert sorted(map(tuple, registry.read().collect())) == [(1, "b", "1"), (2, "d", "9"), (3, "a", "0"), (4, "a", "1")]
     assert KeyRegistry(spark, str(tmp_path), ("clinic", "room"), "id").members == 4
+
+
+def test_a_merge_moves_rows_once(spark):
+    """Rows that are dealt by a column that follows from the key stay in their tasks."""
+    dealt = arrivals(spark, [("v1", "1", 1)]).withColumn("part", F.length("visit_id")).repartitionById(4, "part")
+    plan = current_visits(dealt, ["part"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
