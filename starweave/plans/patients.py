@@ -212,7 +212,9 @@ CUBE = ("clinic_name", "doctor_department", "insurance_payer_name", "month")
 def visit_cube(spark: SparkSession, root: str) -> DataFrame:
     """Visits, patients and money for every combination of clinic, department, payer and month, with all subtotals.
 
-    Visits are summed by all four and the patient first; subtotals are made from those sums, with a patient counted once each."""
+    Visits are summed by all four and the patient first; subtotals are made from those sums, with a patient counted once each.
+    The sums are dealt by patient before they are repeated for the 16 kinds of subtotals, so the repeated rows stay in their
+    task. As they take 16 times the room there, more and smaller tasks than usual hold them."""
     visits = current_visits_for(spark, root, ["clinic_name", "room_number", *PROVIDER_KEY, "insurance_payer_name", "visit_datetime", "patient_id", "billing_total_charge", "billing_amount_paid"]).select(
         F.when(F.col("room_number").isNotNull(), F.col("clinic_name")).alias("clinic_name"),
         F.when(all_present(["doctor_name", "doctor_title"]), F.col("doctor_department")).alias("doctor_department"), "insurance_payer_name",
@@ -220,6 +222,7 @@ def visit_cube(spark: SparkSession, root: str) -> DataFrame:
         read_money("billing_total_charge").alias("billed"), read_money("billing_amount_paid").alias("paid"))
     sums = [F.sum(c).alias(c) for c in ("visits", "billed", "paid")]
     finest = visits.withColumn("visits", F.lit(1)).groupBy(*CUBE, "patient_id").agg(*sums)
+    finest = finest.repartition(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), "patient_id")
     subsets = [s for n in range(len(CUBE) + 1) for s in itertools.combinations(CUBE, n)]
     groups = F.array(*[F.struct(F.lit(",".join(s)).alias("grouped_by"), *[
         F.when(F.lit(c in s), F.col(c)).alias(c) for c in CUBE]) for s in subsets])

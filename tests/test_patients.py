@@ -8,7 +8,7 @@ import oracle
 import pytest
 from conftest import extract_rows
 
-from starweave.plans.patients import DEIDENTIFIED_VALUES_SQL, care_episodes, concurrent_prescriptions, deidentify_visits
+from starweave.plans.patients import DEIDENTIFIED_VALUES_SQL, care_episodes, concurrent_prescriptions, deidentify_visits, visit_cube
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -43,3 +43,11 @@ def test_episodes_end_after_the_gap(spark, tmp_path):
         (times[0], times[2], 3, "3.30", "0.00"), (times[3], times[4], 2, "2.20", "0.00")]
     with pytest.raises(ValueError, match="day"):
         care_episodes(spark, str(tmp_path), dt.timedelta(hours=1))
+
+
+def test_cube_repeats_rows_within_their_task(spark, tmp_path):
+    """Subtotals by patient are made where the patient's rows are; only finished subtotals move. One made-up visit."""
+    extract_rows(spark, [{"visit_id": "v", "patient_id": "p"}]).write.parquet(f"{tmp_path}/visit_extract.parquet")
+    plan = visit_cube(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    moves = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(moves) == 3 and not any("grouped_by" in m and "patient_id" in m for m in moves)
