@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starweave.functions.parse import read_timestamp, whole_days_between
-from starweave.functions.rows import all_present, fold_text
+from starweave.functions.rows import all_present, digest, fold_text
 from starweave.functions.sql_text import timestamp_sql
 from starweave.plans.visit_model import GENERATED, NATURAL, load_extract, visit_star_for
 from starweave.session import written
@@ -148,12 +148,14 @@ def _kept_columns() -> list[tuple[str, str, tuple[str, ...], bool]]:
 
 
 def conflicting_key_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Ids whose source rows carry more than one version of the columns their table keeps."""
+    """Ids whose source rows carry more than one version of the columns their table keeps.
+
+    Versions are told apart by a digest, so that tasks need not hold every table's columns of every row."""
     ex = load_extract(spark, root)
     entries = []
     for table, key, kept, drop_null in _kept_columns():
         entry = F.struct(F.lit(table).alias("table_name"), F.col(key).alias("key_value"),
-                         F.array(*[F.col(c) for c in kept]).alias("version"))
+                         digest(F.array(*[F.col(c) for c in kept])).alias("version"))
         entries.append(F.when(F.col(key).isNotNull(), entry) if drop_null else entry)
     # one scan: every row yields one tagged version per table
     union = ex.select(F.explode(F.array(*entries)).alias("x")).where(F.col("x").isNotNull()).select("x.*")
