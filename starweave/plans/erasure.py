@@ -11,12 +11,16 @@ from starweave.functions.sql_text import CURRENT_VISITS_SQL, timestamp_sql
 from starweave.operators.status import DEFAULT_CUTOFF
 from starweave.plans.orders_model import NORMALIZE_BY_SPEC_SQL
 from starweave.plans.publish import normalize_and_publish
-from starweave.plans.spec import Star, build_natural, row_counts
-from starweave.plans.visit_model import GENERATED, VISIT_MODEL, current_visits_for, patient_activity
+from starweave.plans.spec import Star, build_natural, normalize, row_counts
+from starweave.plans.visit_model import GENERATED, NATURAL, VISIT_MODEL, current_visits_for, patient_activity
 from starweave.session import work_folder, written
 from starweave.sources.csv_sink import current_run, read_csv_table
 
 
+# Bills, prescriptions and lab orders mostly belong to one visit.
+ONE_VISIT_TABLES = ("DimBilling", "DimPrescription", "DimLabOrder")
+
+
 def purge_inactive(visits: DataFrame, published: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Delete the patients without a visit after ``cutoff`` from the publication in the folder ``published``.
 
@@ -35,7 +39,7 @@ def purge_inactive(visits: DataFrame, published: str, cutoff: str = DEFAULT_CUTO
     expired = written(expired, "expired-patients")
     remaining = visits.join(expired, "patient_id", "left_anti")
     dims = [replace(d, status=d.status and replace(d.status, cutoff=cutoff)) for d in VISIT_MODEL.natural]
-    after = before | {d.table: build_natural(remaining, VISIT_MODEL, d) for d in dims}
+    after = before | {d.table: build_natural(remaining, VISIT_MODEL, d, d.table in ONE_VISIT_TABLES) for d in dims}
     # Published text has no outer spaces.
     after["FactVisit"] = before["FactVisit"].join(expired.select(F.trim("patient_id").alias("patient_id")), "patient_id", "left_anti").select(
         *VISIT_MODEL.fact_columns)
@@ -49,7 +53,9 @@ def purge_inactive_patients(spark: SparkSession, root: str, out: str | None = No
     """Delete inactive patients from the tables published in ``out``; the current visits are published there first if nothing is."""
     visits, out = current_visits_for(spark, root), out or work_folder(spark, "purged")
     if current_run(spark, out) is None:
-        normalize_and_publish(visits, out, audit=False)
+        star = normalize(visits, VISIT_MODEL, one_per_grain=True)
+        star.tables.update({name: build_natural(visits, VISIT_MODEL, NATURAL[name], few_repeats=True) for name in ONE_VISIT_TABLES})
+        normalize_and_publish(visits, out, star=star, audit=False)
     return purge_inactive(visits, out, cutoff)
 
 
