@@ -63,3 +63,13 @@ def test_report_over_the_documents_table(spark, sf001):
         kept, removed, spans = want[r.doc_id]
         assert (r.n_bytes, r.n_removed, r.n_spans) == (len(docs[r.doc_id].encode()), removed, spans)
         assert r.kept_sha256 == hashlib.sha256(kept).hexdigest()
+
+
+def test_report_returns_the_remaining_text(spark, tmp_path):
+    rng = random.Random(5)
+    passage, clean = "x" + words(rng, 90) + "x", words(rng, 90)
+    # Made-up texts. They also share the space before the passage and the first byte of é and è, so that a cut splits these characters.
+    texts = ["one " + passage + "é", "two " + passage + "è", clean, None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r.text for r in repeated_text_report(spark, str(tmp_path)).collect()}
+    assert got == {0: "one\ufffd", 1: "two\ufffd", 2: clean, 3: ""}
